@@ -3,6 +3,8 @@ relevant documents, the neighbour table, vector normalisation and validation, id
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,3 +164,27 @@ def rag_qa_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_unknown").isNotNull(), F.lit("unknown")))
     return j.select("q_id", "truth", F.size("_toks").cast("int").alias("n_tokens"),
                     F.array_sort(F.array_compact(problems)).alias("problems"))
+
+
+def approx_top3_retrieval(spark: SparkSession, data_dir: str, probe_fraction: float = 0.25) -> DataFrame:
+    """Top-3 retrieval through a persisted IVF index (k-means lists), probing a quarter of the lists,
+    scored like the exact results."""
+    from caliper.operators import ann
+
+    path = job_dir(spark, "approx_top3_retrieval", data_dir) + "/index"
+    ann.build_index(_docs(spark, data_dir), path)
+    n_lists = spark.read.parquet(path + "/centroids").count()
+    n_probe = max(1, math.ceil(probe_fraction * n_lists))
+    top = ann.search(spark, path, _queries(spark, data_dir), 3, n_probe)
+    qa = load(spark, data_dir, "rag_qa").select("q_id", "gt_doc_ids")
+    scored = retrieval.score_lists(qa, retrieval.ranked_lists(top, name="top3_doc_ids"), list_col="top3_doc_ids")
+    return scored.select("q_id", "top3_doc_ids", F.col("_recall").alias("recall_at_3"), F.col("_exact").alias("exact_match"))
+
+
+def text_embedding(spark: SparkSession, data_dir: str, dim: int = retrieval.DIM) -> DataFrame:
+    """Embed document texts and questions into unit vectors of ``dim`` elements (TF-IDF + SVD)."""
+    from caliper.operators import embed
+
+    docs = load(spark, data_dir, "rag_docs")
+    qa = load(spark, data_dir, "rag_qa")
+    return embed.embed_texts(docs, "doc_id", "text", qa, "q_id", "question", dim=dim)
