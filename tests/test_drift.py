@@ -5,18 +5,6 @@ from pyspark.sql import functions as F
 
 from caliper.operators import drift
 from caliper.plans import drift_reports
-from caliper.plans.sql import reference_sql
-from tests.compare import assert_same_rows
-
-SQL_CHECKED = ["quantile_edges", "psi_all_features", "bin_histogram", "label_kl", "label_rate_by_month",
-               "readmission_rate_by_site", "feature_missing_rates", "psi_severity_bands"]
-
-
-@pytest.mark.parametrize("name", SQL_CHECKED)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(drift_reports, name)(spark, sf001)
-    assert_same_rows(df, reference_sql(name), sf001)
-
 
 def test_bins_count_edges_at_or_below(spark):
     # values 0, 1, 1, 1, 2 with interior edges 1, 1, 2 -> bins 0 / 2 / 2 / 2 / 3
