@@ -16,3 +16,6 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+LAYOUT_VERSION = "layout-2"
+"""Version of the on-disk layout of job outputs, checkpoints and markers."""

@@ -79,10 +79,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for one job over one input folder, so a re-run finds (and resumes) its outputs."""
+    """A stable folder for one job over one input folder, so a re-run finds (and resumes) its outputs.
+
+    The layout version is part of the path: streaming checkpoints and commit markers written by a
+    build with a different layout are never resumed by mistake.
+    """
+    from caliper import LAYOUT_VERSION
+
     tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8") if "://" not in data_dir
                        else data_dir.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/caliper/{job}/{tag}"
+    return f"{shared_dir(spark)}/caliper/{LAYOUT_VERSION}/{job}/{tag}"
 
 
 def checkpoint(df, eager: bool = True):
