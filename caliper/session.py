@@ -2,7 +2,7 @@
 
 Jobs that write files (reports, parameter tables, quarantine tables, streaming checkpoints) put
 them below one shared folder. On a cluster that folder is the one named by ``spark.checkpoint.dir``
-(it must be visible to every executor); ``caliper.output.dir`` overrides it. Only a ``local[...]``
+(it must be visible to every executor); ``spark.caliper.outputDir`` overrides it. Only a ``local[...]``
 session without either setting gets a fresh private folder, because there the local disk *is* the
 shared disk.
 """
@@ -15,7 +15,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "caliper.output.dir"
+OUTPUT_DIR_KEY = "spark.caliper.outputDir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "caliper", shuffle_partitions: int | None = None,
@@ -53,7 +53,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors can read and write: ``caliper.output.dir``, else ``spark.checkpoint.dir``.
+    """The folder all executors can read and write: ``spark.caliper.outputDir``, else ``spark.checkpoint.dir``.
 
     If neither is set and the master is local, a fresh folder is created and registered as the
     checkpoint folder for this session. On a cluster a missing setting is an error, since a
@@ -65,7 +65,7 @@ def shared_dir(spark: SparkSession) -> str:
             return value.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir (or caliper.output.dir) to a folder shared by all executors")
+        raise RuntimeError("set spark.checkpoint.dir (or spark.caliper.outputDir) to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="caliper-")
     spark.conf.set(OUTPUT_DIR_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder + "/_rdd_checkpoints")

@@ -63,8 +63,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Days, months and timestamp texts are UTC calendar units: pin the session time zone to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table under its declared schema."""
+    """Read one table under its declared schema (and pin the session to UTC, see ``use_utc``)."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -74,6 +81,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     A table stored as a single file is streamed from its folder with a file-name filter, since the
     file source watches folders.
     """
+    use_utc(spark)
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

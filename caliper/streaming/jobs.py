@@ -57,16 +57,25 @@ def streaming_intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         long = drift.to_long(rows, ["_sign", "day"], feats)
         binned = long.join(F.broadcast(edges.select("feature", "edges")), "feature") \
             .withColumn("bin", drift.bin_of(F.col("value"), F.col("edges"), drift.N_BINS - 1))
-        return binned.groupBy("day", "feature", "bin").agg(F.sum("_sign").alias("c"))
+        cells = binned.groupBy("day", "feature", "bin").agg(F.sum("_sign").alias("c"))
+        # signed row counts per day (bin -1) so days whose values are all NULL still appear
+        days = rows.groupBy("day").agg(F.sum("_sign").alias("c")).select(
+            "day", F.lit(None).cast("string").alias("feature"), F.lit(-1).alias("bin"), "c")
+        return cells.unionByName(days)
 
     run_available(_intake_changes(spark, data_dir).writeStream.foreachBatch(
         idempotent_batch_writer(out + "/deltas", per_batch)), out + "/checkpoint")
-    cells = spark.read.parquet(out + "/deltas").groupBy("day", "feature", "bin").agg(F.sum("c").alias("c"))
+    deltas = spark.read.parquet(out + "/deltas")
+    days = deltas.where(F.col("bin") == -1).groupBy("day").agg(F.sum("c").alias("_rows")).where(F.col("_rows") > 0)
+    scaffold = days.select("day", F.explode(F.array(*[F.lit(f) for f in feats])).alias("feature"))
+    cells = deltas.where(F.col("bin") >= 0).groupBy("day", "feature", "bin").agg(F.sum("c").alias("c"))
     counts = cells.groupBy("day", "feature").agg(
         F.sum("c").cast("long").alias("n"),
         F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, F.col("c"))), F.lit(0)) for b in range(drift.N_BINS)]).alias("counts"))
-    psi = drift.psi_from_counts(base_counts, counts, ["feature"], ["day", "feature"], PSI_EPS)
-    return psi.where(F.col("n_production") > 0).select("day", "feature", F.col("n_production").alias("n"), "psi")
+    full = scaffold.join(counts, ["day", "feature"], "left").select(
+        "day", "feature", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "counts")
+    psi = drift.psi_from_counts(base_counts, full, ["feature"], ["day", "feature"], PSI_EPS)
+    return psi.select("day", "feature", F.col("n_production").alias("n"), "psi")
 
 
 def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

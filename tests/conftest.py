@@ -31,7 +31,7 @@ def sf0001(data_root) -> str:
 def spark(tmp_path_factory):
     out = tmp_path_factory.mktemp("caliper-out")
     session = build_session("local[4]", "caliper-tests", shuffle_partitions=8,
-                            extra={"caliper.output.dir": str(out)})
+                            extra={"spark.caliper.outputDir": str(out)})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(out / "_rdd_checkpoints"))
