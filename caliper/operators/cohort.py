@@ -22,10 +22,11 @@ def nan_as_null(df: DataFrame, columns=None) -> DataFrame:
 def distinct_by_key(df: DataFrame, key) -> DataFrame:
     """Distinct rows of a table whose rows equal in ``key`` are copies.
 
-    De-duplicating on the key shuffles only the key instead of hashing whole rows.
+    Because such rows are identical, plain ``distinct`` gives one row per key; it runs as a
+    partial hash aggregation (repeats collapse on the map side), where ``dropDuplicates`` on the
+    key would need a sort-based aggregation of every other column.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def baseline_rows(patients: DataFrame) -> DataFrame:

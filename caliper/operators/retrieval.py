@@ -28,8 +28,8 @@ TIE_DECIMALS = 9
 
 
 def valid_vectors(df: DataFrame, id_col: str, out_id: str | None = None, dim: int | None = DIM) -> DataFrame:
-    """Distinct vector rows (copies share the id) with a non-NULL embedding of ``dim`` elements."""
-    rows = df.dropDuplicates([id_col]).where(F.col("embedding").isNotNull())
+    """Distinct vector rows (rows sharing an id are copies) with a non-NULL embedding of ``dim`` elements."""
+    rows = df.distinct().where(F.col("embedding").isNotNull())
     if dim is not None:
         rows = rows.where(F.size("embedding") == dim)
     return rows.select(F.col(id_col).alias(out_id or id_col), "embedding")

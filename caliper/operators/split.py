@@ -38,22 +38,27 @@ def stratified_split(rows: DataFrame, id_col: str, label_col: str, test_fraction
                      seed: int = 42) -> DataFrame:
     """``rows`` (one per id, label 0/1) plus a ``part`` column, 'train' or 'test'.
 
-    Only the per-class row counts (two numbers) reach the Spark driver.
+    Two small jobs read the per-bucket counts (at most 65,536 rows per class, cached): one for
+    the class totals, one for each class's cut-off bucket; only those few numbers reach the Spark
+    driver. The returned plan then reads the rows once and ranks only the cut-off buckets.
     """
-    counts = {int(r[0]): int(r[1]) for r in rows.groupBy(label_col).count().collect()}
-    _, _, quotas = split_sizes(counts, test_fraction)
     spark = rows.sparkSession
-    quota_df = spark.createDataFrame([(c, q) for c, q in quotas.items()], f"{label_col} int, _quota long")
-
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
     hashed = rows.withColumn("_h", digest).withColumn(
         "_b", F.conv(F.substring("_h", 1, PREFIX_HEX), 16, 10).cast("int"))
 
-    per_bucket = hashed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = hashed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_c")).cache()
+    counts = {int(r[0]): int(r[1]) for r in per_bucket.groupBy(label_col).agg(F.sum("_c")).collect()}
+    _, _, quotas = split_sizes(counts, test_fraction)
+    quota_df = spark.createDataFrame([(c, q) for c, q in quotas.items()], f"{label_col} int, _quota long")
+
     running = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_bucket.withColumn("_cum", F.sum("_c").over(running)).join(F.broadcast(quota_df), label_col)
-    cut = cum.where((F.col("_cum") - F.col("_c") < F.col("_quota")) & (F.col("_cum") >= F.col("_quota"))) \
-        .select(label_col, F.col("_b").alias("_cut"), (F.col("_quota") - (F.col("_cum") - F.col("_c"))).alias("_need"))
+    cut_rows = cum.where((F.col("_cum") - F.col("_c") < F.col("_quota")) & (F.col("_cum") >= F.col("_quota"))) \
+        .select(label_col, F.col("_b").alias("_cut"), (F.col("_quota") - (F.col("_cum") - F.col("_c"))).alias("_need")) \
+        .collect()
+    per_bucket.unpersist()
+    cut = spark.createDataFrame([tuple(r) for r in cut_rows], f"{label_col} int, _cut int, _need long")
 
     tagged = hashed.join(F.broadcast(cut), label_col, "left")
     clear = tagged.where(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut"))).withColumn(

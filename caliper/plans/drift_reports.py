@@ -173,7 +173,7 @@ def feature_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("n_missing").cast("long").alias("n_missing"),
                            F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")).alias("missing_rate"))
 
-    b = load(spark, data_dir, "patients").dropDuplicates(["patient_id"])
+    b = load(spark, data_dir, "patients").distinct()
     p = production(spark, data_dir)
     return rates(b, "baseline").unionByName(rates(p, "production"))
 

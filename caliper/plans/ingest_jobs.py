@@ -21,7 +21,7 @@ from caliper.sources.tables import FEATURES, SCHEMAS, TABLES, load, table_path
 
 
 def _validated(spark, data_dir):
-    rows = nan_as_null(load(spark, data_dir, "patients").dropDuplicates(["patient_id"]), DOUBLE_COLUMNS)
+    rows = nan_as_null(load(spark, data_dir, "patients").distinct(), DOUBLE_COLUMNS)
     valid, invalid = split_valid(rows)
     out = job_dir(spark, "patients_validation", data_dir)
     valid.write.mode("overwrite").parquet(out + "/cohort")
@@ -96,7 +96,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dim_mode(vecs: DataFrame, id_col: str, prefix: str) -> DataFrame:
-    v = vecs.dropDuplicates([id_col]).where(F.col("embedding").isNotNull())
+    v = vecs.distinct().where(F.col("embedding").isNotNull())
     per_len = v.groupBy(F.size("embedding").alias("_len")).agg(F.count(F.lit(1)).alias("_c"))
     mode = per_len.agg(F.max(F.struct("_c", "_len")).alias("_m")).select(F.col("_m._len").cast("int").alias(f"{prefix}_dim"))
     rows = v.agg(F.count(F.lit(1)).alias(f"{prefix}_rows"))

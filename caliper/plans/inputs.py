@@ -22,7 +22,7 @@ def production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of the prediction log with the canonical version label and NaN scores as NULL."""
-    p = load(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
+    p = load(spark, data_dir, "predictions").distinct()
     return p.select("prediction_id", "patient_id", model_version("model_version").alias("model_version"),
                     "scored_at", nan_to_null("y_score").alias("y_score"))
 

@@ -115,7 +115,7 @@ def score_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the flagged rows to the job's quarantine table and returns them.
     """
-    log = load(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
+    log = load(spark, data_dir, "predictions").distinct()
     patients = load(spark, data_dir, "patients_shifted").select("patient_id").distinct().withColumn("_known", F.lit(True))
     j = log.join(patients, "patient_id", "left")
     s = F.col("y_score")

@@ -100,16 +100,16 @@ def relevant_doc_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and question vector scaled to unit length (double); zero vectors stay zero."""
-    d = load(spark, data_dir, "doc_embeddings").dropDuplicates(["doc_id"]).where(F.col("embedding").isNotNull()) \
+    d = load(spark, data_dir, "doc_embeddings").distinct().where(F.col("embedding").isNotNull()) \
         .select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "embedding")
-    q = load(spark, data_dir, "query_embeddings").dropDuplicates(["q_id"]).where(F.col("embedding").isNotNull()) \
+    q = load(spark, data_dir, "query_embeddings").distinct().where(F.col("embedding").isNotNull()) \
         .select(F.lit("query").alias("kind"), F.col("q_id").alias("id"), "embedding")
     both = d.unionByName(q)
     return both.select("kind", "id", vectors.unit("embedding").alias("embedding"))
 
 
 def _vector_problems(ids: DataFrame, vecs: DataFrame, kind: str, dim: int = retrieval.DIM) -> DataFrame:
-    v = vecs.dropDuplicates(["id"])
+    v = vecs.distinct()
     j = ids.select("id", F.lit(True).alias("_has_id")).join(v.select("id", "embedding", F.lit(True).alias("_has_vec")),
                                                            "id", "full_outer")
     e = F.col("embedding")
