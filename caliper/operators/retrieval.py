@@ -143,22 +143,38 @@ def ranks_of(docs: DataFrame, queries: DataFrame, pairs: DataFrame, doc_id: str
              max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """For ``pairs`` (q_id, doc_id, score): rank = 1 + documents ordered before doc_id for that query.
 
-    The pairs with a score and their query vectors are broadcast (size-checked); every task counts
-    the documents of its block that beat each pair, and the counts are summed per pair.
+    Pairs with a score are broadcast with their query vectors in size-checked batches of questions;
+    every task counts the documents of its block that beat each pair, and the counts are summed per
+    pair. Pairs without a score get a NULL rank.
     """
     spark = docs.sparkSession
-    scored = pairs.where(F.col("score").isNotNull())
+    scored = pairs.where(F.col("score").isNotNull()).join(queries, q_id).select(q_id, doc_id, "score", "embedding")
     n_pairs = scored.count()
-    dim = DIM
-    if n_pairs * (8 * dim + 64) > max_broadcast_bytes:
-        raise ValueError("too many (question, document) pairs to broadcast; rank them in batches of questions")
-    pdf = scored.join(queries, q_id).select(q_id, doc_id, "score", "embedding").toPandas()
-    if len(pdf) == 0:
+    dim = queries.select(F.max(F.size("embedding"))).collect()[0][0] or DIM
+    per_batch = max(1, max_broadcast_bytes // (8 * dim + 64))
+    n_batches = max(1, math.ceil(n_pairs / per_batch))
+    counted = []
+    for b in range(n_batches if n_pairs else 0):
+        part = scored if n_batches == 1 else scored.where(F.pmod(F.xxhash64(q_id), F.lit(n_batches)) == b)
+        counted.append(_count_ahead(docs, part, doc_id, q_id))
+    if not counted:
         return pairs.withColumn("rank", F.lit(None).cast("long"))
+    ahead = counted[0]
+    for c in counted[1:]:
+        ahead = ahead.unionByName(c)
+    ahead = ahead.groupBy(q_id, doc_id).agg(F.sum("_ahead").alias("_ahead"))
+    return pairs.join(ahead, [q_id, doc_id], "left").withColumn(
+        "rank", F.when(F.col("score").isNotNull(), F.col("_ahead") + 1).cast("long")).drop("_ahead")
+
+
+def _count_ahead(docs: DataFrame, part: DataFrame, doc_id: str, q_id: str) -> DataFrame:
+    spark = docs.sparkSession
+    pdf = part.toPandas()
+    if len(pdf) == 0:
+        return spark.createDataFrame([], f"{q_id} long, {doc_id} long, _ahead long")
     Q = np.array([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
     thr = np.round(pdf["score"].to_numpy(dtype=np.float64), TIE_DECIMALS)
-    pdoc = pdf[doc_id].to_numpy(dtype=np.int64)
-    bq = spark.sparkContext.broadcast((Q, thr, pdoc, pdf[q_id].to_numpy(dtype=np.int64)))
+    bq = spark.sparkContext.broadcast((Q, thr, pdf[doc_id].to_numpy(dtype=np.int64), pdf[q_id].to_numpy(dtype=np.int64)))
 
     def kernel(batches):
         Qm, t, pd_ids, pq_ids = bq.value
@@ -173,7 +189,4 @@ def ranks_of(docs: DataFrame, queries: DataFrame, pairs: DataFrame, doc_id: str
             acc += ahead.sum(axis=1)
         yield pd.DataFrame({q_id: pq_ids, doc_id: pd_ids, "_ahead": acc})
 
-    ahead = docs.select(doc_id, "embedding").mapInPandas(kernel, f"{q_id} long, {doc_id} long, _ahead long") \
-        .groupBy(q_id, doc_id).agg(F.sum("_ahead").alias("_ahead"))
-    return pairs.join(ahead, [q_id, doc_id], "left").withColumn(
-        "rank", F.when(F.col("score").isNotNull(), F.col("_ahead") + 1).cast("long")).drop("_ahead")
+    return docs.select(doc_id, "embedding").mapInPandas(kernel, f"{q_id} long, {doc_id} long, _ahead long")

@@ -137,3 +137,22 @@ def test_logistic_fit_separable_stays_finite(spark):
 def test_threshold_is_inclusive(spark):
     df = spark.createDataFrame([(0.5,), (0.4999,), (None,)], "y_score double")
     assert [r[0] for r in df.select(classifier.threshold("y_score")).collect()] == [1, 0, None]
+
+
+def test_ranks_of_matches_brute_force_in_batches(spark):
+    rng = np.random.default_rng(9)
+    docs = rng.normal(size=(30, 6))
+    docs[7] = docs[2]
+    queries = rng.normal(size=(5, 6))
+    ddf = spark.createDataFrame([(int(i + 1), [float(x) for x in v]) for i, v in enumerate(docs)], "doc_id long, embedding array<double>")
+    qdf = spark.createDataFrame([(int(i + 1), [float(x) for x in v]) for i, v in enumerate(queries)], "q_id long, embedding array<double>")
+    pairs = [(q + 1, d + 1, float(docs[d] @ queries[q])) for q in range(5) for d in (0, 2, 7, 29)]
+    pdf = spark.createDataFrame(pairs + [(1, 99, None)], "q_id long, doc_id long, score double")
+    # a budget of about two pairs per broadcast forces several question batches
+    got = {(r["q_id"], r["doc_id"]): r["rank"]
+           for r in retrieval.ranks_of(ddf.repartition(3), qdf, pdf, max_broadcast_bytes=2 * (8 * 6 + 64)).collect()}
+    assert got[(1, 99)] is None
+    for q, d, _ in pairs:
+        s = np.round(docs @ queries[q - 1], 9)
+        order = sorted(range(30), key=lambda j: (-s[j], j + 1))
+        assert got[(q, d)] == order.index(d - 1) + 1

@@ -3,6 +3,7 @@
 import pytest
 
 from caliper.plans import drift_reports, ingest_jobs, latency_reports, monitoring, retrieval_jobs, training_jobs
+from caliper.streaming import jobs as streaming
 from caliper.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows
 
@@ -27,6 +28,18 @@ JOBS = {
     "patients_quarantine": ingest_jobs.patients_quarantine,
     "rag_retrieval_results": retrieval_jobs.rag_retrieval_results,
     "production_intake_current": ingest_jobs.production_intake_current,
+    "daily_model_metrics": monitoring.daily_model_metrics,
+    "site_model_metrics": monitoring.site_model_metrics,
+    "model_version_comparison": monitoring.model_version_comparison,
+    "fairness_by_attribute": monitoring.fairness_by_attribute,
+    "site_fairness": monitoring.site_fairness,
+    "monthly_fairness": monitoring.monthly_fairness,
+    "latest_prediction_upsert": monitoring.latest_prediction_upsert,
+    "prediction_log_export": monitoring.prediction_log_export,
+    "latency_by_corpus_size": latency_reports.latency_by_corpus_size,
+    "latency_run_summary": latency_reports.latency_run_summary,
+    "streaming_prediction_metrics": streaming.streaming_prediction_metrics,
+    "streaming_latency_windows": streaming.streaming_latency_windows,
 }
 
 
