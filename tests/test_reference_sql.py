@@ -49,6 +49,16 @@ JOBS = {
     "embedding_validation": retrieval_jobs.embedding_validation,
     "dataset_summary": ingest_jobs.dataset_summary,
     "normalized_embeddings": retrieval_jobs.normalized_embeddings,
+    "monthly_drift": drift_reports.monthly_drift,
+    "drift_by_site": drift_reports.drift_by_site,
+    "score_drift_by_month": drift_reports.score_drift_by_month,
+    "cohort_drift_report": drift_reports.cohort_drift_report,
+    "streaming_label_rate": streaming.streaming_label_rate,
+    "streaming_intake_drift": streaming.streaming_intake_drift,
+    "feature_projection": training_jobs.feature_projection_job,
+    "patients_validated": ingest_jobs.patients_validated,
+    "train_scaling": training_jobs.train_scaling,
+    "scaled_model_rows": training_jobs.scaled_model_rows,
 }
 
 
