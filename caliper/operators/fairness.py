@@ -14,15 +14,15 @@ def group_rates(df: DataFrame, keys: list[str], group_col: str, groups=None, lab
                 pred: str = "y_pred") -> DataFrame:
     """``keys + [grp, n, positive_rate, tpr]``; only rows whose group is in ``groups`` count (if given)."""
     keys = list(keys)
-    rows = df.where(F.col(group_col).isin(*groups)) if groups is not None else df
-    agg = rows.groupBy(*keys, F.col(group_col).alias("grp")).agg(
+    agg = df.groupBy(*keys, F.col(group_col).alias("grp")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(pred)).alias("_pp"),
         F.count(F.when(F.col(label) == 1, 1)).alias("_p"),
         F.count(F.when((F.col(label) == 1) & (F.col(pred) == 1), 1)).alias("_tp"))
     if groups is not None:
-        base = df.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
+        # the scaffold comes from the small aggregate itself, so the input is read once
+        base = agg.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
         scaffold = base.select(*keys, F.explode(F.array(*[F.lit(g) for g in groups])).alias("grp"))
-        agg = scaffold.join(agg, keys + ["grp"], "left")
+        agg = scaffold.join(agg.where(F.col("grp").isin(*groups)), keys + ["grp"], "left")
     return agg.select(*keys, "grp", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                       F.coalesce(F.try_divide(F.col("_pp").cast("double"), F.col("n")), F.lit(0.0)).alias("positive_rate"),
                       F.coalesce(F.try_divide(F.col("_tp").cast("double"), F.col("_p")), F.lit(0.0)).alias("tpr"))

@@ -16,6 +16,8 @@ from caliper.session import job_dir
 from caliper.sources.reports import write_json
 from caliper.sources.tables import DRIFT_REPORT_FEATURES, FEATURES, SCHEMAS, load
 
+LABEL = "readmitted_30d"
+
 
 def _names(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
     """A one-column table of fixed names (features), made without a driver-side dataset."""
@@ -23,14 +25,15 @@ def _names(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
 
 
 def _sides(spark, data_dir, features=FEATURES, extra=()):
-    base = drift.to_long(baseline(spark, data_dir), list(extra), features)
-    prod = drift.to_long(production(spark, data_dir), list(extra), features)
+    cols = list(features) + list(extra)
+    base = drift.to_long(baseline(spark, data_dir, cols), list(extra), features)
+    prod = drift.to_long(production(spark, data_dir, cols), list(extra), features)
     return base, prod
 
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interior decile edges of each baseline feature (i = 1..9), rounded to 9 decimals."""
-    base = drift.to_long(baseline(spark, data_dir), [], FEATURES)
+    base = drift.to_long(baseline(spark, data_dir, FEATURES), [], FEATURES)
     edges = drift.quantile_edges(base, ["feature"])
     return edges.select("feature", F.posexplode("edges").alias("i", "edge")).select(
         "feature", (F.col("i") + 1).cast("int").alias("i"), "edge")
@@ -68,8 +71,8 @@ def psi_severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rates(spark, data_dir):
-    b = drift.label_rate(baseline(spark, data_dir)).select(F.col("rate").alias("baseline_rate"))
-    s = drift.label_rate(production(spark, data_dir)).select(F.col("rate").alias("shifted_rate"))
+    b = drift.label_rate(baseline(spark, data_dir, [LABEL])).select(F.col("rate").alias("baseline_rate"))
+    s = drift.label_rate(production(spark, data_dir, [LABEL])).select(F.col("rate").alias("shifted_rate"))
     return attach(b, s, [])
 
 
@@ -92,8 +95,8 @@ def cohort_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes the report as JSON (overwriting) to ``out_dir`` (default: the job's shared folder).
     """
     feats = DRIFT_REPORT_FEATURES
-    b_rows = _fill_with_own_median(baseline(spark, data_dir), "hba1c")
-    p_rows = _fill_with_own_median(production(spark, data_dir), "hba1c")
+    b_rows = _fill_with_own_median(baseline(spark, data_dir, feats), "hba1c")
+    p_rows = _fill_with_own_median(production(spark, data_dir, feats), "hba1c")
     psi = drift.psi_long(drift.to_long(b_rows, [], feats), drift.to_long(p_rows, [], feats), ["feature"])
     wide = psi.groupBy().pivot("feature", feats).agg(F.first("psi"))
     report = attach(wide.select(*[F.col(f).alias(f"psi_{f}") for f in feats]), label_kl(spark, data_dir), []).select(
@@ -106,7 +109,8 @@ def cohort_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each feature per hospital site, with edges from that site's own baseline values."""
-    b_rows, p_rows = baseline(spark, data_dir), production(spark, data_dir)
+    cols = ["site_code"] + FEATURES
+    b_rows, p_rows = baseline(spark, data_dir, cols), production(spark, data_dir, cols)
     keys = ["site_code", "feature"]
     psi = drift.psi_long(drift.to_long(b_rows, ["site_code"], FEATURES),
                          drift.to_long(p_rows, ["site_code"], FEATURES), keys)
@@ -124,8 +128,8 @@ def _month(col: str):
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month of production discharges: PSI of each feature against the whole baseline
     (baseline edges) and the month's label KL against the baseline rate."""
-    b_rows = baseline(spark, data_dir)
-    p_rows = production(spark, data_dir).withColumn("month", _month("recorded_at"))
+    b_rows = baseline(spark, data_dir, FEATURES + [LABEL])
+    p_rows = production(spark, data_dir, ["recorded_at", LABEL] + FEATURES).withColumn("month", _month("recorded_at"))
     base = drift.to_long(b_rows, [], FEATURES)
     prod = drift.to_long(p_rows, ["month"], FEATURES)
     psi = drift.psi_long(base, prod, ["feature"], ["month", "feature"])
@@ -141,8 +145,8 @@ def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly production readmission rate (by discharge month) and its KL from the baseline rate."""
-    p_rows = production(spark, data_dir).withColumn("month", _month("recorded_at"))
-    base_rate = drift.label_rate(baseline(spark, data_dir)).select(F.col("rate").alias("_b"))
+    p_rows = production(spark, data_dir, ["recorded_at", LABEL]).withColumn("month", _month("recorded_at"))
+    base_rate = drift.label_rate(baseline(spark, data_dir, [LABEL])).select(F.col("rate").alias("_b"))
     rates = drift.label_rate(p_rows, keys=["month"])
     return attach(rates, base_rate, []).select(
         "month", "n", "positives", "rate", kl_bernoulli(F.col("rate"), F.col("_b")).alias("kl_label"))
@@ -150,7 +154,7 @@ def label_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each model version's monthly score distribution against its first month's scores."""
-    scores = (prediction_log(spark, data_dir).where(F.col("y_score").isNotNull())
+    scores = (prediction_log(spark, data_dir, ["model_version", "scored_at", "y_score"]).where(F.col("y_score").isNotNull())
               .select("model_version", _month("scored_at").alias("month"), F.col("y_score").alias("value")))
     first = scores.groupBy("model_version").agg(F.min("month").alias("_first"))
     tagged = scores.join(first, "model_version")
@@ -180,6 +184,7 @@ def feature_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed readmission rate per hospital site in the baseline and production cohorts."""
-    b = drift.label_rate(baseline(spark, data_dir), keys=["site_code"]).withColumn("cohort", F.lit("baseline"))
-    p = drift.label_rate(production(spark, data_dir), keys=["site_code"]).withColumn("cohort", F.lit("production"))
+    cols = ["site_code", LABEL]
+    b = drift.label_rate(baseline(spark, data_dir, cols), keys=["site_code"]).withColumn("cohort", F.lit("baseline"))
+    p = drift.label_rate(production(spark, data_dir, cols), keys=["site_code"]).withColumn("cohort", F.lit("production"))
     return b.unionByName(p).select("cohort", "site_code", "n", "positives", "rate")

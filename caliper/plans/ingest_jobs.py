@@ -105,8 +105,8 @@ def _dim_mode(vecs: DataFrame, id_col: str, prefix: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rates of both cohorts and the shapes of the embedding matrices; written as JSON."""
-    b = drift.label_rate(baseline(spark, data_dir)).select(F.col("rate").alias("readmission_positive_rate"))
-    s = drift.label_rate(production(spark, data_dir)).select(F.col("rate").alias("shifted_positive_rate"))
+    b = drift.label_rate(baseline(spark, data_dir, ["readmitted_30d"])).select(F.col("rate").alias("readmission_positive_rate"))
+    s = drift.label_rate(production(spark, data_dir, ["readmitted_30d"])).select(F.col("rate").alias("shifted_positive_rate"))
     d = _dim_mode(load(spark, data_dir, "doc_embeddings"), "doc_id", "doc")
     q = _dim_mode(load(spark, data_dir, "query_embeddings"), "q_id", "query")
     summary = attach(attach(attach(b, s, []), d, []), q, []).select(
@@ -131,7 +131,7 @@ def production_batch_scoring(spark: SparkSession, data_dir: str, batches: int |
     """
     training_jobs.readmission_model_parameters(spark, data_dir)  # fits and stores the parameter table
     params = spark.read.parquet(job_dir(spark, "balanced_model", data_dir) + "/parameters")
-    rows = production(spark, data_dir)
+    rows = production(spark, data_dir, FEATURES)
     out = job_dir(spark, "production_batch_scoring", data_dir)
     if batches is None:
         batches = max(1, -(-rows.count() // rows_per_batch))

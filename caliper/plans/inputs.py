@@ -1,4 +1,9 @@
-"""The prepared inputs that several jobs share."""
+"""The prepared inputs that several jobs share.
+
+Each takes the columns a job needs. Rows sharing a table's key are identical copies, so the
+distinct rows of (key + needed columns) are exactly one row per key: projecting first lets the
+scan read only those columns and the de-duplication shuffle only them.
+"""
 
 from __future__ import annotations
 
@@ -6,28 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version, nan_to_null
-from caliper.operators.cohort import baseline_rows, intake_current
-from caliper.sources.tables import load
+from caliper.operators.cohort import latest_per_key, nan_as_null
+from caliper.sources.tables import SCHEMAS, load
+
+
+def _cols(name: str, key: list[str], columns) -> list[str]:
+    if columns is None:
+        return SCHEMAS[name].fieldNames()
+    wanted = set(key) | set(columns)
+    return [c for c in SCHEMAS[name].fieldNames() if c in wanted]
 
 
-def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows of the baseline cohort, NaN as NULL."""
-    return baseline_rows(load(spark, data_dir, "patients"))
+def baseline(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Distinct rows of the baseline cohort (``patient_id`` + ``columns``, default all), NaN as NULL."""
+    rows = load(spark, data_dir, "patients").select(*_cols("patients", ["patient_id"], columns)).distinct()
+    return nan_as_null(rows)
 
 
-def production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current production intake: latest delivery per patient, NaN as NULL."""
-    return intake_current(load(spark, data_dir, "patients_shifted"))
+def production(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The current production intake: latest delivery per patient, NaN as NULL.
+
+    Returns ``patient_id``, ``ingested_at`` and ``columns`` (default all columns).
+    """
+    feed = load(spark, data_dir, "patients_shifted").select(
+        *_cols("patients_shifted", ["patient_id", "ingested_at"], columns))
+    return nan_as_null(latest_per_key(feed, "patient_id", ["ingested_at"]))
 
 
-def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_log(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Distinct rows of the prediction log with the canonical version label and NaN scores as NULL."""
-    p = load(spark, data_dir, "predictions").distinct()
-    return p.select("prediction_id", "patient_id", model_version("model_version").alias("model_version"),
-                    "scored_at", nan_to_null("y_score").alias("y_score"))
+    cols = _cols("predictions", ["prediction_id"], columns)
+    p = load(spark, data_dir, "predictions").select(*cols).distinct()
+    out = []
+    for c in cols:
+        if c == "model_version":
+            out.append(model_version("model_version").alias("model_version"))
+        elif c == "y_score":
+            out.append(nan_to_null("y_score").alias("y_score"))
+        else:
+            out.append(F.col(c))
+    return p.select(*out)
 
 
-def scored_outcomes(spark: SparkSession, data_dir: str, attrs: list[str] | None = None) -> DataFrame:
+def scored_outcomes(spark: SparkSession, data_dir: str, attrs: list[str] | None = None,
+                    with_time: bool = True) -> DataFrame:
     """Logged scores with a known outcome: one row per distinct logged score.
 
     Scores that are NULL or NaN are dropped; the label is ``readmitted_30d`` of the patient's current
@@ -37,8 +64,9 @@ def scored_outcomes(spark: SparkSession, data_dir: str, attrs: list[str] | None
     patient side holds one row per key.
     """
     attrs = list(attrs or [])
-    scores = prediction_log(spark, data_dir).where(F.col("y_score").isNotNull())
-    outcomes = (production(spark, data_dir)
+    cols = ["patient_id", "model_version", "y_score"] + (["scored_at"] if with_time else [])
+    scores = prediction_log(spark, data_dir, cols).where(F.col("y_score").isNotNull())
+    outcomes = (production(spark, data_dir, ["readmitted_30d"] + attrs)
                 .where(F.col("readmitted_30d").isin(0, 1))
                 .select("patient_id", F.col("readmitted_30d").alias("label"), *attrs))
     return scores.join(outcomes, "patient_id")

@@ -21,12 +21,12 @@ from caliper.sources.tables import KNOWN_VERSIONS, SCHEMAS, load
 
 def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard predictions for logged scores at the inclusive 0.5 threshold (NULL score, NULL prediction)."""
-    log = prediction_log(spark, data_dir)
+    log = prediction_log(spark, data_dir, ["y_score"])
     return log.select("prediction_id", "y_score", threshold("y_score").alias("y_pred"))
 
 
-def _scored(spark, data_dir, attrs=None):
-    return scored_outcomes(spark, data_dir, attrs).withColumn("y_pred", threshold("y_score"))
+def _scored(spark, data_dir, attrs=None, with_time=False):
+    return scored_outcomes(spark, data_dir, attrs, with_time).withColumn("y_pred", threshold("y_score"))
 
 
 def model_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version and UTC day of scoring: n, ROC-AUC, Brier score and positive prediction rate."""
-    rows = _scored(spark, data_dir).withColumn("day", F.to_date("scored_at"))
+    rows = _scored(spark, data_dir, with_time=True).withColumn("day", F.to_date("scored_at"))
     keys = ["model_version", "day"]
     agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), metrics.brier_agg(),
                                   F.avg(F.col("y_pred").cast("double")).alias("positive_rate"))
@@ -59,7 +59,7 @@ def site_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions head to head on the patients every version scored, each with its latest score per patient."""
-    rows = _scored(spark, data_dir)
+    rows = _scored(spark, data_dir, with_time=True)
     latest = latest_per_key(rows.withColumn("_pv", F.struct("patient_id", "model_version")), "_pv",
                             ["scored_at", "prediction_id"]).drop("_pv")
     n_versions = rows.select("model_version").distinct().agg(F.count(F.lit(1)).alias("_nv"))
@@ -105,7 +105,7 @@ def site_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoking-status fairness per version and calendar month of scoring."""
-    rows = _scored(spark, data_dir, ["smoker"]).withColumn("month", F.trunc("scored_at", "month"))
+    rows = _scored(spark, data_dir, ["smoker"], with_time=True).withColumn("month", F.trunc("scored_at", "month"))
     rates = fairness.group_rates(rows, ["model_version", "month"], "smoker", groups=[0, 1])
     return fairness.two_group_report(rates, ["model_version", "month"], "smoker")
 

@@ -20,7 +20,7 @@ LABEL = "readmitted_30d"
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct baseline rows whose label is 0 or 1, NaN as NULL."""
-    return labelled(baseline(spark, data_dir), LABEL)
+    return labelled(baseline(spark, data_dir, FEATURES + [LABEL]), LABEL)
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, the ten features as doubles (NaN as NULL) and the integer label, for every distinct row."""
-    return feature_projection(baseline(spark, data_dir))
+    return feature_projection(baseline(spark, data_dir, FEATURES + [LABEL]))
 
 
 def _train(spark, data_dir):

@@ -36,7 +36,7 @@ def streaming_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         idempotent_batch_writer(out + "/deltas", per_batch)), out + "/checkpoint")
     totals = spark.read.parquet(out + "/deltas").groupBy("day").agg(
         F.sum("n").cast("long").alias("n"), F.sum("positives").cast("long").alias("positives")).where(F.col("n") > 0)
-    base = drift.label_rate(baseline(spark, data_dir)).select(F.col("rate").alias("_b"))
+    base = drift.label_rate(baseline(spark, data_dir, ["readmitted_30d"])).select(F.col("rate").alias("_b"))
     return attach(totals, base, []).select("day", "n", "positives", (F.col("positives") / F.col("n")).alias("rate"),
                                            kl_bernoulli(F.col("positives") / F.col("n"), F.col("_b")).alias("kl_label"))
 
@@ -46,7 +46,7 @@ def streaming_intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from the intake stream (latest delivery per patient counts, late rows count in their day)."""
     out = job_dir(spark, "streaming_intake_drift", data_dir)
     feats = DRIFT_REPORT_FEATURES
-    base_long = drift.to_long(baseline(spark, data_dir), [], feats)
+    base_long = drift.to_long(baseline(spark, data_dir, feats), [], feats)
     edges = drift.quantile_edges(base_long, ["feature"])
     edges.write.mode("overwrite").parquet(out + "/edges")
     edges = spark.read.parquet(out + "/edges")
@@ -100,7 +100,7 @@ def streaming_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFram
     """Daily confusion counts and Brier score per model version from the prediction log stream,
     each prediction_id counted once, joined to known outcomes of the current intake table."""
     out = job_dir(spark, "streaming_prediction_metrics", data_dir)
-    outcomes = production(spark, data_dir).where(F.col("readmitted_30d").isin(0, 1)) \
+    outcomes = production(spark, data_dir, ["readmitted_30d"]).where(F.col("readmitted_30d").isin(0, 1)) \
         .select("patient_id", F.col("readmitted_30d").alias("label"))
     stream = load_stream(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
     rows = stream.select("patient_id", model_version("model_version").alias("model_version"),
