@@ -153,16 +153,26 @@ def _by_sort(v: DataFrame, keys: list[str], qs: list[float], name: str) -> DataF
 
 
 def approx_quantiles(df: DataFrame, keys, value: str, qs, name: str = "quantiles",
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Quantiles from Spark's sketch: each returned value has rank within ``n / accuracy`` of q * n.
-
-    One partial aggregation with memory bounded by ``accuracy`` per group, for inputs too large
-    for exact quantiles. Returns ``keys + [n, name]`` like ``exact_quantiles``.
+                     accuracy: int = DEFAULT_ACCURACY, exact_below: int = 2000) -> DataFrame:
+    """Quantiles from Spark's sketch, for inputs too large for exact quantiles.
+
+    For groups of at least ``exact_below`` values, each returned value has rank within
+    ``n / accuracy + 1`` of q * (n - 1) (with the defaults, well inside 0.1 % of n) and memory is
+    bounded by ``accuracy`` per group. Smaller groups, where a rank error of even one position is
+    a large share of n, get the exact interpolated quantile (their buffer is bounded by
+    ``exact_below``). Returns ``keys + [n, name]`` like ``exact_quantiles``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    qs = [float(q) for q in qs]
     v = _prep(df, keys, value)
-    return v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                F.percentile_approx("_v", [float(q) for q in qs], accuracy).alias(name))
+    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    j = attach(v, counts, keys)
+    small = F.col("_n") < exact_below
+    agg = j.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
+        F.percentile(F.when(small, F.col("_v")), F.array(*[F.lit(q) for q in qs])).alias("_e"),
+        F.percentile_approx(F.when(~small, F.col("_v")), qs, accuracy).alias("_a"))
+    return agg.select(*keys, "n", F.coalesce("_e", "_a").alias(name))
 
 
 def exact_median(df: DataFrame, keys, value: str, name: str = "median", **kw) -> DataFrame:
