@@ -132,7 +132,7 @@ def threshold(score_col: Column | str = "y_score", t: float = THRESHOLD) -> Colu
 def model_digest(params: DataFrame) -> Column:
     """SHA-256 of the parameter table's canonical text (rows sorted by term, values to 12 decimals)."""
     def txt(c):
-        return F.coalesce(F.format_string("%.12e", F.col(c)), F.lit("\\N"))
+        return F.when(F.col(c).isNull(), F.lit("\\N")).otherwise(F.format_string("%.12e", F.col(c)))
 
     line = F.concat_ws("|", F.col("term"), txt("fill"), txt("mean"), txt("scale"), txt("coef"))
     return F.sha2(F.concat_ws("\n", F.array_sort(F.collect_list(line))), 256)

@@ -25,7 +25,9 @@ def _text(field: T.StructField) -> Column:
     c = F.col(field.name)
     t = field.dataType
     if isinstance(t, (T.DoubleType, T.FloatType)):
-        txt = F.when(F.isnan(c), F.lit("NaN")).otherwise(F.format_string("%.6f", c.cast("double")))
+        # format_string renders NULL as "null", so NULL is kept NULL explicitly (then marked below)
+        txt = (F.when(c.isNull(), F.lit(None).cast("string")).when(F.isnan(c), F.lit("NaN"))
+               .otherwise(F.format_string("%.6f", c.cast("double"))))
     elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
         txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     else:
