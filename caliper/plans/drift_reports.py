@@ -83,9 +83,17 @@ def label_kl(spark: SparkSession, data_dir: str) -> DataFrame:
                     kl_bernoulli(F.col("shifted_rate"), F.col("baseline_rate")).alias("kl_label"))
 
 
-def _fill_with_own_median(rows: DataFrame, column: str) -> DataFrame:
-    med = exact_median(rows, [], column, name="_med").select("_med")
-    return attach(rows, med, []).withColumn(column, F.coalesce(F.col(column), F.col("_med"))).drop("_med")
+def _fill_with_own_medians(b_rows: DataFrame, p_rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Fill each side's gaps in ``column`` with that side's own exact median (one job for both sides)."""
+    both = b_rows.select(F.lit("baseline").alias("_side"), column).unionByName(
+        p_rows.select(F.lit("production").alias("_side"), column))
+    med = exact_median(both, ["_side"], column, name="_med")
+
+    def fill(rows, side):
+        m = med.where(F.col("_side") == side).select("_med")
+        return attach(rows, m, []).withColumn(column, F.coalesce(F.col(column), F.col("_med"))).drop("_med")
+
+    return fill(b_rows, "baseline"), fill(p_rows, "production")
 
 
 def cohort_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,8 +103,7 @@ def cohort_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes the report as JSON (overwriting) to ``out_dir`` (default: the job's shared folder).
     """
     feats = DRIFT_REPORT_FEATURES
-    b_rows = _fill_with_own_median(baseline(spark, data_dir, feats), "hba1c")
-    p_rows = _fill_with_own_median(production(spark, data_dir, feats), "hba1c")
+    b_rows, p_rows = _fill_with_own_medians(baseline(spark, data_dir, feats), production(spark, data_dir, feats), "hba1c")
     psi = drift.psi_long(drift.to_long(b_rows, [], feats), drift.to_long(p_rows, [], feats), ["feature"])
     wide = psi.groupBy().pivot("feature", feats).agg(F.first("psi"))
     report = attach(wide.select(*[F.col(f).alias(f"psi_{f}") for f in feats]), label_kl(spark, data_dir), []).select(
