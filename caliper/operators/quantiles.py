@@ -143,7 +143,9 @@ def _by_sort(v: DataFrame, keys: list[str], qs: list[float], name: str) -> DataF
                       F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"))
     stats = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"))
     tgt = _targets(stats, keys, qs)
-    hits = ranked.join(tgt.drop("_n"), keys) if keys else ranked.join(tgt.drop("_n"), how="cross")
+    # only the two order statistics around each target position are joined back
+    wanted = tgt.select(*keys, "_j", "_n", "_frac", "_k0", "_k1", F.explode(F.array("_k0", "_k1")).alias("_r")).distinct()
+    hits = wanted.join(ranked.select(*keys, "_r", "_v"), keys + ["_r"])
     picked = hits.groupBy(*keys, "_j").agg(
         F.max("_n").alias("_n"), F.max("_frac").alias("_frac"),
         F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),

@@ -31,7 +31,7 @@ def audit_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
         if fs.exists(spark, marker):
             status.append((task, output, "already done"))
             continue
-        run(spark, data_dir).collect()
+        run(spark, data_dir)  # each task writes its reports itself; nothing is gathered here
         fs.write_text(spark, marker, "done")
         status.append((task, output, "done"))
     return spark.createDataFrame(status, "task string, output string, status string")

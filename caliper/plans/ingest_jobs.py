@@ -66,7 +66,7 @@ def embedding_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     the shard folder back, each row getting its global 1-based position as id."""
     folder = job_dir(spark, "embedding_shard_ingest", data_dir) + "/shards"
     docs = valid_vectors(load(spark, data_dir, "doc_embeddings"), "doc_id")
-    npy_shards.write_shards(docs, "doc_id", folder).collect()
+    npy_shards.write_shards(docs, "doc_id", folder).agg(F.sum("rows")).collect()
     return npy_shards.read_shards(spark, folder)
 
 
