@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caliper.functions.clean import nan_to_null
 from caliper.operators.drift import to_long
 from caliper.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
-from caliper.operators.util import attach
+from caliper.operators.util import attach, materialize_small
 
 
 def feature_names_df(spark: SparkSession, features: list[str]) -> DataFrame:
@@ -66,8 +66,9 @@ def fit_preprocessing(train: DataFrame, features: list[str]) -> DataFrame:
     """Parameter rows ``(term, fill, mean, scale)`` learned on train rows only."""
     med = medians(train, features)
     fills = med.select("feature", F.coalesce("median", F.lit(0.0)).alias("fill"))
-    sc = scaling(filled(train, fill_values(med, features), features), features)
-    return fills.join(sc, "feature").select(F.col("feature").alias("term"), "fill", "mean", "scale")
+    sc = scaling(filled(train, fill_values(materialize_small(med), features), features), features)
+    # ten rows of model parameters: computed once, reused by fitting, storing and scoring
+    return materialize_small(fills.join(sc, "feature").select(F.col("feature").alias("term"), "fill", "mean", "scale"))
 
 
 def standardize(rows: DataFrame, params: DataFrame, features: list[str], prefix: str = "z_") -> DataFrame:

@@ -10,7 +10,7 @@ from caliper.functions.clean import is_missing
 from caliper.functions.stats import kl_bernoulli
 from caliper.operators import drift
 from caliper.operators.quantiles import exact_median
-from caliper.operators.util import attach
+from caliper.operators.util import attach, materialize_small
 from caliper.plans.inputs import baseline, prediction_log, production
 from caliper.session import job_dir
 from caliper.sources.reports import write_json
@@ -110,6 +110,7 @@ def cohort_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
         *[f"psi_{f}" for f in feats], "kl_label",
         F.col("baseline_rate").alias("baseline_positive_rate"),
         F.col("shifted_rate").alias("shifted_positive_rate"))
+    report = materialize_small(report)
     write_json(report, (out_dir or job_dir(spark, "cohort_drift_report", data_dir)) + "/drift.json")
     return report
 

@@ -11,7 +11,7 @@ from caliper.functions.clean import nan_to_null
 from caliper.operators import classifier, drift, fingerprint
 from caliper.operators.cohort import DOUBLE_COLUMNS, intake_current, nan_as_null, split_valid
 from caliper.operators.retrieval import valid_vectors
-from caliper.operators.util import attach
+from caliper.operators.util import attach, materialize_small
 from caliper.plans import training_jobs
 from caliper.plans.inputs import baseline, production
 from caliper.session import job_dir
@@ -91,6 +91,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
+    manifest = materialize_small(manifest)  # one row per stored file
     write_json(manifest, job_dir(spark, "dataset_manifest", data_dir) + "/manifest.json")
     return manifest
 
@@ -109,8 +110,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = drift.label_rate(production(spark, data_dir, ["readmitted_30d"])).select(F.col("rate").alias("shifted_positive_rate"))
     d = _dim_mode(load(spark, data_dir, "doc_embeddings"), "doc_id", "doc")
     q = _dim_mode(load(spark, data_dir, "query_embeddings"), "q_id", "query")
-    summary = attach(attach(attach(b, s, []), d, []), q, []).select(
-        "readmission_positive_rate", "shifted_positive_rate", "doc_rows", "doc_dim", "query_rows", "query_dim")
+    summary = materialize_small(attach(attach(attach(b, s, []), d, []), q, []).select(
+        "readmission_positive_rate", "shifted_positive_rate", "doc_rows", "doc_dim", "query_rows", "query_dim"))
     write_json(summary, job_dir(spark, "dataset_summary", data_dir) + "/dataset_summary.json")
     return summary
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caliper.operators.quantiles import approx_quantiles, exact_quantiles
-from caliper.operators.util import attach
+from caliper.operators.util import attach, materialize_small
 from caliper.session import job_dir
 from caliper.sources.reports import write_json
 from caliper.sources.tables import load
@@ -33,7 +33,7 @@ def _samples(spark, data_dir):
 
 def retrieval_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and 95th percentile milliseconds per query, per operation; written as JSON."""
-    report = latency_summary(_samples(spark, data_dir), ["op"])
+    report = materialize_small(latency_summary(_samples(spark, data_dir), ["op"]))
     write_json(report, job_dir(spark, "retrieval_latency_report", data_dir) + "/latency.json")
     return report
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caliper.functions import vectors
 from caliper.functions.clean import id_set, tokens
 from caliper.operators import retrieval
+from caliper.operators.util import materialize_small
 from caliper.session import job_dir
 from caliper.sources.reports import write_csv, write_json, write_json_map_lines
 from caliper.sources.tables import load
@@ -48,8 +49,9 @@ def rag_retrieval_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def rag_retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Recall@3 and exact-match rate over labelled questions; writes the retrieval report as JSON."""
     res = _results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir))
-    summary = res.agg(F.avg("recall_at_3").alias("recall_at_3"), F.avg("exact_match").cast("double").alias("exact_match"),
-                      F.count("recall_at_3").alias("n_queries"))
+    summary = materialize_small(res.agg(
+        F.avg("recall_at_3").alias("recall_at_3"), F.avg("exact_match").cast("double").alias("exact_match"),
+        F.count("recall_at_3").alias("n_queries")))
     out = job_dir(spark, "rag_retrieval", data_dir)
     write_json_map_lines(res, "q_id", "top3_doc_ids", out + "/top3_doc_ids_by_qid")
     write_json(summary, out + "/summary.json")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caliper.operators import classifier, fairness, metrics, preprocess
 from caliper.operators.cohort import feature_projection, labelled
 from caliper.operators.split import stratified_split as split_rows
-from caliper.operators.util import attach
+from caliper.operators.util import attach, materialize_small
 from caliper.plans.inputs import baseline
 from caliper.session import checkpoint, job_dir
 from caliper.sources.reports import write_csv, write_json
@@ -144,14 +144,14 @@ def readmission_test_predictions(spark: SparkSession, data_dir: str) -> DataFram
     rows, params, preds, out = _model_job(spark, data_dir, balanced=True)
     preds = checkpoint(preds)
     write_csv(preds.orderBy("patient_id"), out + "/predictions.csv")
-    write_json(_metrics_row(rows, params, preds), out + "/metrics.json")
+    write_json(materialize_small(_metrics_row(rows, params, preds)), out + "/metrics.json")
     return preds
 
 
 def readmission_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split report of the balanced model: ROC-AUC, F1, Brier, confusion matrix, sizes, digest."""
     rows, params, preds, out = _model_job(spark, data_dir, balanced=True)
-    report = _metrics_row(rows, params, checkpoint(preds))
+    report = materialize_small(_metrics_row(rows, params, checkpoint(preds)))
     write_json(report, out + "/metrics.json")
     return report
 
@@ -159,7 +159,7 @@ def readmission_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def unweighted_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report for the unweighted model (every train row has weight 1)."""
     rows, params, preds, out = _model_job(spark, data_dir, balanced=False)
-    report = _metrics_row(rows, params, checkpoint(preds))
+    report = materialize_small(_metrics_row(rows, params, checkpoint(preds)))
     write_json(report, out + "/metrics.json")
     return report
 
@@ -169,8 +169,8 @@ def smoker_fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _, preds, out = _model_job(spark, data_dir, balanced=True)
     joined = preds.join(rows.select("patient_id", "smoker"), "patient_id")
     rates = fairness.group_rates(joined, [], "smoker", groups=[0, 1], label="y_true")
-    report = fairness.two_group_report(rates, [], "smoker").select(
+    report = materialize_small(fairness.two_group_report(rates, [], "smoker").select(
         "demographic_parity_diff", "equal_opportunity_diff", "positive_rate_smoker_0", "positive_rate_smoker_1",
-        "tpr_smoker_0", "tpr_smoker_1")
+        "tpr_smoker_0", "tpr_smoker_1"))
     write_json(report, out + "/fairness.json")
     return report
