@@ -20,12 +20,12 @@ JOBS = {
     "monitoring": ["apply_threshold", "model_version_metrics", "approx_auc_by_version", "daily_model_metrics",
                    "site_model_metrics", "model_version_comparison", "fairness_by_version", "fairness_by_attribute",
                    "site_fairness", "monthly_fairness", "score_log_quarantine", "latest_prediction_upsert",
-                   "prediction_log_export"],
+                   "prediction_log_export", "calibration_by_version"],
     "retrieval_jobs": ["rag_retrieval_results", "rag_retrieval_metrics", "cosine_retrieval_results",
                        "top5_neighbour_table", "recall_at_k_curve", "relevant_doc_ranks", "normalized_embeddings",
                        "embedding_validation", "rag_qa_validation", "approx_top3_retrieval", "text_embedding"],
     "latency_reports": ["retrieval_latency_report", "latency_by_day_host", "latency_by_corpus_size",
-                        "latency_run_summary", "approx_latency_percentiles"],
+                        "latency_run_summary", "approx_latency_percentiles", "latency_host_outliers"],
     "ingest_jobs": ["patients_validated", "patients_quarantine", "production_intake_current", "patients_csv_roundtrip",
                     "embedding_shard_ingest", "dataset_manifest", "dataset_summary", "table_fingerprint",
                     "production_batch_scoring"],

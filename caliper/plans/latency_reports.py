@@ -74,3 +74,16 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     q = approx_quantiles(rows, ["op"], "ms_per_query", [0.5, 0.95, 0.99], name="_q")
     return stats.join(q, "op").select("op", "n_samples", "avg_ms_per_query", F.col("_q")[0].alias("p50_ms_per_query"),
                                       F.col("_q")[1].alias("p95_ms_per_query"), F.col("_q")[2].alias("p99_ms_per_query"))
+
+
+def latency_host_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Per operation, host and UTC day: batches, and the number and share of batches slower than
+    ``factor`` times the operation's exact median ms per query. Separates hosts that are slow
+    throughout from occasional slow batches."""
+    rows = _samples(spark, data_dir).withColumn("day", F.to_date("started_at"))
+    med = exact_quantiles(rows, ["op"], "ms_per_query", [0.5], name="_m").select("op", F.col("_m")[0].alias("_median"))
+    j = rows.join(F.broadcast(med), "op")
+    return j.groupBy("op", "host", "day").agg(
+        F.count(F.lit(1)).alias("n_batches"),
+        F.count(F.when(F.col("ms_per_query") > factor * F.col("_median"), 1)).alias("n_slow"),
+    ).withColumn("slow_share", F.col("n_slow") / F.col("n_batches"))

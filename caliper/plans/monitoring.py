@@ -152,3 +152,16 @@ def prediction_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "prediction_log_export", data_dir) + "/predictions.csv"
     write_csv(log.orderBy("prediction_id"), path)
     return read_csv(spark, path, SCHEMAS["predictions"])
+
+
+def calibration_by_version(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table per model version: for each of ``bins`` equal-width score bins on [0, 1]
+    (scores outside fall in the end bins), the count, mean score and observed readmission rate,
+    plus the bin's gap |observed - mean score|. It complements the Brier score: a well-calibrated
+    version has small gaps in every populated bin."""
+    rows = _scored(spark, data_dir)
+    b = F.least(F.greatest(F.floor(F.col("y_score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    agg = rows.groupBy("model_version", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y_score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("observed_rate"))
+    return agg.select("model_version", "bin", "n", "mean_score", "observed_rate",
+                      F.abs(F.col("observed_rate") - F.col("mean_score")).alias("gap"))

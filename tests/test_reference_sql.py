@@ -59,6 +59,8 @@ JOBS = {
     "patients_validated": ingest_jobs.patients_validated,
     "train_scaling": training_jobs.train_scaling,
     "scaled_model_rows": training_jobs.scaled_model_rows,
+    "calibration_by_version": monitoring.calibration_by_version,
+    "latency_host_outliers": latency_reports.latency_host_outliers,
 }
 
 
