@@ -24,14 +24,23 @@ def l2_norm(v: Column | str) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def unit(v: Column | str) -> Column:
-    """Each element divided by the vector's norm (double); a zero vector stays zero."""
+def unit(v: Column | str, norm: Column | str | None = None) -> Column:
+    """Each element divided by the vector's norm (double); a zero vector stays zero.
+
+    Pass ``norm`` as an already computed column (see ``with_unit``): an expression referenced
+    inside the element lambda would be evaluated again for every element.
+    """
     v = _c(v)
-    norm = l2_norm(v)
+    norm = l2_norm(v) if norm is None else _c(norm)
     return F.when(norm == 0, F.transform(v, lambda x: x.cast("double"))).otherwise(
         F.transform(v, lambda x: x.cast("double") / norm))
 
 
+def with_unit(df, col: str = "embedding", out: str = "embedding", norm_col: str = "_norm"):
+    """``df`` with ``out`` = the unit vector of ``col`` and ``norm_col`` = its norm (computed once)."""
+    return df.withColumn(norm_col, l2_norm(col)).withColumn(out, unit(col, norm_col))
+
+
 def all_zero(v: Column | str) -> Column:
     return F.forall(_c(v), lambda x: x == 0)
 

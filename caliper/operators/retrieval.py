@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import id_set
-from caliper.functions.vectors import l2_norm, unit
+from caliper.functions.vectors import with_unit
 
 DIM = 384
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -37,7 +37,7 @@ def valid_vectors(df: DataFrame, id_col: str, out_id: str | None = None, dim: in
 
 def unit_vectors(df: DataFrame, id_col: str, drop_zero: bool = True) -> DataFrame:
     """Vectors scaled to unit length in double precision; zero vectors dropped (or kept as zero)."""
-    out = df.select(id_col, unit("embedding").alias("embedding"), l2_norm("embedding").alias("_norm"))
+    out = with_unit(df.select(id_col, "embedding"))
     if drop_zero:
         out = out.where(F.col("_norm") > 0)
     return out.drop("_norm")

@@ -107,7 +107,7 @@ def normalized_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     q = load(spark, data_dir, "query_embeddings").distinct().where(F.col("embedding").isNotNull()) \
         .select(F.lit("query").alias("kind"), F.col("q_id").alias("id"), "embedding")
     both = d.unionByName(q)
-    return both.select("kind", "id", vectors.unit("embedding").alias("embedding"))
+    return vectors.with_unit(both).select("kind", "id", "embedding")
 
 
 def _vector_problems(ids: DataFrame, vecs: DataFrame, kind: str, dim: int = retrieval.DIM) -> DataFrame:
