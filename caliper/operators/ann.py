@@ -35,7 +35,8 @@ def build_index(docs: DataFrame, path: str, n_lists: int | None = None, seed: in
                    distanceMeasure="cosine", maxIter=30).fit(data)
     assigned = model.transform(data).select("doc_id", "cluster", "embedding").unionByName(
         docs.where(~nonzero).select("doc_id", F.lit(0).alias("cluster"), "embedding"))
-    assigned.repartition("cluster").write.mode("overwrite").partitionBy("cluster").parquet(path + "/lists")
+    # written from wherever the rows are (a large cluster is not funnelled into one task)
+    assigned.sortWithinPartitions("cluster").write.mode("overwrite").partitionBy("cluster").parquet(path + "/lists")
     spark = docs.sparkSession
     centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     spark.createDataFrame(centers, "cluster int, centroid array<double>").write.mode("overwrite").parquet(path + "/centroids")
@@ -58,6 +59,7 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int, n_probe:
         top = np.argsort(-sims, axis=1)[:, :min(n_probe, C.shape[0])]
         np.put_along_axis(probe, top, True, axis=1)
         bq = spark.sparkContext.broadcast((ids, Q, probe))
+        probed = [int(c) for c in np.unique(top)]
 
         def kernel(batches):
             qids, Qm, pr = bq.value
@@ -77,7 +79,8 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int, n_probe:
                         qi, di = np.nonzero(np.ones_like(R, dtype=bool))
                     yield pd.DataFrame({q_id: qids[sel][qi], "doc_id": dids[di], "score": S[qi, di]})
 
-        out.append(lists.mapInPandas(kernel, f"{q_id} long, doc_id long, score double"))
+        # lists nobody in this batch probes are pruned at the scan (the index is partitioned by list)
+        out.append(lists.where(F.col("cluster").isin(probed)).mapInPandas(kernel, f"{q_id} long, doc_id long, score double"))
     if not out:
         return spark.createDataFrame([], f"{q_id} long, rank int, doc_id long, score double")
     cands = out[0]

@@ -42,9 +42,16 @@ def latest_changes(stream: DataFrame, key: str, order_col: str) -> DataFrame:
                                      {"ignoreNullFields": "false", "timestampFormat": TS_FORMAT}).alias("_json"))
 
     def track(k, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        best = pdf.loc[pdf["_ts"].idxmax()]
-        ts, js = int(best["_ts"]), best["_json"]
+        # keep a running maximum over the chunks, so a key with very many rows needs no more memory
+        ts, js = None, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            i = pdf["_ts"].idxmax()
+            if ts is None or int(pdf.at[i, "_ts"]) > ts:
+                ts, js = int(pdf.at[i, "_ts"]), pdf.at[i, "_json"]
+        if ts is None:
+            return
         if state.exists:
             old_ts, old_js = state.get
             if ts <= old_ts:
