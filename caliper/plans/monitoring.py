@@ -131,17 +131,17 @@ def score_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def latest_prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Merge the prediction log into a table of the latest score per (patient, version).
 
-    The log is merged in ``batches`` slices by prediction_id hash to exercise the incremental path;
-    the merge is order-insensitive and idempotent, so any batching gives the same table.
+    The log can be merged in ``batches`` slices (by prediction_id hash), as new log files would
+    arrive; the merge is order-insensitive and idempotent, so any batching gives the same table.
     """
     log = prediction_log(spark, data_dir).select("patient_id", "model_version", "prediction_id", "scored_at", "y_score")
     table = snapshot.SnapshotTable(spark, job_dir(spark, "latest_prediction_upsert", data_dir) + "/table")
     table.reset(log.limit(0))
     for b in range(batches):
-        part = log.where(F.pmod(F.xxhash64("prediction_id"), F.lit(batches)) == b)
+        part = log if batches == 1 else log.where(F.pmod(F.xxhash64("prediction_id"), F.lit(batches)) == b)
         table.merge_latest(part, ["patient_id", "model_version"], ["scored_at", "prediction_id"])
     return table.read()
 

@@ -72,3 +72,12 @@ def test_intake_upsert_independent_of_batching(spark, data_root):
     three = ingest_jobs.production_intake_current(spark, d, batches=3)
     assert one.count() == one.select("patient_id").distinct().count()
     assert one.exceptAll(three).count() == 0 and three.exceptAll(one).count() == 0
+
+
+def test_latest_prediction_upsert_independent_of_batching(spark, data_root):
+    from caliper.plans import monitoring
+
+    d = _odd(data_root)
+    one = monitoring.latest_prediction_upsert(spark, d, batches=1)
+    four = monitoring.latest_prediction_upsert(spark, d, batches=4)
+    assert one.exceptAll(four).count() == 0 and four.exceptAll(one).count() == 0
