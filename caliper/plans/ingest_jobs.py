@@ -4,12 +4,11 @@ resumable batch scoring of the production intake."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caliper.functions.clean import nan_to_null
 from caliper.operators import classifier, drift, fingerprint
-from caliper.operators.cohort import DOUBLE_COLUMNS, intake_current, nan_as_null, split_valid
+from caliper.operators.cohort import DOUBLE_COLUMNS, nan_as_null, split_valid
 from caliper.operators.retrieval import valid_vectors
 from caliper.operators.util import attach, materialize_small
 from caliper.plans import training_jobs

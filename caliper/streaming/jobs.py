@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version, nan_to_null
-from caliper.functions.stats import PSI_EPS, kl_bernoulli, psi_term
+from caliper.functions.stats import PSI_EPS, kl_bernoulli
 from caliper.operators import classifier, drift
 from caliper.operators.cohort import latest_per_key
 from caliper.operators.util import attach
