@@ -64,9 +64,9 @@ def scaling(train_filled: DataFrame, features: list[str]) -> DataFrame:
 
 def fit_preprocessing(train: DataFrame, features: list[str]) -> DataFrame:
     """Parameter rows ``(term, fill, mean, scale)`` learned on train rows only."""
-    med = medians(train, features)
+    med = materialize_small(medians(train, features))
     fills = med.select("feature", F.coalesce("median", F.lit(0.0)).alias("fill"))
-    sc = scaling(filled(train, fill_values(materialize_small(med), features), features), features)
+    sc = scaling(filled(train, fill_values(med, features), features), features)
     # ten rows of model parameters: computed once, reused by fitting, storing and scoring
     return materialize_small(fills.join(sc, "feature").select(F.col("feature").alias("term"), "fill", "mean", "scale"))
 

@@ -131,10 +131,11 @@ def exact_quantiles(df: DataFrame, keys, value: str, qs, name: str = "quantiles"
 
 
 def _max_distinct(v: DataFrame, keys: list[str]) -> int:
-    """Upper estimate of the largest per-group distinct count (HyperLogLog, 2 % relative error)."""
-    per_group = v.groupBy(*keys).agg(F.approx_count_distinct("_v", 0.02).alias("_d"))
+    """Upper estimate of the largest per-group distinct count (HyperLogLog, ~5 % relative error,
+    scaled up by a safety factor of 1.25)."""
+    per_group = v.groupBy(*keys).agg(F.approx_count_distinct("_v").alias("_d"))
     top = per_group.agg(F.max("_d")).collect()[0][0]
-    return int((top or 0) * 1.1)
+    return int((top or 0) * 1.25)
 
 
 def _by_sort(v: DataFrame, keys: list[str], qs: list[float], name: str) -> DataFrame:
