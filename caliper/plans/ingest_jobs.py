@@ -41,12 +41,12 @@ def patients_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_intake_current(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Upsert the production feed into the current table (latest delivery per patient, NaN as NULL).
 
-    The feed is merged in ``batches`` slices; each merge commits a new table version atomically, so
-    a stopped load is simply re-run and converges to the same table.
+    The feed is merged in ``batches`` slices; each merge commits a new table version atomically and
+    merging is idempotent, so a stopped (or repeated) load is simply re-run and converges to the
+    same table.
     """
     feed = load(spark, data_dir, "patients_shifted")
     table = snapshot.SnapshotTable(spark, job_dir(spark, "production_intake_current", data_dir) + "/table")
-    table.reset(feed.limit(0))
     for b in range(batches):
         part = feed if batches == 1 else feed.where(F.pmod(F.xxhash64("patient_id", "ingested_at"), F.lit(batches)) == b)
         table.merge_latest(part, ["patient_id"], ["ingested_at"])

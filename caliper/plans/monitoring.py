@@ -139,7 +139,6 @@ def latest_prediction_upsert(spark: SparkSession, data_dir: str, batches: int =
     """
     log = prediction_log(spark, data_dir).select("patient_id", "model_version", "prediction_id", "scored_at", "y_score")
     table = snapshot.SnapshotTable(spark, job_dir(spark, "latest_prediction_upsert", data_dir) + "/table")
-    table.reset(log.limit(0))
     for b in range(batches):
         part = log if batches == 1 else log.where(F.pmod(F.xxhash64("prediction_id"), F.lit(batches)) == b)
         table.merge_latest(part, ["patient_id", "model_version"], ["scored_at", "prediction_id"])
