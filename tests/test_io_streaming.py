@@ -66,18 +66,28 @@ def test_streaming_label_rate_equals_batch(spark, data_root):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
-def test_intake_upsert_independent_of_batching(spark, data_root):
-    d = _odd(data_root)
-    one = ingest_jobs.production_intake_current(spark, d, batches=1)
-    three = ingest_jobs.production_intake_current(spark, d, batches=3)
+def _fresh_copy(spark, src, dst, tables):
+    """A copy of some tables in a new folder, so a job's output table starts empty there."""
+    for t in tables:
+        load(spark, src, t).write.mode("overwrite").parquet(os.path.join(dst, f"{t}.parquet"))
+    return dst
+
+
+def test_intake_upsert_independent_of_batching(spark, data_root, tmp_path):
+    src = _odd(data_root)
+    one = ingest_jobs.production_intake_current(spark, _fresh_copy(spark, src, str(tmp_path / "a"), ["patients_shifted"]), batches=1)
+    three = ingest_jobs.production_intake_current(spark, _fresh_copy(spark, src, str(tmp_path / "b"), ["patients_shifted"]), batches=3)
     assert one.count() == one.select("patient_id").distinct().count()
     assert one.exceptAll(three).count() == 0 and three.exceptAll(one).count() == 0
+    # merging the same feed again changes nothing
+    again = ingest_jobs.production_intake_current(spark, str(tmp_path / "a"), batches=1)
+    assert again.exceptAll(one).count() == 0 and one.exceptAll(again).count() == 0
 
 
-def test_latest_prediction_upsert_independent_of_batching(spark, data_root):
+def test_latest_prediction_upsert_independent_of_batching(spark, data_root, tmp_path):
     from caliper.plans import monitoring
 
-    d = _odd(data_root)
-    one = monitoring.latest_prediction_upsert(spark, d, batches=1)
-    four = monitoring.latest_prediction_upsert(spark, d, batches=4)
+    src = _odd(data_root)
+    one = monitoring.latest_prediction_upsert(spark, _fresh_copy(spark, src, str(tmp_path / "a"), ["predictions"]), batches=1)
+    four = monitoring.latest_prediction_upsert(spark, _fresh_copy(spark, src, str(tmp_path / "b"), ["predictions"]), batches=4)
     assert one.exceptAll(four).count() == 0 and four.exceptAll(one).count() == 0
