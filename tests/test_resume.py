@@ -59,3 +59,20 @@ def test_streams_take_late_files_and_redeliveries_once(spark, data_root, tmp_pat
         scored = streaming.streaming_scoring(spark, d)
         assert scored.count() == scored.select("patient_id").distinct().count() == \
             load(spark, d, "patients_shifted").select("patient_id").distinct().count()
+
+
+def test_audit_resumes_with_unfinished_tasks_only(spark, data_root, tmp_path):
+    from caliper.plans import audit
+
+    d = str(tmp_path / "audit")
+    for t in ("patients", "patients_shifted", "predictions", "rag_docs", "doc_embeddings", "rag_qa",
+              "query_embeddings", "latency_log"):
+        _copy_table(spark, os.path.join(data_root, "sf0.001"), d, t)
+    first = {r["task"]: r["status"] for r in audit.audit_all_tasks(spark, d).collect()}
+    assert list(first) == ["training", "fairness", "drift", "retrieval", "latency"] and set(first.values()) == {"done"}
+    # simulate a stop before the drift task finished: its completion marker (made by the job) is gone
+    os.remove(job_dir(spark, "audit_all_tasks", d) + "/_done/drift")
+    second = {r["task"]: r["status"] for r in audit.audit_all_tasks(spark, d).collect()}
+    assert second == {"training": "already done", "fairness": "already done", "drift": "done",
+                      "retrieval": "already done", "latency": "already done"}
+    assert os.path.exists(job_dir(spark, "cohort_drift_report", d) + "/drift.json")
