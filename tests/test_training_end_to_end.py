@@ -96,3 +96,27 @@ def test_smoker_fairness_matches_numpy(spark, sf001):
     assert rep["tpr_smoker_1"] == pytest.approx(rates[1][1], abs=1e-12)
     assert rep["demographic_parity_diff"] == pytest.approx(abs(rates[1][0] - rates[0][0]), abs=1e-12)
     assert rep["equal_opportunity_diff"] == pytest.approx(abs(rates[1][1] - rates[0][1]), abs=1e-12)
+
+
+def test_test_rows_do_not_leak_into_the_model(spark, sf001, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from caliper.sources.tables import load
+
+    split = {r["patient_id"]: r["part"] for r in training_jobs.stratified_split(spark, sf001).collect()}
+    victim = min(p for p, part in split.items() if part == "test")
+    d = str(tmp_path / "changed")
+    # the same cohort with one test patient's features changed (made up for this test)
+    changed = load(spark, sf001, "patients").withColumn(
+        "bmi", F.when(F.col("patient_id") == victim, F.lit(55.5)).otherwise(F.col("bmi"))).withColumn(
+        "notes_length", F.when(F.col("patient_id") == victim, F.lit(99999)).otherwise(F.col("notes_length")))
+    changed.write.mode("overwrite").parquet(os.path.join(d, "patients.parquet"))
+    base = {r["term"]: r["coef"] for r in training_jobs.readmission_model_parameters(spark, sf001).collect()}
+    after = {r["term"]: r["coef"] for r in training_jobs.readmission_model_parameters(spark, d).collect()}
+    assert base == after
+    p0 = {r["patient_id"]: r["y_score"] for r in training_jobs.readmission_test_predictions(spark, sf001).collect()}
+    p1 = {r["patient_id"]: r["y_score"] for r in training_jobs.readmission_test_predictions(spark, d).collect()}
+    assert set(p0) == set(p1) and p0[victim] != p1[victim]
+    assert all(p0[p] == p1[p] for p in p0 if p != victim)
