@@ -51,14 +51,9 @@ def _auc_from_running(rows: DataFrame, keys: list[str]) -> DataFrame:
                                     F.col("_u") / (F.col("_P").cast("double") * F.col("_N"))).alias("roc_auc"))
 
 
-def roc_auc(df: DataFrame, keys: list[str], score: str = "y_score", label: str = "label",
-            partitions: int | None = None) -> DataFrame:
-    """Exact ROC-AUC per group: ``keys + [roc_auc]``; NULL when a class is absent."""
-    keys = list(keys)
-    spark = df.sparkSession
-    per = _per_score(df, keys, score, label)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = per.repartitionByRange(n_parts, *keys, "_s").withColumn("_pid", F.spark_partition_id())
+def _auc_from_per_score(per: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """AUC from ``(keys, _s, _pos, _neg)`` rows, one per distinct score (see module doc)."""
+    ranged = per.repartitionByRange(partitions, *keys, "_s").withColumn("_pid", F.spark_partition_id())
     # Partition ids must be the same in both uses below: materialise them once.
     ranged = checkpoint(ranged)
     before = Window.partitionBy("_pid", *keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +65,14 @@ def roc_auc(df: DataFrame, keys: list[str], score: str = "y_score", label: str =
     return _auc_from_running(joined.withColumn("_nb", F.col("_loc") + F.col("_off")), keys)
 
 
+def roc_auc(df: DataFrame, keys: list[str], score: str = "y_score", label: str = "label",
+            partitions: int | None = None) -> DataFrame:
+    """Exact ROC-AUC per group: ``keys + [roc_auc]``; NULL when a class is absent."""
+    keys = list(keys)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _auc_from_per_score(_per_score(df, keys, score, label), keys, n_parts)
+
+
 def roc_auc_histogram(df: DataFrame, keys: list[str], score: str = "y_score", label: str = "label",
                       bins: int = 65536) -> DataFrame:
     """ROC-AUC from a fixed-width score histogram per group (bounded memory, no full sort)."""
@@ -83,12 +86,27 @@ def roc_auc_histogram(df: DataFrame, keys: list[str], score: str = "y_score", la
 
 
 def classification_metrics(df: DataFrame, keys: list[str], label: str = "label", score: str = "y_score",
-                           pred: str = "y_pred", auc: str = "exact") -> DataFrame:
-    """Per group: n, positives, tn, fp, fn, tp, roc_auc, f1 and brier."""
+                           pred: str = "y_pred") -> DataFrame:
+    """Per group: n, positives, tn, fp, fn, tp, roc_auc, f1 and brier.
+
+    The input is read once: it is reduced to one row per (group, score, prediction) with positive
+    and negative counts, and every metric (confusion cells, Brier score, ROC-AUC) is derived from
+    that table, which has at most one row per distinct score.
+    """
     keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(label) == 1, 1)).alias("positives"),
-                                   *confusion_aggs(label, pred), brier_agg(label, score))
-    a = roc_auc(df, keys, score, label) if auc == "exact" else roc_auc_histogram(df, keys, score, label)
+    spark = df.sparkSession
+    per = df.groupBy(*keys, F.col(score).alias("_s"), F.col(pred).alias("_p")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label) == 0, 1)).alias("_neg"))
+    per = checkpoint(per)
+    pos, neg, p, s = F.col("_pos"), F.col("_neg"), F.col("_p"), F.col("_s")
+    counts = per.groupBy(*keys).agg(
+        F.sum(pos + neg).alias("n"), F.sum(pos).alias("positives"),
+        F.sum(F.when(p == 0, neg).otherwise(0)).alias("tn"), F.sum(F.when(p == 1, neg).otherwise(0)).alias("fp"),
+        F.sum(F.when(p == 0, pos).otherwise(0)).alias("fn"), F.sum(F.when(p == 1, pos).otherwise(0)).alias("tp"),
+        (F.sum(pos * F.pow(s - 1.0, 2) + neg * F.pow(s, 2)) / F.sum(pos + neg)).alias("brier"))
+    by_score = per.groupBy(*keys, "_s").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    a = _auc_from_per_score(by_score, keys, int(spark.conf.get("spark.sql.shuffle.partitions")))
     joined = attach(counts, a, keys)
-    return joined.select(*keys, "n", "positives", "tn", "fp", "fn", "tp", "roc_auc",
+    return joined.select(*keys, F.col("n").cast("long"), F.col("positives").cast("long"),
+                         *[F.col(c).cast("long") for c in ("tn", "fp", "fn", "tp")], "roc_auc",
                          f1().alias("f1"), "brier")
