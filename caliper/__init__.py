@@ -17,5 +17,5 @@ Sub-packages:
 
 __version__ = "0.1.0"
 
-LAYOUT_VERSION = "layout-3"
+LAYOUT_VERSION = "layout-4"
 """Version of the on-disk layout of job outputs, checkpoints and markers."""
