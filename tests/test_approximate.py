@@ -79,3 +79,20 @@ def test_text_embedding_unit_vectors(spark, sf001):
         assert v.shape == (384,)
         norm = np.linalg.norm(v)
         assert norm == 0 or abs(norm - 1) < 1e-5
+
+
+def test_text_embedding_retrieves_relevant_documents(spark, sf001):
+    from caliper.operators import retrieval
+
+    emb = retrieval_jobs.text_embedding(spark, sf001)
+    docs = emb.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "embedding")
+    qs = emb.where(F.col("kind") == "query").select(F.col("id").alias("q_id"), "embedding")
+    lists = retrieval.ranked_lists(retrieval.top_k(docs, qs, 10))
+    scored = retrieval.score_lists(load(spark, sf001, "rag_qa").select("q_id", "gt_doc_ids"), lists)
+    recall = scored.agg(F.avg("_recall")).collect()[0][0]
+    chance = 10 / docs.count()
+    assert recall >= 5 * chance
+    again = {(r["kind"], r["id"]): r["embedding"] for r in retrieval_jobs.text_embedding(spark, sf001).collect()}
+    first = {(r["kind"], r["id"]): r["embedding"] for r in emb.collect()}
+    assert first.keys() == again.keys()
+    assert all(np.allclose(first[k], again[k], atol=1e-5) for k in first)
