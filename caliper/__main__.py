@@ -34,7 +34,7 @@ JOBS = {
 """Job names by module; streaming jobs live in ``caliper.streaming.jobs``."""
 
 STREAMING = ["streaming_intake_drift", "streaming_label_rate", "streaming_scoring", "streaming_prediction_metrics",
-             "streaming_latency_windows"]
+             "streaming_latency_windows", "streaming_score_drift"]
 
 
 def find(name: str):

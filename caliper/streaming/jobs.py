@@ -11,7 +11,7 @@ from caliper.operators import classifier, drift
 from caliper.operators.cohort import latest_per_key
 from caliper.operators.util import attach
 from caliper.plans import training_jobs
-from caliper.plans.inputs import baseline, production
+from caliper.plans.inputs import baseline, prediction_log, production
 from caliper.plans.latency_reports import samples
 from caliper.session import job_dir
 from caliper.sources.tables import DRIFT_REPORT_FEATURES, FEATURES, SCHEMAS, load_stream
@@ -136,3 +136,41 @@ def streaming_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_available(agg.writeStream.outputMode("complete").foreachBatch(write_all), out + "/checkpoint")
     return spark.read.parquet(out + "/result")
+
+
+def streaming_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly PSI of each model version's scores against the version's first month, maintained as
+    logged scores stream in (each prediction_id counted once, late rows counted in their month).
+
+    The first-month decile edges are fixed from the log when the job starts; the stream keeps
+    per (version, month, bin) counts, so its final result equals the batch ``score_drift_by_month``.
+    """
+    out = job_dir(spark, "streaming_score_drift", data_dir)
+    scores = (prediction_log(spark, data_dir, ["model_version", "scored_at", "y_score"]).where(F.col("y_score").isNotNull())
+              .select("model_version", F.trunc("scored_at", "month").alias("month"), F.col("y_score").alias("value")))
+    first = scores.groupBy("model_version").agg(F.min("month").alias("first_month"))
+    base = scores.join(first, "model_version").where(F.col("month") == F.col("first_month")).select("model_version", "value")
+    edges = drift.quantile_edges(base, ["model_version"]).join(first, "model_version")
+    edges.write.mode("overwrite").parquet(out + "/edges")
+    edges = spark.read.parquet(out + "/edges")
+
+    stream = load_stream(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
+    rows = stream.select(model_version("model_version").alias("model_version"), F.trunc("scored_at", "month").alias("month"),
+                         nan_to_null("y_score").alias("value")).where(F.col("value").isNotNull())
+    binned = rows.join(F.broadcast(edges.select("model_version", "edges")), "model_version") \
+        .withColumn("bin", drift.bin_of(F.col("value"), F.col("edges"), drift.N_BINS - 1))
+    agg = binned.groupBy("model_version", "month", "bin").agg(F.count(F.lit(1)).alias("c"))
+
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out + "/result")
+
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(write_all), out + "/checkpoint")
+    cells = spark.read.parquet(out + "/result").join(edges.select("model_version", "first_month"), "model_version")
+    counts = cells.groupBy("model_version", "month", "first_month").agg(
+        F.sum("c").cast("long").alias("n"),
+        F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, F.col("c"))), F.lit(0)).cast("long")
+                  for b in range(drift.N_BINS)]).alias("counts"))
+    base_counts = counts.where(F.col("month") == F.col("first_month")).select("model_version", "n", "counts")
+    later = counts.where(F.col("month") > F.col("first_month")).select("model_version", "month", "n", "counts")
+    psi = drift.psi_from_counts(base_counts, later, ["model_version"], ["model_version", "month"], PSI_EPS)
+    return psi.select("model_version", "month", F.col("n_production").alias("n"), "psi")

@@ -91,3 +91,17 @@ def test_latest_prediction_upsert_independent_of_batching(spark, data_root, tmp_
     one = monitoring.latest_prediction_upsert(spark, _fresh_copy(spark, src, str(tmp_path / "a"), ["predictions"]), batches=1)
     four = monitoring.latest_prediction_upsert(spark, _fresh_copy(spark, src, str(tmp_path / "b"), ["predictions"]), batches=4)
     assert one.exceptAll(four).count() == 0 and four.exceptAll(one).count() == 0
+
+
+def test_streaming_score_drift_equals_batch(spark, data_root):
+    from caliper.plans import drift_reports
+
+    d = _odd(data_root)
+    stream = streaming.streaming_score_drift(spark, d)
+    batch = drift_reports.score_drift_by_month(spark, d)
+    s = {(r["model_version"], r["month"]): (r["n"], r["psi"]) for r in stream.collect()}
+    b = {(r["model_version"], r["month"]): (r["n"], r["psi"]) for r in batch.collect()}
+    assert s.keys() == b.keys()
+    for k in s:
+        assert s[k][0] == b[k][0] and (s[k][1] is None) == (b[k][1] is None)
+        assert s[k][1] is None or abs(s[k][1] - b[k][1]) <= 1e-12

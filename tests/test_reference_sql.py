@@ -71,3 +71,7 @@ def test_every_reference_sql_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+
+
+def test_streaming_score_drift_matches_batch_sql(spark, sf001):
+    assert_same_rows(streaming.streaming_score_drift(spark, sf001), reference_sql("score_drift_by_month"), sf001)
