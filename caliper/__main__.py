@@ -20,7 +20,8 @@ JOBS = {
     "monitoring": ["apply_threshold", "model_version_metrics", "approx_auc_by_version", "daily_model_metrics",
                    "site_model_metrics", "model_version_comparison", "fairness_by_version", "fairness_by_attribute",
                    "site_fairness", "monthly_fairness", "score_log_quarantine", "latest_prediction_upsert",
-                   "prediction_log_export", "calibration_by_version"],
+                   "prediction_log_export", "calibration_by_version",
+                   "expected_calibration_error_by_month"],
     "retrieval_jobs": ["rag_retrieval_results", "rag_retrieval_metrics", "cosine_retrieval_results",
                        "top5_neighbour_table", "recall_at_k_curve", "relevant_doc_ranks", "normalized_embeddings",
                        "embedding_validation", "rag_qa_validation", "approx_top3_retrieval", "text_embedding"],

@@ -164,3 +164,15 @@ def calibration_by_version(spark: SparkSession, data_dir: str, bins: int = 10) -
         F.count(F.lit(1)).alias("n"), F.avg("y_score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("observed_rate"))
     return agg.select("model_version", "bin", "n", "mean_score", "observed_rate",
                       F.abs(F.col("observed_rate") - F.col("mean_score")).alias("gap"))
+
+
+def expected_calibration_error_by_month(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model version and UTC calendar month of scoring: n and the expected calibration error,
+    the count-weighted mean of |observed rate - mean score| over ``bins`` equal-width score bins.
+    A rising value shows calibration decaying even when ranking quality (AUC) holds."""
+    rows = _scored(spark, data_dir, with_time=True).withColumn("month", F.trunc("scored_at", "month"))
+    b = F.least(F.greatest(F.floor(F.col("y_score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    per_bin = rows.groupBy("model_version", "month", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y_score").alias("_s"), F.sum(F.col("label").cast("double")).alias("_y"))
+    return per_bin.groupBy("model_version", "month").agg(
+        F.sum("n").alias("n"), (F.sum(F.abs(F.col("_y") - F.col("_s"))) / F.sum("n")).alias("ece"))

@@ -61,6 +61,7 @@ JOBS = {
     "scaled_model_rows": training_jobs.scaled_model_rows,
     "calibration_by_version": monitoring.calibration_by_version,
     "latency_host_outliers": latency_reports.latency_host_outliers,
+    "expected_calibration_error_by_month": monitoring.expected_calibration_error_by_month,
 }
 
 
