@@ -29,9 +29,3 @@ def psi_term(p_share: Column, q_share: Column, eps: float = PSI_EPS) -> Column:
     p = clip(p_share, eps, 1.0)
     q = clip(q_share, eps, 1.0)
     return (q - p) * F.log(q / p)
-
-
-def safe_ratio(num: Column, den: Column, default: float | None = None) -> Column:
-    """num / den, or ``default`` (NULL if None) when den is 0 or NULL; never raises under ANSI."""
-    value = F.try_divide(num.cast("double"), den.cast("double"))
-    return value if default is None else F.coalesce(value, F.lit(float(default)))

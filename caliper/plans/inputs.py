@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version, nan_to_null
-from caliper.operators.cohort import latest_per_key, nan_as_null
+from caliper.operators.cohort import baseline_rows, intake_current
 from caliper.sources.tables import SCHEMAS, load
 
 
@@ -24,8 +24,7 @@ def _cols(name: str, key: list[str], columns) -> list[str]:
 
 def baseline(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Distinct rows of the baseline cohort (``patient_id`` + ``columns``, default all), NaN as NULL."""
-    rows = load(spark, data_dir, "patients").select(*_cols("patients", ["patient_id"], columns)).distinct()
-    return nan_as_null(rows)
+    return baseline_rows(load(spark, data_dir, "patients").select(*_cols("patients", ["patient_id"], columns)))
 
 
 def production(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -35,7 +34,7 @@ def production(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """
     feed = load(spark, data_dir, "patients_shifted").select(
         *_cols("patients_shifted", ["patient_id", "ingested_at"], columns))
-    return nan_as_null(latest_per_key(feed, "patient_id", ["ingested_at"]))
+    return intake_current(feed)
 
 
 def prediction_log(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

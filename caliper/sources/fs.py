@@ -53,10 +53,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    hpath, fs = _path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
