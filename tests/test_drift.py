@@ -53,3 +53,9 @@ def test_cohort_drift_report_writes_json(spark, sf001, tmp_path):
     back = spark.read.json(out + "/drift.json").collect()[0]
     assert math.isclose(back["psi_age"], row["psi_age"], rel_tol=1e-12)
     assert row["kl_label"] >= 0 and row["psi_hba1c"] >= 0
+
+
+def test_psi_band_boundaries(spark):
+    df = spark.createDataFrame([(0.0999,), (0.10,), (0.20,), (0.2001,), (None,)], "psi double")
+    bands = [r[0] for r in df.select(drift.psi_band(F.col("psi"))).collect()]
+    assert bands == ["stable", "moderate", "moderate", "significant", None]
