@@ -59,7 +59,8 @@ def main() -> None:
     if args.list or not args.job:
         for names in list(JOBS.values()) + [STREAMING]:
             for n in names:
-                print(n)
+                doc = (find(n).__doc__ or "").strip().splitlines()
+                print(f"{n:40s} {doc[0] if doc else ''}")
         return
     if not args.data_dir:
         parser.error("DATA_DIR is required")
