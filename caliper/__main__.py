@@ -12,7 +12,8 @@ import importlib
 JOBS = {
     "drift_reports": ["quantile_edges", "bin_histogram", "psi_all_features", "approx_psi_all_features",
                       "psi_severity_bands", "label_kl", "cohort_drift_report", "drift_by_site", "monthly_drift",
-                      "label_rate_by_month", "score_drift_by_month", "feature_missing_rates", "readmission_rate_by_site"],
+                      "label_rate_by_month", "score_drift_by_month", "feature_missing_rates", "readmission_rate_by_site",
+                      "psi_band_changes_by_month"],
     "training_jobs": ["stratified_split", "feature_projection_job", "train_medians", "approx_train_medians",
                       "train_scaling", "scaled_model_rows", "balanced_weights", "readmission_model_parameters",
                       "logistic_fit_unweighted", "readmission_test_predictions", "readmission_model_metrics",

@@ -3,7 +3,7 @@ label shift, missing-value rates and the headline cohort drift report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import is_missing
@@ -196,3 +196,14 @@ def readmission_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     b = drift.label_rate(baseline(spark, data_dir, cols), keys=["site_code"]).withColumn("cohort", F.lit("baseline"))
     p = drift.label_rate(production(spark, data_dir, cols), keys=["site_code"]).withColumn("cohort", F.lit("production"))
     return b.unionByName(p).select("cohort", "site_code", "n", "positives", "rate")
+
+
+def psi_band_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert feed: per feature, the production months whose PSI band (stable < moderate <
+    significant) is worse than the band of the feature's previous month with a PSI."""
+    monthly = monthly_drift(spark, data_dir).where(F.col("psi").isNotNull())
+    rank = F.when(F.col("psi") < 0.10, 0).when(F.col("psi") <= 0.20, 1).otherwise(2)
+    w = Window.partitionBy("feature").orderBy("month")
+    banded = monthly.select("month", "feature", "psi", drift.psi_band(F.col("psi")).alias("band"), rank.alias("_r"))
+    with_prev = banded.withColumn("_pr", F.lag("_r").over(w)).withColumn("previous_band", F.lag("band").over(w))
+    return with_prev.where(F.col("_r") > F.col("_pr")).select("month", "feature", "psi", "band", "previous_band")

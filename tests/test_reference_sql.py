@@ -62,6 +62,7 @@ JOBS = {
     "calibration_by_version": monitoring.calibration_by_version,
     "latency_host_outliers": latency_reports.latency_host_outliers,
     "expected_calibration_error_by_month": monitoring.expected_calibration_error_by_month,
+    "psi_band_changes_by_month": drift_reports.psi_band_changes_by_month,
 }
 
 
