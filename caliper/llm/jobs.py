@@ -6,10 +6,12 @@ below, one Parquet table each. Every job covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caliper.llm import bpe, mixing, quality, simhash, surrogates
+from caliper.llm import bpe, mixing, ngram_model, pivot_search, quality, simhash, surrogates, unigram_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,22 @@ def digest_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth vector with all others."""
+    vectors = pivot_search.usable(_table(spark, data_dir, "embeddings"))
+    whole = vectors.withColumn("v", F.transform("v", lambda x: F.floor(64 * x).cast("double")))
+    return pivot_search.search(whole, F.col("vec_id") % 20 == 0, k=20)
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document, with the 32,000 pieces in the folder ``TOKENIZER_DIR``."""
+    scores = unigram_counts.ranked_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return unigram_counts.document_tokens(_table(spark, data_dir, "documents"), scores)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigram log probability of every document; one document in five is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return ngram_model.score(_table(spark, data_dir, "documents"), ~held_out)
