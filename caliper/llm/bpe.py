@@ -5,7 +5,7 @@ word is encoded once, and its ids return to every place where the word stands. D
 each id's piece and joins the pieces.
 
 Null texts are encoded as empty ones. Rows may repeat or lack ids: texts are told apart by their
-hash, and equal texts share their words. The result column replaces a column of the same name.
+hash, and equal texts share their words. Result columns replace input columns of the same name.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm import words as word_table
-from caliper.llm.storage import stored
+from caliper.llm.storage import small_batches, stored
 
 #: How byte-level BPE splits text into words; white space is Unicode's.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
@@ -67,34 +67,82 @@ def encoded_words(words: DataFrame, tokenizer: str) -> DataFrame:
     return words.mapInArrow(encode, "word string, n long, ids array<int>")
 
 
+def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Whole numbers below 2^21 as one binary value per list, in one to three bytes each: small ones are the most frequent."""
+    size = 1 + (numbers >= 1 << 7) + (numbers >= 1 << 14)
+    ends = np.concatenate([[0], np.cumsum(size)])
+    out = np.zeros(ends[-1], np.uint8)
+    for k in range(3):
+        has = size > k
+        out[ends[:-1][has] + k] = (numbers[has] >> 7 * k & 127) | np.where(size[has] > k + 1, 128, 0)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends[starts].astype(np.int32)), pa.py_buffer(out)])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists, and how many each list has."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    last = data < 128
+    starts = np.flatnonzero(np.concatenate([[True], last[:-1]])) if len(data) else np.zeros(0, np.int64)
+    value = data.astype(np.int64) & 127
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
+    numbers = np.add.reduceat(value << 7 * place, starts) if len(data) else value
+    ends = np.cumsum(pc.binary_length(packed).to_numpy())
+    return numbers, np.diff(np.concatenate([[0], np.concatenate([[0], np.cumsum(last)])[ends]]))
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``docs`` with the token ids of ``text`` in the column ``ids``."""
-    words, key = split_words(F.col(text), tokenizer), F.xxhash64(text)
+    """``docs`` with the token ids of ``text``, column ``ids``, in place of the text.
+
+    A text travels as its words' places in the table of frequent words; the other words are joined
+    with the table of all words and come back in order of position.
+    """
+    small_batches(docs.sparkSession)
+    words, key = split_words(F.col(text), tokenizer), F.unhex(F.md5(F.coalesce(text, F.lit(""))))
     table = stored(encoded_words(word_table.distinct_words(words, docs), tokenizer))
-    frequent = word_table.frequent(table).select("word", "ids").toArrow().combine_chunks()
+    frequent = word_table.frequent(table).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     share = docs.sparkSession.sparkContext.broadcast
     known = share(_column(frequent, "word", pa.string()))
     known_ids = share(_column(frequent, "ids", pa.list_(pa.int32())))
-    others = (word_table.other_words(words, docs, key, known).distinct().join(table, "word")
-              .groupBy("key").agg(F.collect_list("word").alias("__words"), F.collect_list("ids").alias("__ids")))
-    joined = docs.withColumn("__key", key).join(stored(others).withColumnRenamed("key", "__key"), "__key", "left").drop("__key")
 
-    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in word_table.slices(batches):
-            lists, own, own_ids = (batch.column(batch.schema.get_field_index(c)) for c in ("__split", "__words", "__ids"))
+            lists = batch.column(1)
             flat = lists.flatten()
-            place = pc.index_in(flat, value_set=known.value)
-            place = pc.coalesce(place, pc.add(pc.index_in(flat, value_set=own.flatten()), len(known.value)))
-            ids = pa.concat_arrays([known_ids.value, own_ids.flatten().cast(known_ids.value.type)]).take(place)
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
-            word_ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-            column = pa.ListArray.from_arrays(pa.array(ends[word_ends], pa.int32()), ids.flatten())
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(kept))), column], names=[*kept, "ids"])
-
-    kept = [c for c in docs.columns if c != "ids"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "ids")
-    return (joined.select(*kept, words.alias("__split"), "__words", "__ids")
-            .mapInArrow(join_ids, f"{schema}, ids array<int>"))
+            at = np.flatnonzero(~pc.is_in(flat, value_set=known.value).to_numpy(zero_copy_only=False))
+            owner = pc.list_parent_indices(lists).to_numpy()[at]
+            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(at - starts[owner]), flat.take(pa.array(at))],
+                                             names=["key", "at", "word"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in word_table.slices(batches):
+            lists = batch.column(len(kept) + 1)
+            found = pc.add(pc.fill_null(pc.index_in(lists.flatten(), value_set=known.value), -1), 1).to_numpy()
+            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _packed(found, starts)], names=[*kept, "__key", "__places"])
+
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in word_table.slices(batches):
+            place, counts = _unpacked(batch.column(len(kept)))
+            own = batch.column(len(kept) + 1).flatten().cast(known_ids.value.type)
+            other = place == 0
+            place = np.where(other, len(known_ids.value) + np.cumsum(other) - 1, place - 1)
+            ids = pa.concat_arrays([known_ids.value, own]).take(pa.array(place))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            starts = pa.array(ends[np.concatenate([[0], np.cumsum(counts)])], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.ListArray.from_arrays(starts, ids.flatten())],
+                                             names=[*kept, "ids"])
+
+    kept = [c for c in docs.columns if c not in ("ids", text)]
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
+    # equal texts name the same words at the same positions, once in the set
+    ids_of_others = stored(docs.select(key.alias("key"), words.alias("words")).mapInArrow(others, "key binary, at long, word string")
+                           .join(table.select("word", "ids"), "word").groupBy(F.col("key").alias("__key"))
+                           .agg(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"]).alias("__others")))
+    return (docs.select(*kept, key.alias("__key"), words.alias("__words"))
+            .mapInArrow(places, f"{schema}__key binary, __places binary")
+            .join(ids_of_others, "__key", "left").select(*kept, "__places", "__others")
+            .mapInArrow(join_ids, f"{schema}ids array<int>"))
 
 
 def _column(table: pa.Table, name: str, kind: pa.DataType) -> pa.Array:

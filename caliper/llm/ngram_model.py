@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm.elias_fano import EliasFano
-from caliper.llm.storage import stored
+from caliper.llm.storage import small_batches, stored
 from caliper.llm.words import slices
 
 END, START = 1, 2
@@ -214,6 +214,7 @@ def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: st
     probabilities of the whole text, the base from single words. ``strength`` is S above: how many
     occurrences of a word it takes until what followed it counts as much as the words' own shares.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
     counts = stored(token_counts(docs))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm.components import connected_components
-from caliper.llm.storage import stored
+from caliper.llm.storage import small_batches, stored
 
 SEED = 42
 
@@ -99,6 +99,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segmen
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and links chain.
     """
+    small_batches(docs.sparkSession)
     prints = stored(fingerprints(docs, shingle, doc_id, text))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(close_pairs(distinct, max_bits, segments)).withColumnRenamed("node", "fingerprint")

@@ -36,6 +36,16 @@ def _drop(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def small_batches(spark: SparkSession, documents: int = 2000) -> None:
+    """Hand at most so many documents at a time to Python, for texts are longer than usual rows.
+
+    Holds for the whole session, since a job runs after it is defined.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) <= 0 or int(spark.conf.get(key)) > documents:
+        spark.conf.set(key, str(documents))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; null and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")

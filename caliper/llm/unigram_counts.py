@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm import words as word_table
-from caliper.llm.storage import stored, words_of
+from caliper.llm.storage import small_batches, stored, words_of
 
 SPACE = "▁"
 UNKNOWN = -100.0
@@ -82,6 +82,7 @@ def counted_words(words: DataFrame, scores: dict[str, float]) -> DataFrame:
 
 def document_tokens(docs: DataFrame, scores: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_words, n_tokens)."""
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words"))
     table = stored(counted_words(word_table.distinct_words(F.col("words"), docs), scores))
     frequent = word_table.frequent(table).select("word", "tokens").toArrow().combine_chunks()

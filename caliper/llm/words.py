@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 20
 """Most words that are sent to every task."""
 
 FREQUENT_BYTES = 64
@@ -47,18 +46,3 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, max(1, batch.num_rows), SLICE):
             yield batch.slice(start, SLICE)
-
-
-def other_words(words: Column, docs: DataFrame, key: Column, known) -> DataFrame:
-    """Rows (key, word): the words of each document that are not among ``known``, a broadcast Arrow array."""
-
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            lists = batch.column(1)
-            flat, owner = lists.flatten(), pc.list_parent_indices(lists)
-            rare = pc.invert(pc.is_in(flat, value_set=known.value))
-            pairs = pa.table({"at": owner.filter(rare), "word": flat.filter(rare)}).group_by(["at", "word"]).aggregate([])
-            out = pa.table({"key": batch.column(0).take(pairs["at"].combine_chunks()), "word": pairs["word"]})
-            yield from out.combine_chunks().to_batches()
-
-    return docs.select(key.alias("key"), words.alias("words")).mapInArrow(missing, "key long, word string")
