@@ -21,7 +21,7 @@ def is_missing(col: Column | str) -> Column:
 def strip_ws(col: Column | str) -> Column:
     """Trim any leading and trailing white space (spaces, tabs, line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def model_version(col: Column | str = "model_version") -> Column:
@@ -32,7 +32,7 @@ def model_version(col: Column | str = "model_version") -> Column:
 def tokens(col: Column | str) -> Column:
     """White-space separated tokens; empty pieces never appear. NULL input gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(c, F.lit(r"(\S+)"), 1)
+    return F.regexp_extract_all(c, F.lit(r"(?U)(\S+)"), 1)
 
 
 def integer_tokens(col: Column | str) -> Column:

@@ -25,9 +25,6 @@ from caliper.operators.util import attach
 
 PARAM_SCHEMA = "term string, fill double, mean double, scale double, coef double"
 THRESHOLD = 0.5
-DIRECT_SUM_PARTITIONS = 2048
-"""Up to this many tasks, per-task partial sums (133 numbers each for ten features) are added on
-the driver; beyond it Spark adds them position by position."""
 
 
 def _pass(data: DataFrame, d: int, beta: np.ndarray):
@@ -56,14 +53,8 @@ def _pass(data: DataFrame, d: int, beta: np.ndarray):
 
     parts = data.mapInPandas(partial_sums, "v array<double>")
     vec = np.zeros(1 + (d + 1) + (d + 1) ** 2)
-    if data.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
-        # few tasks: their partial vectors (one small row each) are added on the driver
-        for r in parts.collect():
-            vec += np.asarray(r["v"], dtype=float)
-    else:
-        sums = parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("s")).collect()
-        for r in sums:
-            vec[r["i"]] = r["s"]
+    for r in parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("s")).collect():
+        vec[r["i"]] = r["s"]
     return float(vec[0]), vec[1:d + 2], vec[d + 2:].reshape(d + 1, d + 1)
 
 

@@ -37,6 +37,9 @@ DEFAULT_ACCURACY = 10000
 DIRECT_LIMIT = 100_000
 """Largest per-group distinct count for which ``auto`` keeps Spark's exact percentile buffer."""
 
+SKETCH_STEPS = 2000
+"""Even fractions at which ``approx_quantiles`` reads a group's sketch."""
+
 
 def _prep(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     v = F.col(value).cast("double")
@@ -156,26 +159,29 @@ def _by_sort(v: DataFrame, keys: list[str], qs: list[float], name: str) -> DataF
 
 
 def approx_quantiles(df: DataFrame, keys, value: str, qs, name: str = "quantiles",
-                     accuracy: int = DEFAULT_ACCURACY, exact_below: int = 2000) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles from Spark's sketch, for inputs too large for exact quantiles.
 
-    For groups of at least ``exact_below`` values, each returned value has rank within
-    ``n / accuracy + 1`` of q * (n - 1) (with the defaults, well inside 0.1 % of n) and memory is
-    bounded by ``accuracy`` per group. Smaller groups, where a rank error of even one position is
-    a large share of n, get the exact interpolated quantile (their buffer is bounded by
-    ``exact_below``). Returns ``keys + [n, name]`` like ``exact_quantiles``.
+    The sketch is read at evenly spaced fractions; the values for the ranks below and above
+    q * (n - 1) are picked from them and interpolated. The rank error stays well inside 0.1 % of n
+    for groups of any size, and memory per group is bounded by ``accuracy``. Returns
+    ``keys + [n, name]`` like ``exact_quantiles``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    qs = [float(q) for q in qs]
-    v = _prep(df, keys, value)
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    j = attach(v, counts, keys)
-    small = F.col("_n") < exact_below
-    agg = j.groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        F.percentile(F.when(small, F.col("_v")), F.array(*[F.lit(q) for q in qs])).alias("_e"),
-        F.percentile_approx(F.when(~small, F.col("_v")), qs, accuracy).alias("_a"))
-    return agg.select(*keys, "n", F.coalesce("_e", "_a").alias(name))
+    steps = F.lit(SKETCH_STEPS)
+    sketched = _prep(df, keys, value).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)], accuracy).alias("_a"))
+
+    def at(rank):
+        # percentile_approx gives the value of 1-based rank ceil(fraction * n)
+        return F.get("_a", F.least(F.floor((rank + 1) * steps / F.col("n")), steps).cast("int"))
+
+    def quantile(q):
+        position = F.lit(float(q)) * (F.col("n") - 1)
+        return _interpolate(at(F.floor(position)), at(F.ceil(position)), position - F.floor(position))
+
+    return sketched.select(*keys, "n", F.array(*[quantile(q) for q in qs]).alias(name))
 
 
 def exact_median(df: DataFrame, keys, value: str, name: str = "median", **kw) -> DataFrame:

@@ -186,6 +186,7 @@ def _count_ahead(docs: DataFrame, part: DataFrame, doc_id: str, q_id: str) -> Da
             ids = b[doc_id].to_numpy(dtype=np.int64)
             R = np.round(Qm @ D.T, TIE_DECIMALS)
             ahead = (R > t[:, None]) | ((R == t[:, None]) & (ids[None, :] < pd_ids[:, None]))
+            ahead &= ids[None, :] != pd_ids[:, None]  # its own score may round differently here
             acc += ahead.sum(axis=1)
         yield pd.DataFrame({q_id: pq_ids, doc_id: pd_ids, "_ahead": acc})
 

@@ -2,6 +2,7 @@
 
 Every task writes its report(s) and then a completion marker; a re-run (for example after the
 driver was stopped) skips the tasks whose marker exists and resumes with the first unfinished one.
+Markers belong to the input files as they are: when those change, all tasks run again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ TASKS = [
 
 def audit_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five audit tasks, resuming after a stop; returns (task, output, status) per task."""
-    markers = job_dir(spark, "audit_all_tasks", data_dir)
+    markers = f"{job_dir(spark, 'audit_all_tasks', data_dir)}/{fs.content_tag(spark, data_dir)}"
     status = []
     for task, output_job, run in TASKS:
         marker = f"{markers}/_done/{task}"

@@ -90,7 +90,7 @@ def _fill_with_own_medians(b_rows: DataFrame, p_rows: DataFrame, column: str) ->
     med = exact_median(both, ["_side"], column, name="_med")
 
     def fill(rows, side):
-        m = med.where(F.col("_side") == side).select("_med")
+        m = med.where(F.col("_side") == side).agg(F.max("_med").alias("_med"))  # always one row
         return attach(rows, m, []).withColumn(column, F.coalesce(F.col(column), F.col("_med"))).drop("_med")
 
     return fill(b_rows, "baseline"), fill(p_rows, "production")

@@ -4,6 +4,8 @@ resumable batch scoring of the production intake."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def patients_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid document vectors as float32 ``.npy`` shards (<= 1000 rows, doc_id order) and ingest
     the shard folder back, each row getting its global 1-based position as id."""
-    folder = job_dir(spark, "embedding_shard_ingest", data_dir) + "/shards"
+    folder = f"{job_dir(spark, 'embedding_shard_ingest', data_dir)}/shards-{uuid.uuid4().hex}"  # never mixes with earlier runs
     docs = valid_vectors(load(spark, data_dir, "doc_embeddings"), "doc_id")
     npy_shards.write_shards(docs, "doc_id", folder).agg(F.sum("rows")).collect()
     return npy_shards.read_shards(spark, folder)
@@ -121,20 +123,20 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n, digest)], "n_rows bigint, sha256 string")
 
 
-def production_batch_scoring(spark: SparkSession, data_dir: str, batches: int | None = None,
-                             rows_per_batch: int = 20_000_000) -> DataFrame:
+def production_batch_scoring(spark: SparkSession, data_dir: str, batches: int = 16) -> DataFrame:
     """Score the current production intake with the stored balanced model, one prediction per patient.
 
     The parameter table is reloaded from storage. Patients are split into batches by a hash of
     patient_id; each batch is written (overwriting its own folder) and then marked committed, so a
     re-run skips committed batches and redoes an interrupted one: no patient is lost or repeated.
+    Batches and markers belong to one run, named by the input files, the model and the number of
+    batches; when any of these changes, everything is scored anew.
     """
     training_jobs.readmission_model_parameters(spark, data_dir)  # fits and stores the parameter table
     params = spark.read.parquet(job_dir(spark, "balanced_model", data_dir) + "/parameters")
     rows = production(spark, data_dir, FEATURES)
-    out = job_dir(spark, "production_batch_scoring", data_dir)
-    if batches is None:
-        batches = max(1, -(-rows.count() // rows_per_batch))
+    run = f"{fs.content_tag(spark, data_dir)}-{params.agg(classifier.model_digest(params)).first()[0][:16]}-{batches}"
+    out = f"{job_dir(spark, 'production_batch_scoring', data_dir)}/{run}"
     for b in range(batches):
         marker = f"{out}/_committed/batch={b:05d}"
         if fs.exists(spark, marker):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version, nan_to_null
 from caliper.operators.cohort import baseline_rows, intake_current
+from caliper.session import checkpoint
 from caliper.sources.tables import SCHEMAS, load
 
 
@@ -58,9 +59,9 @@ def scored_outcomes(spark: SparkSession, data_dir: str, attrs: list[str] | None
 
     Scores that are NULL or NaN are dropped; the label is ``readmitted_30d`` of the patient's current
     production row and must be 0 or 1. ``attrs`` are further columns taken from that row. The
-    prediction log is skewed (one health-check patient can hold a large share of it); the join is
-    on patient_id and adaptive execution splits an oversized partition of the log side, while the
-    patient side holds one row per key.
+    prediction log is skewed (one health-check patient can hold a large share of it); the
+    outcomes are stored first, because adaptive execution splits an oversized partition of the log
+    only if the other side is a plain scan.
     """
     attrs = list(attrs or [])
     cols = ["patient_id", "model_version", "y_score"] + (["scored_at"] if with_time else [])
@@ -68,4 +69,4 @@ def scored_outcomes(spark: SparkSession, data_dir: str, attrs: list[str] | None
     outcomes = (production(spark, data_dir, ["readmitted_30d"] + attrs)
                 .where(F.col("readmitted_30d").isin(0, 1))
                 .select("patient_id", F.col("readmitted_30d").alias("label"), *attrs))
-    return scores.join(outcomes, "patient_id")
+    return scores.join(checkpoint(outcomes), "patient_id")

@@ -13,7 +13,7 @@ from caliper.operators.classifier import threshold
 from caliper.operators.cohort import latest_per_key
 from caliper.operators.util import attach
 from caliper.plans.inputs import prediction_log, scored_outcomes
-from caliper.session import job_dir
+from caliper.session import checkpoint, job_dir
 from caliper.sources import snapshot
 from caliper.sources.reports import read_csv, write_csv
 from caliper.sources.tables import KNOWN_VERSIONS, SCHEMAS, load
@@ -117,7 +117,7 @@ def score_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = load(spark, data_dir, "predictions").distinct()
     patients = load(spark, data_dir, "patients_shifted").select("patient_id").distinct().withColumn("_known", F.lit(True))
-    j = log.join(patients, "patient_id", "left")
+    j = log.join(checkpoint(patients), "patient_id", "left")  # stored, so that a patient with many scores is split
     s = F.col("y_score")
     codes = F.array(
         F.when(F.col("_known").isNull(), F.lit("patient")),

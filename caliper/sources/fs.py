@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    hpath, fs = _path(spark, path)
-    fs.mkdirs(hpath)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or pointer file atomically (write to a side name, then rename)."""
     hpath, fs = _path(spark, path)
@@ -34,9 +31,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    hadoop = jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(tmp), fs.makeQualified(hpath), overwrite)
+
+
+def content_tag(spark: SparkSession, folder: str) -> str:
+    """A short tag that changes whenever a file below ``folder`` is added, removed or rewritten."""
+    hpath, fs = _path(spark, folder)
+    files, found = fs.listFiles(hpath, True), hashlib.sha256()
+    entries = []
+    while files.hasNext():
+        f = files.next()
+        entries.append(f"{f.getPath()}\t{f.getLen()}\t{f.getModificationTime()}\n")
+    for entry in sorted(entries):
+        found.update(entry.encode("utf-8"))
+    return found.hexdigest()[:16]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

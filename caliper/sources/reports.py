@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+EMPTY = "\u0001"
+
+
 def write_json(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as JSON (one object per row), overwriting; NULL fields are written as null.
 
@@ -36,6 +39,8 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH
      .option("nullValue", "")
      .option("emptyValue", '""')
      .option("nanValue", "NaN")
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format)
      .option("escape", '"')
      .csv(path))
@@ -43,13 +48,16 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH
 
 def read_csv(spark, path: str, schema, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> DataFrame:
     """Read CSV written by ``write_csv`` under an explicit schema; any malformed row fails the read."""
-    return (spark.read
+    rows = (spark.read
             .schema(schema)
             .option("header", "true")
             .option("mode", "FAILFAST")
             .option("nullValue", "")
+            .option("emptyValue", EMPTY)  # tells quoted empty text from a bare empty field, which is NULL
             .option("nanValue", "NaN")
             .option("timestampFormat", timestamp_format)
             .option("escape", '"')
             .option("enforceSchema", "false")
             .csv(path))
+    texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})

@@ -1,5 +1,6 @@
 """Restart and incremental-arrival behaviour of the resumable jobs (small copies built in a temp folder)."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -35,11 +36,16 @@ def test_batch_scoring_resumes_without_duplicates(spark, data_root, tmp_path):
     first = ingest_jobs.production_batch_scoring(spark, d, batches=3)
     expected = first.collect()
     # simulate a stop before the last batch was committed: its marker (made by the job) is gone
-    marker = job_dir(spark, "production_batch_scoring", d) + "/_committed/batch=00002"
+    [marker] = glob.glob(job_dir(spark, "production_batch_scoring", d) + "/*/_committed/batch=00002")
     os.remove(marker)
     again = ingest_jobs.production_batch_scoring(spark, d, batches=3)
     assert sorted(again.collect()) == sorted(expected)
     assert again.count() == again.select("patient_id").distinct().count()
+    # new rows: every patient is scored, none by an earlier run
+    _copy_table(spark, os.path.join(data_root, "sf0.001"), d, "patients_shifted", mode="append")
+    later = ingest_jobs.production_batch_scoring(spark, d, batches=3)
+    patients = load(spark, d, "patients_shifted").select("patient_id").distinct()
+    assert later.count() == patients.count() and _same(later.select("patient_id"), patients)
 
 
 def test_streams_take_late_files_and_redeliveries_once(spark, data_root, tmp_path):
@@ -71,7 +77,8 @@ def test_audit_resumes_with_unfinished_tasks_only(spark, data_root, tmp_path):
     first = {r["task"]: r["status"] for r in audit.audit_all_tasks(spark, d).collect()}
     assert list(first) == ["training", "fairness", "drift", "retrieval", "latency"] and set(first.values()) == {"done"}
     # simulate a stop before the drift task finished: its completion marker (made by the job) is gone
-    os.remove(job_dir(spark, "audit_all_tasks", d) + "/_done/drift")
+    [marker] = glob.glob(job_dir(spark, "audit_all_tasks", d) + "/*/_done/drift")
+    os.remove(marker)
     second = {r["task"]: r["status"] for r in audit.audit_all_tasks(spark, d).collect()}
     assert second == {"training": "already done", "fairness": "already done", "drift": "done",
                       "retrieval": "already done", "latency": "already done"}
