@@ -95,9 +95,8 @@ def _ratio(top: Column, bottom: Column) -> Column:
     return F.when(bottom > 0, top / bottom).otherwise(F.lit(0.0))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """Add each document's counts, ``failed_rules`` (names of the measures out of bounds) and ``kept``."""
-    c = F.col("__counts")
+def _failed(c: Column, rules: tuple[Rule, ...]) -> Column:
+    """Names of the measures that are out of bounds."""
     measures = {
         "n_words": c["n_words"],
         "repeated_share": _ratio(c["n_repeat_words"], c["n_words"]),
@@ -114,8 +113,17 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
         if rule.most is not None:
             out = out | (measures[rule.measure] > rule.most)
         failed.append(F.when(out & (c["n_words"] >= rule.from_words), F.lit(rule.measure)))
+    return F.array_compact(F.array(*failed))
+
+
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """Add each document's counts, ``failed_rules`` (names of the measures out of bounds) and ``kept``.
+
+    Counts and verdict are one expression, so a filter on ``kept`` that Spark moves below the
+    projection still counts each text once.
+    """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_stop_words", "n_repeat_words"]
-    return (docs.withColumn("__counts", _counts(F.col(text)))
-            .withColumn("failed_rules", F.array_compact(F.array(*failed)))
-            .withColumns({n: c[n] for n in names} | {"kept": F.size("failed_rules") == 0})
-            .drop("__counts"))
+    judged = let(_counts(F.col(text)), lambda c: F.struct(*[c[n].alias(n) for n in names], _failed(c, rules).alias("failed_rules")))
+    return (docs.withColumn("__judged", judged)
+            .withColumns({n: F.col("__judged")[n] for n in [*names, "failed_rules"]} | {"kept": F.size(F.col("__judged")["failed_rules"]) == 0})
+            .drop("__judged"))
