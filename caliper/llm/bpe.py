@@ -25,7 +25,7 @@ from caliper.llm import words as word_table
 from caliper.llm.storage import small_batches, stored
 
 #: How byte-level BPE splits text into words; white space is Unicode's.
-WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
+WORD = (r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
         r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 
 
@@ -90,11 +90,12 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.diff(np.concatenate([[0], np.concatenate([[0], np.cumsum(last)])[ends]]))
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text``, column ``ids``, in place of the text.
 
     A text travels as its words' places in the table of frequent words; the other words are joined
-    with the table of all words and come back in order of position.
+    with the table of all words and come back in order of position. ``decoded`` names a column for
+    the text that the ids stand for, looked up where the ids are put together.
     """
     small_batches(docs.sparkSession)
     words, key = split_words(F.col(text), tokenizer), F.unhex(F.md5(F.coalesce(text, F.lit(""))))
@@ -103,23 +104,19 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     share = docs.sparkSession.sparkContext.broadcast
     known = share(_column(frequent, "word", pa.string()))
     known_ids = share(_column(frequent, "ids", pa.list_(pa.int32())))
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in word_table.slices(batches):
-            lists = batch.column(1)
-            flat = lists.flatten()
-            at = np.flatnonzero(~pc.is_in(flat, value_set=known.value).to_numpy(zero_copy_only=False))
-            owner = pc.list_parent_indices(lists).to_numpy()[at]
-            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(at - starts[owner]), flat.take(pa.array(at))],
-                                             names=["key", "at", "word"])
+    piece_table = share(pieces(tokenizer)) if decoded else None
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places count from 1; 0 stands for the next of the other words."""
         for batch in word_table.slices(batches):
             lists = batch.column(len(kept) + 1)
-            found = pc.add(pc.fill_null(pc.index_in(lists.flatten(), value_set=known.value), -1), 1).to_numpy()
+            flat = lists.flatten()
+            found = pc.add(pc.fill_null(pc.index_in(flat, value_set=known.value), -1), 1).to_numpy()
             starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _packed(found, starts)], names=[*kept, "__key", "__places"])
+            other = np.concatenate([[0], np.cumsum(found == 0)])[starts]
+            others = pa.ListArray.from_arrays(pa.array(other, pa.int32()), flat.take(pa.array(np.flatnonzero(found == 0))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _packed(found, starts), others],
+                                             names=[*kept, "__key", "__places", "__words"])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in word_table.slices(batches):
@@ -130,19 +127,20 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
             ids = pa.concat_arrays([known_ids.value, own]).take(pa.array(place))
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
             starts = pa.array(ends[np.concatenate([[0], np.cumsum(counts)])], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.ListArray.from_arrays(starts, ids.flatten())],
-                                             names=[*kept, "ids"])
+            ids = pa.ListArray.from_arrays(starts, ids.flatten())
+            texts = [_texts(ids, piece_table.value)] if decoded else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], ids, *texts], names=[*kept, "ids", *([decoded] if decoded else [])])
 
-    kept = [c for c in docs.columns if c not in ("ids", text)]
+    kept = [c for c in docs.columns if c not in ("ids", text, decoded)]
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
+    placed = stored(docs.select(*kept, key.alias("__key"), words.alias("__words"))
+                    .mapInArrow(places, f"{schema}__key binary, __places binary, __words array<string>"))
     # equal texts name the same words at the same positions, once in the set
-    ids_of_others = stored(docs.select(key.alias("key"), words.alias("words")).mapInArrow(others, "key binary, at long, word string")
-                           .join(table.select("word", "ids"), "word").groupBy(F.col("key").alias("__key"))
+    ids_of_others = stored(placed.select("__key", F.posexplode("__words").alias("at", "word"))
+                           .join(table.select("word", "ids"), "word").groupBy("__key")
                            .agg(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"]).alias("__others")))
-    return (docs.select(*kept, key.alias("__key"), words.alias("__words"))
-            .mapInArrow(places, f"{schema}__key binary, __places binary")
-            .join(ids_of_others, "__key", "left").select(*kept, "__places", "__others")
-            .mapInArrow(join_ids, f"{schema}ids array<int>"))
+    return (placed.drop("__words").join(ids_of_others, "__key", "left").select(*kept, "__places", "__others")
+            .mapInArrow(join_ids, f"{schema}ids array<int>" + (f", `{decoded}` string" if decoded else "")))
 
 
 def _column(table: pa.Table, name: str, kind: pa.DataType) -> pa.Array:
@@ -165,6 +163,17 @@ def pieces(tokenizer: str) -> pa.Array:
     return pa.array([found.get(i, b"") for i in range(max(found) + 1)], pa.binary())
 
 
+def _texts(ids: pa.Array, piece_table: pa.Array) -> pa.Array:
+    """The text of each list of ids."""
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, piece_table.take(ids.flatten())), b"")
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that do not end on whole characters
+        return pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer: str, text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its ``ids`` in the column ``text``; null ids give an empty text."""
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer))
@@ -172,14 +181,7 @@ def decode(encoded: DataFrame, tokenizer: str, text: str = "decoded") -> DataFra
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in word_table.slices(batches):
             ids = batch.column(batch.schema.get_field_index("ids"))
-            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            joined = pc.binary_join(pa.ListArray.from_arrays(ends, table.value.take(ids.flatten())), b"")
-            try:
-                out = joined.cast(pa.string())
-            except pa.ArrowInvalid:  # ids that do not end on whole characters
-                out = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(kept))), out], names=[*kept, text])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(kept))), _texts(ids, table.value)], names=[*kept, text])
 
     kept = [c for c in encoded.columns if c != text]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != text)

@@ -60,8 +60,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digest_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``."""
-    ids = bpe.encode(docs.select("doc_id", "text"), tokenizer).select("doc_id", "ids")
-    return bpe.decode(ids, tokenizer).select(
+    return bpe.encode(docs.select("doc_id", "text"), tokenizer, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
