@@ -13,17 +13,24 @@ from caliper.session import shared_dir
 GAP = r"[\x20\x09-\x0D]+"
 """White space between words; everything else, also non-breaking space, belongs to a word."""
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     Cuts the lineage in a way that survives lost executors, and gives adaptive execution a plain
-    scan whose skewed joins it can split. The folder is new for each call and goes when the
-    Python process ends.
+    scan whose skewed joins it can split. Shuffle files behind the table are freed once it is
+    written. The folder is new for each call and goes when the Python process ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm-tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     atexit.register(_drop, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
