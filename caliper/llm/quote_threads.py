@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
 Mail and forum messages carry what they answer as quoted lines (``> ``), nested once per reply. Each
-quoted level is normalised and hashed and joined to the message that it was taken from; the nearest
-level that is found gives the parent. Parents form conversations, whose messages are returned
+quoted level is normalised, hashed together with the next levels below it, and joined to the message
+that it was taken from; the nearest level that is found gives the parent. Parents form conversations, whose messages are returned
 without quotes and with their depth, which is the order of reply.
 
 A message is known by its id, and a quote can only come from a smaller id. Of identical messages the
@@ -14,14 +14,23 @@ Result columns replace input columns of the same name.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caliper.llm.storage import let, stored
+from caliper.llm.storage import let, small_batches, stored
 
 MARKS = r"^(?:>[ \t]?)*"
 #: Lines that announce a quote, as mail programs write them.
 ANNOUNCES = r"^.*\b(?:wrote|schrieb|a écrit|escribió)\s*:\s*$"
+_MARKS, _ANNOUNCES = re.compile(MARKS), re.compile(ANNOUNCES)
+
+CONTEXT = 2
+"""Quoted levels that tell apart passages of equal words. A quote that keeps fewer matches by its own words."""
 
 
 def _lines(text: Column) -> Column:
@@ -32,33 +41,43 @@ def _lines(text: Column) -> Column:
     return F.filter(parsed, lambda line: ~line["text"].rlike(ANNOUNCES))
 
 
-def _digest(lines: Column, level: Column, nested: bool) -> Column:
-    """Hash of one quote level, alone or with all it quotes in turn; null if it has no words.
+def passages(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(level, kind, hash) of a message (level 0) and of each passage that it quotes.
 
-    White space and case do not count, so rewrapped quotes still match.
+    Kind 0 covers a passage with the ``CONTEXT`` levels below it, kind 1 the passage alone. White space and
+    case do not count, so rewrapped quotes still match. Passages without words have no hash.
     """
-    at = F.filter(lines, lambda line: line["level"] >= level if nested else line["level"] == level)
-    # a mark only where the level changes: where lines break does not matter
-    marked = F.transform(at, lambda line, i: F.concat(
-        F.when(F.coalesce(F.get(at, i - 1)["level"], level) == line["level"], "").otherwise(
-            F.concat(F.repeat(F.lit(">"), line["level"] - level), F.lit(" "))), line["text"]))
-    plain = F.lower(F.regexp_replace(F.array_join(marked, " "), r"\p{IsWhite_Space}+", " "))
-    return F.when(F.exists(at, lambda line: line["text"].rlike(r"\P{IsWhite_Space}")), F.md5(F.trim(plain)))
+    levels: dict[int, list[str]] = {}
+    for line in text.split("\n"):
+        marks = _MARKS.match(line).group()
+        if not _ANNOUNCES.match(line[len(marks):]):
+            levels.setdefault(marks.count(">"), []).append(line[len(marks):])
+    plain = {level: " ".join(" ".join(lines).lower().split()) for level, lines in levels.items()}
+    for level in plain.keys() | {level - 1 for level in plain if level}:
+        context = [plain.get(level + i, "") for i in range(CONTEXT + 1)]
+        if any(context):
+            yield level, 0, hashlib.md5("\n".join(context).encode()).digest()
+        if context[0]:
+            yield level, 1, hashlib.md5(context[0].encode()).digest()
 
 
 def parents(messages: DataFrame) -> DataFrame:
     """Rows (message_id, parent_id) for messages that quote an earlier one. messages: message_id, text."""
-    lines = F.col("lines")
-    parsed = stored(messages.where("message_id is not null").select("message_id", _lines(F.col("text")).alias("lines")))
-    zero = F.lit(0)
-    originals = parsed.select("message_id", F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), _digest(lines, zero, kind == 0).alias("hash")) for kind in (0, 1)])).alias("o"))
-    first = stored(originals.select("message_id", "o.*").dropna().groupBy("kind", "hash").agg(F.min("message_id").alias("original")))
-    levels = F.array_max(F.transform(lines, lambda line: line["level"]))
-    quotes = F.flatten(F.transform(F.sequence(F.lit(1), levels), lambda level: F.array(*[
-        F.struct(level.alias("level"), F.lit(kind).alias("kind"), _digest(lines, level, kind == 0).alias("hash")) for kind in (0, 1)])))
-    quoted = parsed.where(levels > 0).select("message_id", F.explode(quotes).alias("q")).select("message_id", "q.*").dropna()
-    return (quoted.join(first, ["kind", "hash"]).where("original < message_id").groupBy("message_id")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, *found) for i, text in enumerate(batch.column(1)) for found in passages(text.as_py())]
+            at, level, kind, digest = zip(*rows) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(level, pa.int32()), pa.array(kind, pa.int32()),
+                 pa.array(digest, pa.binary())], names=["message_id", "level", "kind", "hash"])
+
+    small_batches(messages.sparkSession)
+    id_type = messages.schema["message_id"].dataType.simpleString()
+    found = stored(messages.select("message_id", "text").dropna()
+                   .mapInArrow(parse, f"message_id {id_type}, level int, kind int, hash binary"))
+    first = stored(found.where("level = 0").groupBy("kind", "hash").agg(F.min("message_id").alias("original")))
+    return (found.where("level > 0").join(first, ["kind", "hash"]).where("original < message_id").groupBy("message_id")
             .agg(F.min(F.struct("level", "kind", "original"))["original"].alias("parent_id")))
 
 
@@ -89,7 +108,8 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
         F.filter(lines, lambda line: line["level"] == 0), lambda line: line["text"]), "\n"))
     result = ("conversation_id", "parent_id", "depth")
     kept = [c for c in messages.columns if c not in result]
-    return (messages.select(*kept).join(found, F.col(message_id) == F.col("__id"), "left")
-            .withColumn(text, F.when(F.col(text).isNotNull(), F.regexp_replace(own, r"^\s+|\s+$", "")))
+    # quotes go before the join, so that only a message's own words are shuffled
+    plain = messages.select(*kept).withColumn(text, F.when(F.col(text).isNotNull(), F.regexp_replace(own, r"^\s+|\s+$", "")))
+    return (plain.join(found, F.col(message_id) == F.col("__id"), "left")
             .select(*kept, F.coalesce("root", message_id).alias("conversation_id"), "parent_id",
                     F.coalesce("depth", F.lit(0)).alias("depth")))
