@@ -1,11 +1,11 @@
 """Exact top-k retrieval by dot product, without materialising query x document pairs.
 
 Documents stay where they are. Query vectors are broadcast in batches whose size is checked
-(``max_broadcast_bytes``); each task multiplies its block of documents by the query batch with
-NumPy and keeps only its local top-k per query (plus anything tied with the k-th score), so at
-most about ``k`` rows per query leave each task. Spark then merges the candidates per query with a
-window limited to k rows (``WindowGroupLimit``). Queries beyond one broadcast batch are processed in
-further batches.
+(``max_broadcast_bytes``); each task multiplies documents by queries with NumPy, in tiles of fixed
+size, and keeps a running top-k per query, so at most ``k`` rows per query leave each task. Spark then
+merges the candidates per query with a window limited to k rows (``WindowGroupLimit``). Queries
+beyond one broadcast batch follow in further batches, one at a time in the driver. Rows that repeat
+a document count once.
 
 Ordering: similarity rounded to 9 decimals, descending, then the lower document id first.
 """
@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 
 from caliper.functions.clean import id_set
 from caliper.functions.vectors import with_unit
+from caliper.session import checkpoint
 
 DIM = 384
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 TIE_DECIMALS = 9
+TILE = 1024
+"""Queries, and documents, that are multiplied at a time."""
 
 
-def valid_vectors(df: DataFrame, id_col: str, out_id: str | None = None, dim: int | None = DIM) -> DataFrame:
-    """Distinct vector rows (rows sharing an id are copies) with a non-NULL embedding of ``dim`` elements."""
-    rows = df.distinct().where(F.col("embedding").isNotNull())
+def valid_vectors(df: DataFrame, id_col: str, out_id: str | None = None, dim: int | None = DIM,
+                  distinct: bool = True) -> DataFrame:
+    """Vector rows with a non-NULL embedding of ``dim`` elements, distinct unless the caller copes with
+    repeated rows (rows sharing an id are copies)."""
+    rows = (df.distinct() if distinct else df).where(F.col("embedding").isNotNull())
     if dim is not None:
         rows = rows.where(F.size("embedding") == dim)
     return rows.select(F.col(id_col).alias(out_id or id_col), "embedding")
@@ -68,52 +73,64 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int, doc_id: str = "doc_id", q
     """``(q_id, rank, doc_id, score)``: the k best documents per query (all if fewer), rank 1 first."""
     spark = docs.sparkSession
     results = []
-    for batch in _query_batches(queries, q_id, max_broadcast_bytes):
+    batches = _query_batches(queries, q_id, max_broadcast_bytes)
+    for batch in batches:
         ids, mat = _collect_matrix(batch, q_id)
         if len(ids) == 0:
             continue
         bq = spark.sparkContext.broadcast((ids, mat))
-        results.append(_local_candidates(docs, bq, k, doc_id, q_id))
+        found = _local_candidates(docs, bq, k, doc_id, q_id)
+        if len(batches) > 1:  # finish this batch before the next one is collected
+            found = checkpoint(found)
+            bq.destroy()
+        results.append(found)
     if not results:
         return spark.createDataFrame([], f"{q_id} long, rank int, {doc_id} long, score double")
     cands = results[0]
     for r in results[1:]:
         cands = cands.unionByName(r)
+    cands = cands.groupBy(q_id, doc_id).agg(F.max("score").alias("score"))
     order = Window.partitionBy(q_id).orderBy(F.round("score", TIE_DECIMALS).desc(), F.col(doc_id))
     ranked = cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(q_id, F.col("rank").cast("int"), doc_id, "score")
 
 
+def _best(q: np.ndarray, d: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best distinct documents of each query, from parallel arrays of query, document and score."""
+    order = np.lexsort((d, q))
+    q, d, score = q[order], d[order], score[order]
+    first = np.ones(len(q), dtype=bool)
+    first[1:] = (q[1:] != q[:-1]) | (d[1:] != d[:-1])
+    q, d, score = q[first], d[first], score[first]
+    order = np.lexsort((d, -np.round(score, TIE_DECIMALS), q))
+    q, d, score = q[order], d[order], score[order]
+    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[keep], d[keep], score[keep]
+
+
 def _local_candidates(docs: DataFrame, bq, k: int, doc_id: str, q_id: str) -> DataFrame:
     def kernel(batches):
         qids, Q = bq.value
+        none = np.zeros(0, dtype=np.int64)
+        best = [(none, none, np.zeros(0))] * -(-len(qids) // TILE)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            D = np.array([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-            dids = pdf[doc_id].to_numpy(dtype=np.int64)
-            S = Q @ D.T
-            R = np.round(S, TIE_DECIMALS)
-            m = len(dids)
-            out_q, out_d, out_s = [], [], []
-            if m <= k:
-                rows = np.arange(len(qids))
-                for i in rows:
-                    out_q.append(np.full(m, qids[i]))
-                    out_d.append(dids)
-                    out_s.append(S[i])
-            else:
-                # k-th best rounded score per query; keep everything at or above it (ties included),
-                # with a margin so that a different rounding mode later cannot drop a tied document
-                kth = -np.partition(-R, k - 1, axis=1)[:, k - 1]
-                keep = R >= (kth - 10.0 ** -TIE_DECIMALS)[:, None]
-                qi, di = np.nonzero(keep)
-                out_q.append(qids[qi])
-                out_d.append(dids[di])
-                out_s.append(S[qi, di])
-            if out_q:
-                yield pd.DataFrame({q_id: np.concatenate(out_q), doc_id: np.concatenate(out_d),
-                                    "score": np.concatenate(out_s)})
+            pdf = pdf.drop_duplicates(doc_id)
+            for start in range(0, len(pdf), TILE):
+                part = pdf.iloc[start:start + TILE]
+                D = np.array([np.asarray(v, dtype=np.float64) for v in part["embedding"]])
+                dids = part[doc_id].to_numpy(dtype=np.int64)
+                for t, held in enumerate(best):
+                    S = Q[t * TILE:(t + 1) * TILE] @ D.T
+                    if len(dids) > k:
+                        # at or above the k-th best score, with a margin so that rounding drops no tie
+                        kth = -np.partition(-S, k - 1, axis=1)[:, k - 1]
+                        qi, di = np.nonzero(S >= (kth - 2 * 10.0 ** -TIE_DECIMALS)[:, None])
+                    else:
+                        qi, di = np.nonzero(np.ones_like(S, dtype=bool))
+                    new = (qi, dids[di], S[qi, di])
+                    best[t] = _best(*(np.concatenate(pair) for pair in zip(held, new)), k)
+        for t, (q, d, score) in enumerate(best):
+            yield pd.DataFrame({q_id: qids[t * TILE + q], doc_id: d, "score": score})
 
     return docs.select(doc_id, "embedding").mapInPandas(kernel, f"{q_id} long, {doc_id} long, score double")
 

@@ -12,13 +12,14 @@ from caliper.functions import vectors
 from caliper.functions.clean import id_set, tokens
 from caliper.operators import retrieval
 from caliper.operators.util import materialize_small
-from caliper.session import job_dir
+from caliper.session import checkpoint, job_dir
 from caliper.sources.reports import write_csv, write_json, write_json_map_lines
 from caliper.sources.tables import load
 
 
-def _docs(spark, data_dir):
-    return retrieval.valid_vectors(load(spark, data_dir, "doc_embeddings"), "doc_id")
+def _docs(spark, data_dir, distinct=False):
+    """Document vectors; top-k search copes with repeated rows, so the corpus need not be shuffled for it."""
+    return retrieval.valid_vectors(load(spark, data_dir, "doc_embeddings"), "doc_id", distinct=distinct)
 
 
 def _queries(spark, data_dir, only_labelled=True):
@@ -41,14 +42,14 @@ def rag_retrieval_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also exports the question-to-list map as JSON Lines (one ``{"q_id": [ids]}`` object per line).
     """
-    res = _results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir))
+    res = checkpoint(_results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir)))
     write_json_map_lines(res, "q_id", "top3_doc_ids", job_dir(spark, "rag_retrieval", data_dir) + "/top3_doc_ids_by_qid")
     return res
 
 
 def rag_retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Recall@3 and exact-match rate over labelled questions; writes the retrieval report as JSON."""
-    res = _results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir))
+    res = checkpoint(_results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir)))
     summary = materialize_small(res.agg(
         F.avg("recall_at_3").alias("recall_at_3"), F.avg("exact_match").cast("double").alias("exact_match"),
         F.count("recall_at_3").alias("n_queries")))
@@ -69,7 +70,7 @@ def top5_neighbour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest documents of every question with a valid vector, as space-separated ids (CSV)."""
     queries = _queries(spark, data_dir, only_labelled=False)
     lists = retrieval.ranked_lists(retrieval.top_k(_docs(spark, data_dir), queries, 5), name="_ids")
-    table = lists.select("q_id", F.array_join(F.transform("_ids", lambda x: x.cast("string")), " ").alias("top5_doc_ids"))
+    table = checkpoint(lists.select("q_id", F.array_join(F.transform("_ids", lambda x: x.cast("string")), " ").alias("top5_doc_ids")))
     write_csv(table.orderBy("q_id"), job_dir(spark, "top5_neighbour_table", data_dir) + "/rag_ground_truth_top5.csv")
     return table
 
@@ -92,7 +93,7 @@ def recall_at_k_curve(spark: SparkSession, data_dir: str, max_k: int = 10) -> Da
 
 def relevant_doc_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question's relevant document: its similarity and its rank in the full retrieval order."""
-    docs, queries = _docs(spark, data_dir), _queries(spark, data_dir)
+    docs, queries = _docs(spark, data_dir, distinct=True), _queries(spark, data_dir)
     qa = load(spark, data_dir, "rag_qa").select("q_id", F.explode(id_set("gt_doc_ids")).alias("doc_id"))
     pairs = (qa.join(queries.select("q_id", F.col("embedding").alias("_qv")), "q_id", "left")
              .join(docs.select("doc_id", F.col("embedding").alias("_dv")), "doc_id", "left")
@@ -174,7 +175,7 @@ def approx_top3_retrieval(spark: SparkSession, data_dir: str, probe_fraction: fl
     from caliper.operators import ann
 
     path = job_dir(spark, "approx_top3_retrieval", data_dir) + "/index"
-    ann.build_index(_docs(spark, data_dir), path)
+    ann.build_index(_docs(spark, data_dir, distinct=True), path)
     n_lists = spark.read.parquet(path + "/centroids").count()
     n_probe = max(1, math.ceil(probe_fraction * n_lists))
     top = ann.search(spark, path, _queries(spark, data_dir), 3, n_probe)
