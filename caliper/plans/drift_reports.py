@@ -164,6 +164,11 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each model version's monthly score distribution against its first month's scores."""
     scores = (prediction_log(spark, data_dir, ["model_version", "scored_at", "y_score"]).where(F.col("y_score").isNotNull())
               .select("model_version", _month("scored_at").alias("month"), F.col("y_score").alias("value")))
+    return psi_against_first_month(scores)
+
+
+def psi_against_first_month(scores: DataFrame) -> DataFrame:
+    """Rows (model_version, month, n, psi) from scores (model_version, month, value)."""
     first = scores.groupBy("model_version").agg(F.min("month").alias("_first"))
     tagged = scores.join(first, "model_version")
     base = tagged.where(F.col("month") == F.col("_first")).select("model_version", "value")

@@ -15,7 +15,11 @@ from caliper.sources.tables import load
 
 def samples(log: DataFrame) -> DataFrame:
     """Distinct timing rows with a usable timer and batch size, plus ``ms_per_query``."""
-    rows = log.distinct()
+    return usable(log.distinct())
+
+
+def usable(rows: DataFrame) -> DataFrame:
+    """Timing rows with a usable timer and batch size, plus ``ms_per_query``."""
     ok = F.col("batch_ms").isNotNull() & ~F.isnan("batch_ms") & (F.col("batch_ms") >= 0) & (F.col("n_queries") > 0)
     return rows.where(ok).withColumn("ms_per_query", F.col("batch_ms") / F.col("n_queries"))
 

@@ -29,6 +29,16 @@ def idempotent_batch_writer(path: str, transform):
     return write
 
 
+def collected(rows: DataFrame, path: str) -> DataFrame:
+    """Take in what is new in the stream ``rows`` and return all rows taken in so far, as a plain table.
+
+    For results that depend on other tables or on the whole history (outcomes that arrive late,
+    quantiles, bin edges): these are worked out when the rows are read, not when they arrive.
+    """
+    run_available(rows.writeStream.foreachBatch(idempotent_batch_writer(path + "/rows", lambda batch: batch)), path + "/seen")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path + "/rows/batch_id=*")
+
+
 def latest_changes(stream: DataFrame, key: str, order_col: str) -> DataFrame:
     """Track the latest row per ``key`` (greatest ``order_col``) in the state store.
 

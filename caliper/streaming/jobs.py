@@ -11,11 +11,13 @@ from caliper.operators import classifier, drift
 from caliper.operators.cohort import latest_per_key
 from caliper.operators.util import attach
 from caliper.plans import training_jobs
-from caliper.plans.inputs import baseline, prediction_log, production
-from caliper.plans.latency_reports import samples
-from caliper.session import job_dir
+from caliper.plans.drift_reports import psi_against_first_month
+from caliper.plans.inputs import baseline, production
+from caliper.plans.latency_reports import usable
+from caliper.session import checkpoint, job_dir
+from caliper.sources import fs
 from caliper.sources.tables import DRIFT_REPORT_FEATURES, FEATURES, SCHEMAS, load_stream
-from caliper.streaming.common import idempotent_batch_writer, latest_changes, run_available, unpack
+from caliper.streaming.common import collected, idempotent_batch_writer, latest_changes, run_available, unpack
 
 
 def _intake_changes(spark, data_dir):
@@ -47,10 +49,11 @@ def streaming_intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "streaming_intake_drift", data_dir)
     feats = DRIFT_REPORT_FEATURES
     base_long = drift.to_long(baseline(spark, data_dir, feats), [], feats)
-    edges = drift.quantile_edges(base_long, ["feature"])
-    edges.write.mode("overwrite").parquet(out + "/edges")
-    edges = spark.read.parquet(out + "/edges")
-    base_counts = drift.bin_counts(base_long, edges, ["feature"])
+    # fixed at the first start: counts of earlier batches stay binned by these edges
+    if not fs.exists(spark, out + "/baseline/_SUCCESS"):
+        drift.quantile_edges(base_long, ["feature"]).write.mode("overwrite").parquet(out + "/edges")
+        drift.bin_counts(base_long, spark.read.parquet(out + "/edges"), ["feature"]).write.mode("overwrite").parquet(out + "/baseline")
+    edges, base_counts = spark.read.parquet(out + "/edges"), spark.read.parquet(out + "/baseline")
 
     def per_batch(batch: DataFrame) -> DataFrame:
         rows = unpack(batch, SCHEMAS["patients_shifted"]).withColumn("day", F.to_date("recorded_at"))
@@ -98,79 +101,46 @@ def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily confusion counts and Brier score per model version from the prediction log stream,
-    each prediction_id counted once, joined to known outcomes of the current intake table."""
-    out = job_dir(spark, "streaming_prediction_metrics", data_dir)
+    each prediction_id counted once, joined to known outcomes of the current intake table.
+
+    Outcomes often arrive weeks after the score, so they are joined when the result is read.
+    """
+    stream = load_stream(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
+    scores = collected(stream.select("patient_id", model_version("model_version").alias("model_version"),
+                                     F.to_date("scored_at").alias("day"), nan_to_null("y_score").alias("y_score"))
+                       .where(F.col("y_score").isNotNull()), job_dir(spark, "streaming_prediction_metrics", data_dir))
     outcomes = production(spark, data_dir, ["readmitted_30d"]).where(F.col("readmitted_30d").isin(0, 1)) \
         .select("patient_id", F.col("readmitted_30d").alias("label"))
-    stream = load_stream(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
-    rows = stream.select("patient_id", model_version("model_version").alias("model_version"),
-                         F.to_date("scored_at").alias("day"), nan_to_null("y_score").alias("y_score")) \
-        .where(F.col("y_score").isNotNull()).join(outcomes, "patient_id") \
-        .withColumn("y_pred", classifier.threshold("y_score"))
+    rows = scores.join(checkpoint(outcomes), "patient_id").withColumn("y_pred", classifier.threshold("y_score"))
     y, p = F.col("label"), F.col("y_pred")
-    agg = rows.groupBy("model_version", "day").agg(
+    return rows.groupBy("model_version", "day").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when((y == 0) & (p == 0), 1)).alias("tn"),
         F.count(F.when((y == 0) & (p == 1), 1)).alias("fp"), F.count(F.when((y == 1) & (p == 0), 1)).alias("fn"),
-        F.count(F.when((y == 1) & (p == 1), 1)).alias("tp"), F.sum(F.pow(F.col("y_score") - y, 2)).alias("_sq"))
-
-    def write_all(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out + "/result")
-
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(write_all), out + "/checkpoint")
-    res = spark.read.parquet(out + "/result")
-    return res.select("model_version", "day", "n", "tn", "fp", "fn", "tp", (F.col("_sq") / F.col("n")).alias("brier"))
+        F.count(F.when((y == 1) & (p == 1), 1)).alias("tp"), F.avg(F.pow(F.col("y_score") - y, 2)).alias("brier"))
 
 
 def streaming_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly (UTC) latency per operation from the timing-log stream: mean and exact p95 ms per query,
-    each sample_id counted once, late rows counted in their hour."""
-    out = job_dir(spark, "streaming_latency_windows", data_dir)
-    stream = samples(load_stream(spark, data_dir, "latency_log"))
-    agg = stream.groupBy(F.window("started_at", "1 hour").alias("w"), "op").agg(
-        F.count(F.lit(1)).alias("n_samples"), F.avg("ms_per_query").alias("avg_ms_per_query"),
-        F.percentile("ms_per_query", F.lit(0.95)).alias("p95_ms_per_query"))
-
-    def write_all(batch: DataFrame, batch_id: int) -> None:
-        batch.select("op", F.col("w.start").alias("window_start"), "n_samples", "avg_ms_per_query",
-                     "p95_ms_per_query").write.mode("overwrite").parquet(out + "/result")
+    each sample_id counted once, late rows counted in their hour.
 
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(write_all), out + "/checkpoint")
-    return spark.read.parquet(out + "/result")
+    The stream's state holds sample ids only; percentiles are taken when the result is read.
+    """
+    stream = usable(load_stream(spark, data_dir, "latency_log").dropDuplicates(["sample_id"]))
+    timed = collected(stream.select("op", "started_at", "ms_per_query"), job_dir(spark, "streaming_latency_windows", data_dir))
+    return timed.groupBy("op", F.window("started_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.avg("ms_per_query").alias("avg_ms_per_query"),
+        F.percentile("ms_per_query", F.lit(0.95)).alias("p95_ms_per_query")).select(
+        "op", F.col("w.start").alias("window_start"), "n_samples", "avg_ms_per_query", "p95_ms_per_query")
 
 
 def streaming_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly PSI of each model version's scores against the version's first month, maintained as
     logged scores stream in (each prediction_id counted once, late rows counted in their month).
 
-    The first-month decile edges are fixed from the log when the job starts; the stream keeps
-    per (version, month, bin) counts, so its final result equals the batch ``score_drift_by_month``.
+    Late scores can change the first month and its decile edges, so scores are binned when the
+    result is read, which then equals the batch ``score_drift_by_month``.
     """
-    out = job_dir(spark, "streaming_score_drift", data_dir)
-    scores = (prediction_log(spark, data_dir, ["model_version", "scored_at", "y_score"]).where(F.col("y_score").isNotNull())
-              .select("model_version", F.trunc("scored_at", "month").alias("month"), F.col("y_score").alias("value")))
-    first = scores.groupBy("model_version").agg(F.min("month").alias("first_month"))
-    base = scores.join(first, "model_version").where(F.col("month") == F.col("first_month")).select("model_version", "value")
-    edges = drift.quantile_edges(base, ["model_version"]).join(first, "model_version")
-    edges.write.mode("overwrite").parquet(out + "/edges")
-    edges = spark.read.parquet(out + "/edges")
-
     stream = load_stream(spark, data_dir, "predictions").dropDuplicates(["prediction_id"])
-    rows = stream.select(model_version("model_version").alias("model_version"), F.trunc("scored_at", "month").alias("month"),
-                         nan_to_null("y_score").alias("value")).where(F.col("value").isNotNull())
-    binned = rows.join(F.broadcast(edges.select("model_version", "edges")), "model_version") \
-        .withColumn("bin", drift.bin_of(F.col("value"), F.col("edges"), drift.N_BINS - 1))
-    agg = binned.groupBy("model_version", "month", "bin").agg(F.count(F.lit(1)).alias("c"))
-
-    def write_all(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out + "/result")
-
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(write_all), out + "/checkpoint")
-    cells = spark.read.parquet(out + "/result").join(edges.select("model_version", "first_month"), "model_version")
-    counts = cells.groupBy("model_version", "month", "first_month").agg(
-        F.sum("c").cast("long").alias("n"),
-        F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, F.col("c"))), F.lit(0)).cast("long")
-                  for b in range(drift.N_BINS)]).alias("counts"))
-    base_counts = counts.where(F.col("month") == F.col("first_month")).select("model_version", "n", "counts")
-    later = counts.where(F.col("month") > F.col("first_month")).select("model_version", "month", "n", "counts")
-    psi = drift.psi_from_counts(base_counts, later, ["model_version"], ["model_version", "month"], PSI_EPS)
-    return psi.select("model_version", "month", F.col("n_production").alias("n"), "psi")
+    scores = stream.select(model_version("model_version").alias("model_version"), F.trunc("scored_at", "month").alias("month"),
+                           nan_to_null("y_score").alias("value")).where(F.col("value").isNotNull())
+    return psi_against_first_month(collected(scores, job_dir(spark, "streaming_score_drift", data_dir)))

@@ -40,3 +40,16 @@ def test_monitoring_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(df)
     scans = [line for line in plan.split("\n") if "predictions.parquet" in line or ("FileScan" in line and "prediction_id" in line)]
     assert scans and all("scored_at" not in s for s in scans)
+
+
+def test_top_k_over_tiles_batches_and_repeated_documents(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "TILE", 7)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-3, 4, (60, 4)).astype(float)  # small whole numbers: many ties
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    docs = spark.createDataFrame(rows + rows[::3], "doc_id long, embedding array<double>").repartition(3)
+    queries = spark.createDataFrame(rows[:20], "q_id long, embedding array<double>")
+    got = retrieval.top_k(docs, queries, 5, max_broadcast_bytes=8 * 96)  # three batches of queries
+    want = {(q, rank + 1, int(d)) for q in range(20)
+            for rank, d in enumerate(np.lexsort((np.arange(60), -(vectors @ vectors[q])))[:5])}
+    assert {(r.q_id, r.rank, r.doc_id) for r in got.collect()} == want

@@ -49,3 +49,16 @@ def test_stream_counts_a_prediction_once_across_files(spark, sf001, tmp_path):
         .write.mode("append").parquet(path)
     final = streaming.streaming_prediction_metrics(spark, d)
     assert_same_rows(final, reference_sql("streaming_prediction_metrics"), d)
+
+
+def test_streams_equal_batch_when_history_and_outcomes_come_late(spark, sf001, tmp_path):
+    d = str(tmp_path / "late")
+    halves = {"predictions": "month(scored_at) % 2 = 0", "latency_log": "sample_id % 2 = 0", "patients_shifted": "patient_id % 2 = 0"}
+    jobs = {"streaming_prediction_metrics": "streaming_prediction_metrics", "streaming_latency_windows": "streaming_latency_windows",
+            "streaming_score_drift": "score_drift_by_month"}
+    for load_no, mode in enumerate(("overwrite", "append")):
+        for table, early in halves.items():
+            part = early if load_no == 0 else f"not coalesce({early}, false)"
+            load(spark, sf001, table).where(part).write.mode(mode).parquet(os.path.join(d, f"{table}.parquet"))
+        for job, sql in jobs.items():
+            assert_same_rows(getattr(streaming, job)(spark, d), reference_sql(sql), d)
