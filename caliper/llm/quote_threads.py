@@ -85,16 +85,19 @@ def roots(links: DataFrame) -> DataFrame:
     """Rows (message_id, root, depth) for every message with a parent.
 
     Every round doubles the distance that each message looks up, so rounds grow with the logarithm
-    of the longest conversation.
+    of the longest conversation. Messages that have reached their root take no part in later rounds.
     """
-    state = stored(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")))
+    waiting = stored(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")))
+    finished = waiting.where("done")
     while True:
-        above = state.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = stored(state.join(above, "root", "left"))
-        if joined.where("next is not null").isEmpty():
-            return state
-        state = joined.select("message_id", F.coalesce("next", "root").alias("root"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        above = finished.unionByName(waiting).select(
+            F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        looked_up = stored(waiting.join(above, "root", "left").select(
+            "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ends", F.lit(True)).alias("done")))
+        finished, waiting = finished.unionByName(looked_up.where("done")), looked_up.where("not done")
+        if waiting.isEmpty():
+            return finished.drop("done")
 
 
 def conversations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:

@@ -76,3 +76,9 @@ def test_threads_from_nested_quotes(spark):
         1: (1, None, 0, "Shall we meet?\nOn Monday."), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Where?"), 4: (1, 2, 2, "I answer below."),
         5: (5, None, 0, None), 6: (6, None, 0, ""), 7: (7, None, 0, "Shall we meet?\nOn Monday."), None: (None, None, 0, ""),
         8: (1, 1, 1, "No.")}
+
+
+def test_roots_of_a_long_and_a_branching_thread(spark):
+    links = [(i, i - 1) for i in range(1, 40)] + [(100, 5), (201, 200), (202, 200)]
+    got = {(r.message_id, r.root, r.depth) for r in quote_threads.roots(spark.createDataFrame(links, "message_id long, parent_id long")).collect()}
+    assert got == {(i, 0, i) for i in range(1, 40)} | {(100, 0, 6), (201, 200, 1), (202, 200, 1)}
