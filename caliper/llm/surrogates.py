@@ -3,8 +3,8 @@
 Every detected value gets one replacement in the whole corpus, drawn from a keyed hash, so that
 repeated mentions stay linked while the key holder alone can repeat the mapping. A replacement
 keeps its original's kind and format: digits stay digits, letters keep case and alphabet, a name
-keeps its title, gender and script. No two values share a replacement, and no replacement is a
-value that occurs in the corpus.
+keeps its title, gender and script. No two values share a replacement, apart from spellings of one
+name in other case, and no replacement is a value that occurs in the corpus.
 
 Null texts stay null; texts without personal data stay as they are. Equal texts are treated once,
 however many rows hold them. All columns of the input are kept; ``n_replaced`` is added (and
@@ -80,10 +80,14 @@ def _same_format(value: Column, digest: Column, letters: str = "abcdefghijklmnop
     return F.array_join(F.transform(F.array_remove(F.split(value, ""), ""), of), "")
 
 
-def _email(value: Column, digest: Column) -> Column:
-    """A mailbox of the same form, in a domain reserved for examples so that it reaches nobody."""
+def _email(value: Column, digest: Column, attempt: Column) -> Column:
+    """A mailbox of the same form, in a domain reserved for examples so that it reaches nobody.
+
+    Every further attempt adds a syllable to the domain, for there are few short addresses.
+    """
     local, host = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
-    name = _same_format(F.split_part(host, F.lit("."), F.lit(1)), F.reverse(digest))
+    more = F.when(attempt > 0, F.array_join(_syllables("latin", digest, attempt - 1), "")).otherwise("")
+    name = F.concat(_same_format(F.split_part(host, F.lit("."), F.lit(1)), F.reverse(digest)), more)
     out = F.concat(_same_format(local, digest), F.lit("@"), name, F.lit(".example."),
                    F.when(F.lower(host).endswith(".org"), "org").when(F.lower(host).endswith(".net"), "net").otherwise("com"))
     return F.when(value == F.upper(value), F.upper(out)).otherwise(out)
@@ -99,61 +103,92 @@ def _ip(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_number(digest, i * 3) % 254 + 1).cast("string")), ".")
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title kept; given names by gender and script; equal surnames become equal surrogates.
+def _syllables(script: str, digest: Column, last: Column) -> Column:
+    """Syllables 0 to ``last`` of a digest, as an array."""
+    return F.transform(F.sequence(F.lit(0), last), lambda i: _pick(SYLLABLES[script], _number(digest, i * 3)))
+
 
-    A repeated attempt changes the given name, or the surname where it stands alone.
+def _name(name: Column, female: Column, key: str, attempt: Column) -> Column:
+    """Given names by gender and script; equal surnames become equal surrogates.
+
+    Every further attempt draws a longer given name, or a longer surname where it stands alone, so
+    that there are enough for any number of people.
     """
-    words = F.split(value, " ")
-    title = F.regexp_replace(words[0], r"\.$", "")
-    first = F.initcap(words[1])
-    female = title.isin(FEMALE_TITLES) | (title.isin(OTHER_TITLES) & first.isin(GIVEN["latin", "f"] + GIVEN["cyrillic", "f"]))
+    words = F.split(name, " ")
 
     def given(word: Column, script: str) -> Column:
-        n = _number(_digest(key, F.lit("given"), F.lower(word), attempt), 0)
-        return F.when(female, _pick(GIVEN[script, "f"], n)).otherwise(_pick(GIVEN[script, "m"], n))
+        digest = _digest(key, F.lit("given"), word, attempt)
+        n = _number(digest, 0)
+        first = F.when(female, _pick(GIVEN[script, "f"], n)).otherwise(_pick(GIVEN[script, "m"], n))
+        return F.when(attempt == 0, first).otherwise(F.concat(first, F.array_join(_syllables(script, F.reverse(digest), attempt - 1), "")))
 
     def surname(word: Column, script: str) -> Column:
-        turn = F.when(F.size(words) == 2, attempt).otherwise(0)
-        digest = _digest(key, F.lit("surname"), F.lower(word), turn)
-        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3) + turn),
-                                                  lambda i: _pick(SYLLABLES[script], _number(digest, i * 3))), ""))
+        turn = F.when(F.size(words) == 1, attempt).otherwise(0)
+        return F.initcap(F.array_join(_syllables(script, _digest(key, F.lit("surname"), word, turn), F.lit(3) + turn), ""))
 
     def word(w: Column, i: Column) -> Column:
         last = i == F.size(words) - 1
-        out = (F.when(i == 0, w).when(w.rlike(r"\p{IsCyrillic}"), F.when(last, surname(w, "cyrillic")).otherwise(given(w, "cyrillic")))
-               .when(last, surname(w, "latin")).otherwise(given(w, "latin")))
-        return F.when((i > 0) & (w == F.upper(w)), F.upper(out)).otherwise(out)
+        return (F.when(w.rlike(r"\p{IsCyrillic}"), F.when(last, surname(w, "cyrillic")).otherwise(given(w, "cyrillic")))
+                .when(last, surname(w, "latin")).otherwise(given(w, "latin")))
 
     return F.array_join(F.transform(words, word), " ")
 
 
-def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The replacement that the ``attempt``-th draw gives a value."""
+def _in_case_of(name: Column, surrogate: Column) -> Column:
+    """``surrogate`` with each word in capitals where the word of ``name`` is."""
+    return F.array_join(F.zip_with(F.split(name, " "), F.split(surrogate, " "),
+                                   lambda w, s: F.when(w == F.upper(w), F.upper(s)).otherwise(s)), " ")
+
+
+def surrogate(kind: Column, value: Column, female: Column, attempt: Column, key: str) -> Column:
+    """The replacement that the ``attempt``-th draw gives a value; names are given in small letters, without title."""
     digest = _digest(key, kind, F.lower(value), attempt)  # spellings in other case stay linked
-    return (F.when(kind == "email", _email(value, digest)).when(kind == "phone", _phone(value, digest))
-            .when(kind == "ip", _ip(value, digest)).when(kind == "name", _name(value, key, attempt))
+    return (F.when(kind == "email", _email(value, digest, attempt)).when(kind == "phone", _phone(value, digest))
+            .when(kind == "ip", _ip(value, digest)).when(kind == "name", _name(value, female, key, attempt))
             .when(kind == "secret", _same_format(value, digest, "abcdef")).otherwise(_same_format(value, digest)))
 
 
+def _originals(values: DataFrame) -> DataFrame:
+    """Rows (kind, original, female, spelled): what is replaced as one, and the values that stand for it.
+
+    A name counts without its title and in small letters, so that "Mr. John Smith" and "Dr JOHN SMITH"
+    stay one person. A surname alone has no gender.
+    """
+    v = F.col("value")
+    kind = F.coalesce(*[F.when(v.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
+    title, words = F.regexp_extract(v, r"^[^ .]+", 0), F.split(v, " ")
+    female = title.isin(FEMALE_TITLES) | (title.isin(OTHER_TITLES) & F.initcap(words[1]).isin(GIVEN["latin", "f"] + GIVEN["cyrillic", "f"]))
+    is_name = F.col("kind") == "name"
+    return (values.select("value", kind.alias("kind"))
+            .select("value", "kind", F.when(is_name, F.lower(F.regexp_replace(v, r"^[^ ]+ ", ""))).otherwise(v).alias("original"),
+                    (is_name & (F.size(words) > 2) & female).alias("female"))
+            .groupBy("kind", "original", "female").agg(F.collect_set("value").alias("spelled")))
+
+
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """Distinct values (value) to rows (value, kind, surrogate), one to one.
+    """Distinct values (value) to rows (value, kind, surrogate), one to one but for the case of names.
 
-    Draws again for every value whose surrogate another value holds or that is itself a value of the
-    corpus; of several values with one surrogate the earliest draw, then the smallest value keeps it.
+    Draws again for everything whose surrogate another holds or that itself occurs in the corpus; of
+    several with one surrogate the earliest draw, then the smallest keeps it.
     """
-    kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
-    drawn = values.select("value", kind.alias("kind"), F.lit(0).alias("attempt"))
+    columns = ("kind", "original", "female", "spelled")
+    drawn = _originals(values).withColumn("attempt", F.lit(0))
     while True:
-        drawn = stored(drawn.select("value", "kind", "attempt",
-                                    surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key).alias("surrogate")))
-        holders = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", "value"))["value"].alias("holder"))
-        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        clash = F.col("real").isNotNull() | (F.col("holder") != F.col("value"))
+        drawn = stored(drawn.select(*columns, "attempt", surrogate(
+            F.col("kind"), F.col("original"), F.col("female"), F.col("attempt"), key).alias("surrogate")))
+        own = F.struct("original", "female")
+        holders = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", own.alias("own")))["own"].alias("holder"))
+        real = drawn.select(F.when(F.col("kind") == "name", F.initcap("original")).otherwise(F.col("original")).alias("surrogate"),
+                            F.lit(True).alias("real")).distinct()
+        clash = F.col("real").isNotNull() | (F.col("holder") != own)
         checked = drawn.join(holders, "surrogate").join(real, "surrogate", "left").withColumn("clash", clash)
         if checked.where("clash").isEmpty():
-            return drawn.select("value", "kind", "surrogate")
-        drawn = checked.select("value", "kind", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+            break
+        drawn = checked.select(*columns, (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+    value, title = F.col("value"), F.regexp_extract("value", r"^[^ ]+ ", 0)
+    named = F.concat(title, _in_case_of(F.substr(value, F.length(title) + 1), F.col("surrogate")))
+    return (drawn.withColumn("value", F.explode("spelled"))
+            .select("value", "kind", F.when(F.col("kind") == "name", named).otherwise(F.col("surrogate")).alias("surrogate")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

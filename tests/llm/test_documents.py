@@ -162,6 +162,25 @@ def test_surrogates_stay_distinct(spark):
     assert len({r.surrogate for r in chosen}) == 3000 and not {r.surrogate for r in chosen} & {r.value for r in chosen}
 
 
+@pytest.mark.parametrize("form", ["Mr. Ab%s Smith", "Dr Ab%s Ab%s SMITH", "госпожа Аб%s Иванова"])
+def test_any_number_of_given_names_under_one_surname(spark, form):
+    # made-up people, each with and without a dot behind the title
+    small = "абвгдежзик" if "Аб" in form else "abcdefghij"
+    names = [form.replace("%s", "".join(small[int(c)] for c in str(i))) for i in range(100)]
+    values = sorted({*names, *[n.replace("Mr. ", "Mr ") for n in names]})
+    chosen = {r.value: r.surrogate for r in surrogates.assign(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect()}
+    assert chosen.keys() == set(values) and len(set(chosen.values())) == len(values) and not set(chosen.values()) & set(values)
+    assert len({s.split()[-1] for s in chosen.values()}) == 1
+    assert all(chosen[n.replace("Mr. ", "Mr ")] == chosen[n].replace("Mr. ", "Mr ") for n in names)
+
+
+def test_short_addresses_do_not_run_out(spark):
+    # made-up mailboxes: more than there are pairs of letters
+    values = [(f"{a}@{b}.{c}",) for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz" for c in ("de", "fr")]
+    chosen = surrogates.assign(spark.createDataFrame(values, "value string"), "key").collect()
+    assert len({r.surrogate for r in chosen}) == len(values)
+
+
 def test_mixture_meets_its_targets(docs):
     sizes = mixing.document_sizes(docs)
     targets = {r.source_key: r for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
