@@ -78,6 +78,19 @@ def test_threads_from_nested_quotes(spark):
         8: (1, 1, 1, "No.")}
 
 
+def test_whole_quotes_tell_apart_conversations_that_share_turns(spark):
+    # made-up messages: two conversations with different openings and the same five turns after them
+    shared = ["Thanks.", "Sure.", "When?", "Today.", "Fine."]
+    rows = []
+    for start, opening in ((0, "About the car"), (100, "About the house")):
+        turns = [opening, *shared, f"{opening}: done"]
+        rows += [(start + i, "\n".join([turn, *[">" * k + " " + turns[i - k] for k in range(1, i + 1)]])) for i, turn in enumerate(turns)]
+    rows.append((200, "Late answer\n> lost\n" + "\n".join(">" * (k + 2) + " " + t for k, t in enumerate([*shared[::-1], "About the house"]))))
+    got = {r.message_id: (r.conversation_id, r.parent_id, r.depth) for r in
+           quote_threads.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {s + i: (s, s + i - 1 if i else None, i) for s in (0, 100) for i in range(7)} | {200: (100, 105, 6)}
+
+
 def test_roots_of_a_long_and_a_branching_thread(spark):
     links = [(i, i - 1) for i in range(1, 40)] + [(100, 5), (201, 200), (202, 200)]
     got = {(r.message_id, r.root, r.depth) for r in quote_threads.roots(spark.createDataFrame(links, "message_id long, parent_id long")).collect()}
