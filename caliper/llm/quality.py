@@ -3,6 +3,9 @@
 All measures come from built-in functions, so a document is judged where it is read: no shuffle,
 no Python. Texts that are null or blank have no words and fail the minimum length. Columns that
 the input already has under a name used here are replaced.
+
+Stop words are only asked of texts in a language that has a list here: texts mostly in Latin script,
+unless the column ``lang`` names another language.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ STOP_WORDS = (
     "el los las de y en por con no su para se del al lo como"
 ).split()
 
+STOP_WORD_LANGUAGES = "en eng english de deu ger german fr fra fre french es spa spanish".split()
+"""Codes and names of the languages of ``STOP_WORDS``; regions such as in en-GB do not count."""
+
 WINDOW = 5
 """Words in a window when repeated passages are sought."""
 
@@ -95,7 +101,13 @@ def _ratio(top: Column, bottom: Column) -> Column:
     return F.when(bottom > 0, top / bottom).otherwise(F.lit(0.0))
 
 
-def _failed(c: Column, rules: tuple[Rule, ...]) -> Column:
+def _has_stop_word_list(text: Column, lang: Column) -> Column:
+    letters = lambda other: F.length(F.regexp_replace(text, other, ""))
+    listed = F.regexp_extract(F.lower(F.trim(lang)), "^[a-z]*", 0).isin(["", "und", *STOP_WORD_LANGUAGES])
+    return F.coalesce(listed, F.lit(True)) & (2 * letters(r"\P{IsLatin}+") >= letters(r"\P{L}+"))
+
+
+def _failed(c: Column, rules: tuple[Rule, ...], has_list: Column) -> Column:
     """Names of the measures that are out of bounds."""
     measures = {
         "n_words": c["n_words"],
@@ -112,18 +124,22 @@ def _failed(c: Column, rules: tuple[Rule, ...]) -> Column:
             out = out | (measures[rule.measure] < rule.least)
         if rule.most is not None:
             out = out | (measures[rule.measure] > rule.most)
-        failed.append(F.when(out & (c["n_words"] >= rule.from_words), F.lit(rule.measure)))
+        out = out & (c["n_words"] >= rule.from_words)
+        if rule.measure == "stop_word_share":
+            out = out & has_list  # last, for only texts that would fail pay for it
+        failed.append(F.when(out, F.lit(rule.measure)))
     return F.array_compact(F.array(*failed))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """Add each document's counts, ``failed_rules`` (names of the measures out of bounds) and ``kept``.
 
     Counts and verdict are one expression, so a filter on ``kept`` that Spark moves below the
     projection still counts each text once.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_stop_words", "n_repeat_words"]
-    judged = let(_counts(F.col(text)), lambda c: F.struct(*[c[n].alias(n) for n in names], _failed(c, rules).alias("failed_rules")))
+    has_list = _has_stop_word_list(F.col(text), F.col(lang).cast("string") if lang in docs.columns else F.lit(None).cast("string"))
+    judged = let(_counts(F.col(text)), lambda c: F.struct(*[c[n].alias(n) for n in names], _failed(c, rules, has_list).alias("failed_rules")))
     return (docs.withColumn("__judged", judged)
             .withColumns({n: F.col("__judged")[n] for n in [*names, "failed_rules"]} | {"kept": F.size(F.col("__judged")["failed_rules"]) == 0})
             .drop("__judged"))

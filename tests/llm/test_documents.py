@@ -57,6 +57,16 @@ def test_quality_counts(docs):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text)) and r.kept == (not r.failed_rules)
 
 
+def test_stop_words_are_asked_of_languages_that_have_a_list(spark):
+    # made-up texts of 60 different words without stop words
+    text = lambda letters: " ".join("".join(letters[int(c)] for c in str(i)) for i in range(10000, 10060))
+    latin, russian, greek, arabic = map(text, ("bcdfghjklm", "бвгджзклмн", "βγδζθκλμνξ", "بتثجحخدذرز"))
+    rows = [(russian, "ru"), (greek, None), (arabic, "ar"), (russian, "en"), (latin, "pl"), (latin, "en"), (latin, "de-AT"), (latin, None)]
+    judged = quality.judge(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, lang string"))
+    assert [r.failed_rules for r in judged.orderBy("doc_id").collect()] == [[]] * 5 + [["stop_word_share"]] * 3
+    assert quality.judge(judged.drop("lang")).where("kept").count() == 4
+
+
 def test_near_duplicates_link_within_four_bits(docs):
     texts = texts_of(docs)
     got = {r.doc_id: (r.fingerprint % 2 ** 64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
