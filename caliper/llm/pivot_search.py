@@ -79,7 +79,7 @@ def _blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
 def _best(pairs: DataFrame, width: int, k: int) -> DataFrame:
     """Score blocks of queries (query_ids, q, floor) against blocks of vectors (ids, m).
 
-    Rows (query_id, vec_id, score) with each query's k best of each block, none below its floor.
+    Rows (query_id, vec_id, score) with each query's k best ids of each block, none below its floor.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +91,10 @@ def _best(pairs: DataFrame, width: int, k: int) -> DataFrame:
                 scores = (q @ m.T).astype(np.int64) if exact else q.astype(np.int64) @ m.astype(np.int64).T
                 lowest = np.iinfo(np.int64).min + 1  # can be negated
                 scores[queries[:, None] == ids[None, :]] = lowest
+                distinct, starts = np.unique(np.sort(ids), return_index=True)
+                if len(distinct) < len(ids):  # a repeated id takes one place among the k best
+                    scores = np.maximum.reduceat(scores[:, np.argsort(ids, kind="stable")], starts, axis=1)
+                    ids = distinct
                 floor = np.array(row["floor"])
                 if len(ids) > k:
                     floor = np.maximum(floor, -np.partition(-scores, k - 1, axis=1)[:, k - 1])

@@ -47,6 +47,19 @@ def test_search_is_exact(spark, n, monkeypatch):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == expected and len(found) == len(expected)
 
 
+@pytest.mark.parametrize("copies", [lambda i: 2, lambda i: 30 if i == 7 else 1])
+def test_repeated_rows_leave_room_for_other_neighbours(spark, copies, monkeypatch):
+    monkeypatch.setattr(pivot_search, "PIVOTS", 1)
+    v = np.random.default_rng(2).integers(-50, 50, (60, 4))
+    v[7] = 100
+    v[0] = 1
+    rows = [(i, [float(x) for x in v[i]]) for i in range(60) for _ in range(copies(i))]
+    found = pivot_search.search(spark.createDataFrame(rows, "vec_id long, v array<double>"), F.col("vec_id") == 0, 20).collect()
+    scores = v @ v[0]
+    best = [i for i in np.lexsort((np.arange(60), -scores)) if i][:20]
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(i, scores[i]) for i in best]
+
+
 def test_block_decisions_reach_aliases(spark):
     rules = spark.createDataFrame([("allow", "com/"), ("block", "bad.com/x/"), ("allow", "ok.bad.com/x/")], "verdict string, rule string")
     canonical = '<html><link href="/c" rel="canonical"></html>'
