@@ -47,9 +47,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mixture takes from every document: weights 5, 2, 1 in turn, no source more than three times."""
     sizes = mixing.document_sizes(_table(spark, data_dir, "documents"))
     targets = mixing.source_targets(sizes, weights=(5, 2, 1), max_repeats=3)
-    taken = (mixing.schedule(sizes, targets).groupBy("doc_id")
+    taken = (mixing.schedule(sizes, targets).groupBy("row", "copy")
              .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken")))
-    return (sizes.join(targets, "source_key").join(taken, "doc_id", "left")
+    return (sizes.join(targets, "source_key").join(taken, ["row", "copy"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 

@@ -5,8 +5,8 @@ i = 0, 1, 2, ... take the fractional parts of i times the golden ratio, which sp
 map them through the sources' cumulative shares; a source's r-th slot gets its r-th block, starting
 over at the end of the line. Every stretch of the schedule thus holds the target mixture.
 
-A document is known by its id: rows that repeat an id count once, and rows without an id count as
-one document. Null sources form a source of their own. Documents without words take no part.
+Every row is a document of its own, also without an id or with an id or content that another row
+has: rows are known by a hash of their content and a number among identical ones. Null sources form a source of their own. Documents without words take no part.
 Everything is derived from hashes, so reruns give the same mixture.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caliper.llm.storage import stored, words_of
+from caliper.llm.storage import row_key, stored, words_of
 
 GOLDEN = 0.6180339887498949
 BUCKETS = 4096
@@ -26,10 +26,15 @@ SHARE_CELLS = 4096
 
 
 def document_sizes(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """Rows (doc_id, source_key, size): words per document; the key is empty for a null source."""
+    """Rows (row, copy, doc_id, source_key, size): words per document; the source's key is empty for a null source.
+
+    ``row`` and ``copy`` tell documents apart: a hash of the row, and a number from 1 among identical rows.
+    """
     key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    sized = docs.select(F.col(doc_id).alias("doc_id"), key.alias("source_key"), F.size(words_of(F.col(text))).cast("long").alias("size"))
-    return stored(sized.groupBy("doc_id").agg(F.min(F.struct("source_key", "size")).alias("d")).select("doc_id", "d.*"))
+    sized = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), key.alias("source_key"),
+                        F.size(words_of(F.col(text))).cast("long").alias("size"))
+    counted = sized.groupBy("row", "doc_id", "source_key", "size").agg(F.count("*").alias("copies"))
+    return stored(counted.select("row", F.explode(F.expr("sequence(1, copies)")).alias("copy"), "doc_id", "source_key", "size"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:
@@ -111,17 +116,17 @@ def slots(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def schedule(sizes: DataFrame, targets: DataFrame, block_words: int = 16384) -> DataFrame:
-    """The mixture: rows (slot, place, doc_id, from_word, to_word), pieces of documents in order of slot and place.
+    """The mixture: rows (slot, place, row, copy, doc_id, from_word, to_word, doc_size), pieces of documents in order of slot and place.
 
     Words are numbered from 0 in each document; ``to_word`` is not included.
     """
-    shuffled = F.xxhash64(F.col("doc_id").cast("string"), F.lit("line"))
+    shuffled = F.xxhash64("row", "copy", F.lit("line"))
     line = _running_total(sizes.where("size > 0").withColumn("shuffled", shuffled), F.pmod("shuffled", F.lit(BUCKETS)),
-                          [F.col("shuffled"), F.col("doc_id")], F.col("size"), "start")
+                          [F.col("shuffled"), F.col("row"), F.col("copy")], F.col("size"), "start")
     spread = line.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
     begin, end = F.greatest("first_word", "start"), F.least(F.col("end_word"), F.col("start") + F.col("size"))
     return (spread.join(slots(targets, block_words), ["source_key", "block"]).where(begin < end)
-            .select("slot", begin.alias("place"), "doc_id", (begin - F.col("start")).alias("from_word"), (end - F.col("start")).alias("to_word"),
+            .select("slot", begin.alias("place"), "row", "copy", "doc_id", (begin - F.col("start")).alias("from_word"), (end - F.col("start")).alias("to_word"),
                     F.col("size").alias("doc_size")))
 
 
@@ -132,10 +137,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     A document that is taken again comes again; one cut by the end of a block comes in pieces.
     """
     sizes = document_sizes(docs, doc_id, source, text)
-    pieces = schedule(sizes, source_targets(sizes, weights, max_repeats)).withColumnsRenamed({"doc_id": "__id"})
+    pieces = schedule(sizes, source_targets(sizes, weights, max_repeats)).drop("doc_id", "copy").withColumnRenamed("row", "__row")
     cut = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)),
                                (F.col("from_word") + 1).cast("int"), (F.col("to_word") - F.col("from_word")).cast("int")), "")
     whole = F.col("to_word") - F.col("from_word") == F.col("doc_size")
-    return (docs.dropDuplicates([doc_id]).join(pieces, F.col(doc_id).eqNullSafe(F.col("__id")))
+    return (docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"]).join(pieces, "__row")
             .withColumn(text, F.when(whole, F.col(text)).otherwise(cut))
             .orderBy("slot", "place").select(*docs.columns))

@@ -54,6 +54,13 @@ def small_batches(spark: SparkSession, documents: int = 2000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
+def row_key(docs: DataFrame) -> Column:
+    """128 bits that tell rows of ``docs`` apart by all their columns; only identical rows share them."""
+    columns = [F.col(c) for c in docs.columns]
+    content = [*columns, *[c.isNull() for c in columns]]  # hashes skip nulls
+    return F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit("b"), *content).alias("b"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; null and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caliper.llm import bpe, jobs, mixing, quality, simhash, surrogates
-from caliper.llm.storage import stored
+from caliper.llm.storage import row_key, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,9 +21,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are up to four bits apart, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of documents whose fingerprints are up to four bits apart, the one with the smallest id.
+
+    Rows without an id come last. Rows are chosen by id and content, for ids may be missing or repeated;
+    of identical rows one stays.
+    """
+    row = row_key(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row"))
+    groups = simhash.near_duplicates(docs.select(rank.alias("doc_id"), "text"), shingle=4, max_bits=4)
+    kept = stored(groups.where("doc_id.row = component_id.row").groupBy("doc_id.row").agg(F.count("*").alias("copies"))
+                  .withColumnRenamed("row", "__row"))
+    keyed = docs.withColumn("__row", row)
+    single = keyed.join(kept.where("copies = 1"), "__row", "left_semi")
+    repeated = keyed.join(kept.where("copies > 1"), "__row", "left_semi").dropDuplicates(["__row"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

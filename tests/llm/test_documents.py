@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from caliper.llm import bpe, jobs, mixing, ngram_model, quality, simhash, surrogates, unigram_counts, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, n string"
@@ -215,3 +216,18 @@ def test_mixed_documents_are_whole_or_cut_between_words(sample):
     mixed = mixing.mixed_documents(sample)
     assert mixed.columns == sample.columns
     assert all(r.text in texts[r.doc_id] for r in mixed.collect())
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_stay_apart(spark):
+    # made-up documents
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a"), "s"), (None, text("b"), "s"), (1, text("c"), "s"), (1, text("d"), "s"), (2, text("e"), "s"), (2, text("e"), "s"),
+            (3, text("e"), "s"), (None, text("e"), "s"), (None, text("f"), None), (None, text("f"), None)]
+    docs = spark.createDataFrame([(*r, "en", len(r[1])) for r in rows], "doc_id long, text string, source string, lang string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    expected = sorted([(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (None, text("f"))], key=str)
+    assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == expected
+    sizes = mixing.document_sizes(docs)
+    assert sizes.count() == len(rows) and sizes.agg(F.sum("size")).first()[0] == 40 * len(rows)
+    mixed = mixing.mixed_documents(docs, weights=(1,), max_repeats=1).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 40 * len(rows) and {r.text for r in mixed} == {r[1] for r in rows}
