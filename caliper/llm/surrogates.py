@@ -35,10 +35,19 @@ SYLLABLES = {
     "cyrillic": "ба бе бо да де до га го ка ке ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то ва ве во за зо".split(),
 }
 
+#: Phone numbers as they are written inside a country, one separator throughout.
+NATIONAL_PHONES = (
+    r"(?:1-)?[2-9]\d{2}-\d{3}-\d{4}", r"(?:1\.)?[2-9]\d{2}\.\d{3}\.\d{4}", r"(?:1 )?[2-9]\d{2} [2-9]\d{2} \d{4}",
+    r"0[1-9](?: \d{2}){4}", r"0[1-9](?:\.\d{2}){4}", r"0[1-9](?:-\d{2}){4}", r"0[1-9]\d{8,9}",
+    r"\(?0[1-9]\d{1,4}\)?(?: ?/ ?|[ -])\d{3,8}(?:[ -]\d{2,4}){0,3}", r"[6-9]\d{2}(?: \d{2}){3}",
+)
+
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "phone": r"(?<![\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{N}+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"(?<![\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{N}+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+             rf"|(?<![\p{{L}}\p{{N}}+/:(-])(?<!\d[. ])(?:{'|'.join(NATIONAL_PHONES)})(?![\p{{L}}\p{{N}}]|[ .:/-]\d)",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?:[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{1,4}){7}|[23Ff][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\p{N}:])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
@@ -49,6 +58,9 @@ KINDS = {
 """What counts as personal data, in order of precedence."""
 
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+POSSESSIVE = "['’]s?$"
+CAPITALISED = rf"(?<!\p{{L}}){_NAME}(?: {_NAME})+"
+"""Words in which names without a title are sought."""
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -94,8 +106,8 @@ def _email(value: Column, digest: Column, attempt: Column) -> Column:
 
 
 def _phone(value: Column, digest: Column) -> Column:
-    """The country code stays, all other digits change."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code or leading zero stays, all other digits change."""
+    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\(?0", 0)
     return F.concat(code, _same_format(F.substr(value, F.length(code) + 1), digest))
 
 
@@ -103,6 +115,12 @@ def _ip(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_number(digest, i * 3) % 254 + 1).cast("string")), ".")
 
 
+def _ipv6(value: Column, digest: Column) -> Column:
+    """An address in the range reserved for documentation."""
+    out = F.concat(F.lit("2001:db8:"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.lower(F.hex(_number(digest, i * 4)))), ":"))
+    return F.when(value.rlike("[A-F]"), F.upper(out)).otherwise(out)
+
+
 def _syllables(script: str, digest: Column, last: Column) -> Column:
     """Syllables 0 to ``last`` of a digest, as an array."""
     return F.transform(F.sequence(F.lit(0), last), lambda i: _pick(SYLLABLES[script], _number(digest, i * 3)))
@@ -144,7 +162,7 @@ def surrogate(kind: Column, value: Column, female: Column, attempt: Column, key:
     """The replacement that the ``attempt``-th draw gives a value; names are given in small letters, without title."""
     digest = _digest(key, kind, F.lower(value), attempt)  # spellings in other case stay linked
     return (F.when(kind == "email", _email(value, digest, attempt)).when(kind == "phone", _phone(value, digest))
-            .when(kind == "ip", _ip(value, digest)).when(kind == "name", _name(value, female, key, attempt))
+            .when(kind == "ipv6", _ipv6(value, digest)).when(kind == "ip", _ip(value, digest)).when(kind == "name", _name(value, female, key, attempt))
             .when(kind == "secret", _same_format(value, digest, "abcdef")).otherwise(_same_format(value, digest)))
 
 
@@ -191,10 +209,31 @@ def assign(values: DataFrame, key: str) -> DataFrame:
             .select("value", "kind", F.when(F.col("kind") == "name", named).otherwise(F.col("surrogate")).alias("surrogate")))
 
 
+def _full_names(chosen: DataFrame) -> DataFrame:
+    """Rows (name, new): full names that the corpus shows with a title, in small letters, and their surrogates."""
+    bare = lambda c: F.regexp_replace(c, r"^[^ ]+ ", "")
+    name = F.lower(bare(F.col("value")))
+    plain = F.regexp_replace(name, POSSESSIVE, "")
+    return (chosen.where(F.col("kind") == "name").where(name.contains(" "))
+            .groupBy(plain.alias("name")).agg(F.min(F.struct(name != plain, F.initcap(bare(F.col("surrogate"))).alias("new")))["new"].alias("new")))
+
+
+def _untitled(texts: DataFrame, text: Column, keys: list[str], names: DataFrame) -> DataFrame:
+    """Rows (*keys, __names): the names of ``names`` in each text as it spells them, longest first, with surrogates."""
+    words = F.split("run", " ")
+    windows = F.flatten(F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.array(F.slice(words, i, 2), F.slice(words, i, 3))))
+    spelled = (texts.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(CAPITALISED), F.lit(0))).alias("run"))
+               .select(*keys, F.explode(F.transform(windows, lambda w: F.regexp_replace(F.array_join(w, " "), POSSESSIVE, ""))).alias("old")))
+    found = spelled.withColumn("name", F.lower("old")).join(names, "name").select(
+        *keys, F.struct(F.length("old").alias("size"), "old", _in_case_of(F.col("old"), F.col("new")).alias("new")).alias("n"))
+    return found.groupBy(*keys).agg(F.sort_array(F.collect_set("n"), asc=False).alias("__names"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected value in ``text`` replaced, and the number of replacements per row.
 
-    Only texts with personal data are shuffled; the others pass through where they are read.
+    Full names that the corpus shows with a title are replaced without one too. Only texts that may hold
+    personal data are shuffled; the others pass through where they are read.
     """
     t = F.col(text)
     same_text = [F.xxhash64(t).alias("__text_a"), F.xxhash64(F.lit("b"), t).alias("__text_b")]
@@ -205,10 +244,26 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     chosen = assign(mentions.select("value").distinct(), key)
     by_text = stored(mentions.join(chosen, "value").groupBy(*keys).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda m: m["surrogate"]).alias("__new")))
+    names = stored(_full_names(chosen))
+    keyed = lambda some: docs.where(some).withColumns(dict(zip(keys, same_text)))
+    if names.isEmpty():
+        joined = keyed(has).join(by_text, keys).withColumn("__names", F.array().cast("array<struct<size:int,old:string,new:string>>"))
+    else:
+        has = has | F.coalesce(t.rlike(CAPITALISED), F.lit(False))
+        untitled = stored(_untitled(keyed(has), t, keys, names))
+        joined = keyed(has).join(by_text, keys, "left").join(untitled, keys, "left")
     rest = F.split(t, PATTERN)
-    woven = F.array_join(F.flatten(F.zip_with(rest, F.col("__new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = (docs.where(has).withColumns(dict(zip(keys, same_text))).join(by_text, keys)
-               .withColumn("n_replaced", F.size("__new").cast("long")).withColumn(text, woven))
+    new = F.coalesce("__new", F.array().cast("array<string>"))
+    woven = F.array_join(F.flatten(F.zip_with(rest, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+    def without(done: Column, name: Column) -> Column:
+        old = F.concat(F.lit(r"(?<!\p{L})"), name["old"], F.lit(r"(?!-?\p{L})"))
+        return F.struct(F.regexp_replace(done["text"], old, name["new"]).alias("text"),
+                        (done["n"] + F.regexp_count(done["text"], old)).alias("n"))
+
+    start = F.struct(F.when(F.col("__new").isNull(), t).otherwise(woven).alias("text"), F.size(new).alias("n"))
+    changed = (joined.withColumn("__done", F.aggregate(F.coalesce("__names", F.array().cast("array<struct<size:int,old:string,new:string>>")), start, without))
+               .withColumn("n_replaced", F.col("__done")["n"].cast("long")).withColumn(text, F.col("__done")["text"]))
     columns = [c for c in docs.columns if c != "n_replaced"] + ["n_replaced"]
     return (docs.where(~has).withColumn("n_replaced", F.lit(0).cast("long")).select(*columns)
             .unionByName(changed.select(*columns)))

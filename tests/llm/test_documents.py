@@ -173,6 +173,20 @@ def test_surrogates_stay_distinct(spark):
     assert len({r.surrogate for r in chosen}) == 3000 and not {r.surrogate for r in chosen} & {r.value for r in chosen}
 
 
+def test_national_phones_ipv6_and_untitled_names(spark):
+    # made-up people, numbers and addresses
+    hidden = ["212-555-0143", "212.555.0143", "06 12 34 56 78", "030 1234567", "2001:db9::8a2e:370:7334", "fe80:0:0:0:1:2:3:4"]
+    kept = ["on 01.02.2025 10:30", "std::string a::b 12:30:45", "version 1.2.3", "Jane Miller", "2025-01-02", "1 234 567 890"]
+    texts = [*hidden, *kept, "Mr. John Smith met Yesterday John Smith's friend", "JOHN SMITH and John Smith-Jones", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [(r.text, r.n_replaced) for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    assert all(n == 1 and new != old for (new, n), old in zip(out, hidden))
+    assert out[6:12] == [(t, 0) for t in kept] and out[14] == (None, 0)
+    name = re.fullmatch(r"Mr\. (\w+ \w+) met Yesterday (\w+ \w+)'s friend", out[12][0])
+    assert name[1] == name[2] != "John Smith" and out[12][1] == 2
+    assert out[13] == (f"{name[1].upper()} and John Smith-Jones", 1)
+
+
 @pytest.mark.parametrize("form", ["Mr. Ab%s Smith", "Dr Ab%s Ab%s SMITH", "госпожа Аб%s Иванова"])
 def test_any_number_of_given_names_under_one_surname(spark, form):
     # made-up people, each with and without a dot behind the title
