@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caliper.llm import bpe, mixing, ngram_model, pivot_search, quality, simhash, surrogates, unigram_counts
+from caliper.llm import bpe, mixing, ngram_model, pivot_search, quality, ranked_search, simhash, surrogates, unigram_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigram log probability of every document; one document in five is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return ngram_model.score(_table(spark, data_dir, "documents"), ~held_out)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents of highest lexical score for every benchmark item."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
