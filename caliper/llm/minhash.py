@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm.storage import small_batches
+from caliper.llm.words import slices
 
 BINS = 512
 """Bins of a fingerprint: an estimated likeness is off by 0.02 on average."""
@@ -42,33 +43,43 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(33)
 
 
-def _shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
-    """One hash for each run of ``shingle`` words. Words are parted by ASCII white space; A-Z count as lower case."""
-    words = text.lower().split()
-    digest = xxhash.xxh3_64_intdigest
-    hashes = np.fromiter(map(digest, words), np.uint64, len(words))
-    width = min(shingle, len(words))
-    out = np.zeros(len(words) - width + (width > 0), np.uint64)
-    for k in range(width):
-        out = _mixed(out + hashes[k:len(words) - width + 1 + k])
-    return out
-
-
-def fingerprint(text: bytes, shingle: int = SHINGLE, bins: int = BINS) -> np.ndarray:
-    """The packed fingerprint of a text in UTF-8."""
-    hashes = _shingle_hashes(text, shingle)
-    if not len(hashes):
-        return np.zeros(bins // EACH, np.int64)
-    place, least = (hashes % np.uint64(bins)).astype(np.int64), np.full(bins, np.iinfo(np.uint64).max)
+def _shingles(texts: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``shingle`` words, and the number of its text.
+
+    Words are parted by ASCII white space; A-Z count as lower case.
+    """
+    words = [text.lower().split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    text, ends = np.repeat(np.arange(len(texts)), sizes), np.repeat(np.cumsum(sizes), sizes)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for of in words for w in of), np.uint64, len(text))
+    at = np.arange(len(text))
+    start = np.flatnonzero((at + shingle <= ends) | (at == ends - sizes[text]))
+    out = np.zeros(len(start), np.uint64)
+    for k in range(shingle):
+        inside = start + k < ends[start]
+        out[inside] = _mixed(out[inside] + hashes[start[inside] + k])
+    return out, text[start]
+
+
+def fingerprints(texts: list[bytes], shingle: int = SHINGLE, bins: int = BINS) -> np.ndarray:
+    """The packed fingerprints of texts in UTF-8, one row each."""
+    hashes, text = _shingles(texts, shingle)
+    least = np.full(len(texts) * bins, np.iinfo(np.uint64).max)
+    place = text * bins + (hashes % np.uint64(bins)).astype(np.int64)
     np.minimum.at(least, place, hashes // np.uint64(bins))
-    filled = np.bincount(place, minlength=bins) > 0
-    source, empty, attempt = np.arange(bins), np.flatnonzero(~filled), 0
+    filled = np.zeros(len(least), bool)
+    filled[place] = True
+    source, attempt = np.arange(len(least)), 0
+    worded = filled.reshape(-1, bins).any(axis=1)
+    empty = np.flatnonzero(~filled & np.repeat(worded, bins))
     while len(empty):
         attempt += 1
-        source[empty] = _mixed(empty.astype(np.uint64) + np.uint64(attempt * bins)) % np.uint64(bins)
+        turn = (_mixed(np.arange(bins, dtype=np.uint64) + np.uint64(attempt * bins)) % np.uint64(bins)).astype(np.int64)
+        source[empty] = empty - empty % bins + turn[empty % bins]
         empty = empty[~filled[source[empty]]]
-    low = (_mixed(least[source] * np.uint64(bins) + np.arange(bins, dtype=np.uint64)) & np.uint64((1 << BITS) - 1)).reshape(-1, EACH)
-    return (low << np.arange(0, 64, BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
+    held = least[source].reshape(-1, bins) * np.uint64(bins) + np.arange(bins, dtype=np.uint64)
+    low = np.where(worded[:, None], _mixed(held) & np.uint64((1 << BITS) - 1), 0).astype(np.uint64).reshape(len(texts), -1, EACH)
+    return (low << np.arange(0, 64, BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str], shingle: int = SHINGLE, bins: int = BINS) -> DataFrame:
@@ -81,12 +92,11 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], shingle: int = SHI
     kept = [c for c in docs.columns if c not in texts and c not in texts.values()]
 
     def of(column: pa.Array) -> pa.Array:
-        packed = [fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle, bins) for t in column]
-        flat = pa.array(np.concatenate(packed) if packed else np.zeros(0, np.int64))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(packed) + 1) * (bins // EACH), pa.int32()), flat)
+        packed = fingerprints([t.as_buffer().to_pybytes() if t.is_valid else b"" for t in column], shingle, bins)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * (bins // EACH), pa.int32()), pa.array(packed.ravel()))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *map(of, batch.columns[len(kept):])],
                                              names=[*kept, *texts.values()])
 

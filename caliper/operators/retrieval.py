@@ -95,7 +95,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int, doc_id: str = "doc_id", q
     return ranked.select(q_id, F.col("rank").cast("int"), doc_id, "score")
 
 
-def _best(q: np.ndarray, d: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_per_query(q: np.ndarray, d: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best distinct documents of each query, from parallel arrays of query, document and score."""
     order = np.lexsort((d, q))
     q, d, score = q[order], d[order], score[order]
@@ -128,7 +128,7 @@ def _local_candidates(docs: DataFrame, bq, k: int, doc_id: str, q_id: str) -> Da
                     else:
                         qi, di = np.nonzero(np.ones_like(S, dtype=bool))
                     new = (qi, dids[di], S[qi, di])
-                    best[t] = _best(*(np.concatenate(pair) for pair in zip(held, new)), k)
+                    best[t] = best_per_query(*(np.concatenate(pair) for pair in zip(held, new)), k)
         for t, (q, d, score) in enumerate(best):
             yield pd.DataFrame({q_id: qids[t * TILE + q], doc_id: d, "score": score})
 

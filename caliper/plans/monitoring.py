@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version
-from caliper.operators import fairness, metrics
+from caliper.operators import fairness, isotonic, metrics
 from caliper.operators.classifier import threshold
 from caliper.operators.cohort import latest_per_key
 from caliper.operators.util import attach
-from caliper.plans.inputs import prediction_log, scored_outcomes
+from caliper.plans.inputs import prediction_log, production, scored_outcomes
 from caliper.session import checkpoint, job_dir
 from caliper.sources import snapshot
 from caliper.sources.reports import read_csv, write_csv
@@ -176,3 +176,41 @@ def expected_calibration_error_by_month(spark: SparkSession, data_dir: str, bins
         F.count(F.lit(1)).alias("n"), F.sum("y_score").alias("_s"), F.sum(F.col("label").cast("double")).alias("_y"))
     return per_bin.groupBy("model_version", "month").agg(
         F.sum("n").alias("n"), (F.sum(F.abs(F.col("_y") - F.col("_s"))) / F.sum("n")).alias("ece"))
+
+
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version's recalibration table: the observed readmission rate of every run of scores.
+
+    Class-balanced training inflates scores; ``isotonic.recalibrated`` applies the stored table to
+    new ones.
+    """
+    path = job_dir(spark, "score_recalibration", data_dir) + "/runs"
+    isotonic.isotonic_runs(scored_outcomes(spark, data_dir, with_time=False), ["model_version"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def site_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Expected calibration error per hospital site and model version: the count-weighted mean gap between
+    score and readmission rate over ``bins`` equal-width bins. Scores outside [0, 1] are left out.
+
+    Scores run too high where ``mean_score`` exceeds ``readmission_rate``.
+    """
+    rows = scored_outcomes(spark, data_dir, ["site_code"], with_time=False).where(F.col("y_score").between(0, 1))
+    keys = ["site_code", "model_version"]
+    # the largest edge that does not exceed the score; multiplying by the number of bins could round across an edge
+    edges = F.array(*[F.lit(b / bins) for b in range(1, bins)])
+    per_bin = rows.groupBy(*keys, F.size(F.filter(edges, lambda edge: edge <= F.col("y_score"))).alias("bin")).agg(
+        F.count("*").alias("n"), F.sum("y_score").alias("scores"), F.sum("label").alias("positives"))
+    return per_bin.groupBy(*keys).agg(
+        F.sum("n").alias("n"), (F.sum("scores") / F.sum("n")).alias("mean_score"),
+        (F.sum("positives") / F.sum("n")).alias("readmission_rate"),
+        (F.sum(F.abs(F.col("scores") - F.col("positives"))) / F.sum("n")).alias("ece"))
+
+
+def unscored_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production patients without a usable score of any version, and how many scorings of them failed."""
+    logged = prediction_log(spark, data_dir, ["patient_id", "y_score"]).groupBy("patient_id").agg(
+        F.count("*").alias("failed_scores"), F.count("y_score").alias("usable"))
+    patients = production(spark, data_dir, ["site_code", "recorded_at"])
+    return (patients.join(logged, "patient_id", "left").where(F.coalesce("usable", F.lit(0)) == 0)
+            .select("patient_id", "site_code", "recorded_at", F.coalesce("failed_scores", F.lit(0)).alias("failed_scores")))

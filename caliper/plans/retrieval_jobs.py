@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caliper.functions import vectors
 from caliper.functions.clean import id_set, tokens
-from caliper.operators import retrieval
+from caliper.operators import keyword, retrieval
 from caliper.operators.util import materialize_small
 from caliper.session import checkpoint, job_dir
 from caliper.sources.reports import write_csv, write_json, write_json_map_lines
@@ -191,3 +191,17 @@ def text_embedding(spark: SparkSession, data_dir: str, dim: int = retrieval.DIM)
     docs = load(spark, data_dir, "rag_docs")
     qa = load(spark, data_dir, "rag_qa")
     return embed.embed_texts(docs, "doc_id", "text", qa, "q_id", "question", dim=dim)
+
+
+def keyword_retrieval_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best documents for every question by the words they share (BM25), scored like the embedding retrieval.
+
+    The yardstick that retrieval by embeddings must beat.
+    """
+    index = job_dir(spark, "keyword_retrieval_results", data_dir) + "/index"
+    docs = load(spark, data_dir, "rag_docs")
+    keyword.build_index(docs.select("doc_id", F.concat_ws(" ", F.coalesce("title", F.lit("")), "text").alias("text")), index)
+    qa = load(spark, data_dir, "rag_qa")
+    lists = retrieval.ranked_lists(keyword.search(qa, index, 3), name="top3_doc_ids")
+    scored = retrieval.score_lists(qa.select("q_id", "gt_doc_ids"), lists, list_col="top3_doc_ids")
+    return scored.select("q_id", "top3_doc_ids", F.col("_recall").alias("recall_at_3"), F.col("_exact").alias("exact_match"))

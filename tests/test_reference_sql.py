@@ -62,6 +62,8 @@ JOBS = {
     "calibration_by_version": monitoring.calibration_by_version,
     "latency_host_outliers": latency_reports.latency_host_outliers,
     "expected_calibration_error_by_month": monitoring.expected_calibration_error_by_month,
+    "site_calibration": monitoring.site_calibration,
+    "unscored_patients": monitoring.unscored_patients,
     "psi_band_changes_by_month": drift_reports.psi_band_changes_by_month,
 }
 
