@@ -7,7 +7,10 @@ Markers belong to the input files as they are: when those change, all tasks run
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caliper.plans import drift_reports, latency_reports, retrieval_jobs, training_jobs
 from caliper.session import job_dir
@@ -36,3 +39,29 @@ def audit_all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
         fs.write_text(spark, marker, "done")
         status.append((task, output, "done"))
     return spark.createDataFrame(status, "task string, output string, status string")
+
+
+def _figures(report: DataFrame, name: str, figures: dict[str, Column], of: str | None = None) -> DataFrame:
+    """Rows (report, metric, value) of a report's columns; ``of`` names a column that tells its rows apart."""
+    metric = lambda m: F.lit(m) if of is None else F.concat(of, F.lit("." + m))
+    rows = [F.struct(F.lit(name).alias("report"), metric(m).alias("metric"), c.cast("double").alias("value")) for m, c in figures.items()]
+    return report.select(F.explode(F.array(*rows)).alias("f")).select("f.*")
+
+
+def audit_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that the five audit tasks report, as rows (report, metric, value).
+
+    The tasks read the tables in the format they were received in (see ``sources.tables``) and write
+    their reports as JSON.
+    """
+    named = lambda *columns: {c: F.col(c) for c in columns}
+    metrics, fair = training_jobs.training_reports(spark, data_dir)
+    cells = {c: F.col("confusion_matrix")[i][j] for c, i, j in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))}
+    shift = drift_reports.cohort_drift_report(spark, data_dir)
+    return reduce(DataFrame.unionByName, [
+        _figures(metrics, "metrics", named("roc_auc", "f1", "brier", "n_train", "n_test") | cells),
+        _figures(fair, "fairness", named(*fair.columns)),
+        _figures(shift, "drift", named(*shift.columns)),
+        _figures(retrieval_jobs.rag_retrieval_metrics(spark, data_dir), "rag_results", named("recall_at_3", "exact_match")),
+        _figures(latency_reports.retrieval_latency_report(spark, data_dir), "latency", named("avg_ms_per_query", "p95_ms_per_query"), of="op"),
+    ])

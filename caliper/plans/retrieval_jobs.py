@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from caliper.functions import vectors
 from caliper.functions.clean import id_set, tokens
 from caliper.operators import keyword, retrieval
-from caliper.operators.util import materialize_small
+from caliper.operators.util import attach, materialize_small
 from caliper.session import checkpoint, job_dir
-from caliper.sources.reports import write_csv, write_json, write_json_map_lines
+from caliper.sources.reports import write_csv, write_json_map_lines, write_json_object
 from caliper.sources.tables import load
 
 
@@ -47,16 +47,27 @@ def rag_retrieval_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return res
 
 
-def rag_retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean Recall@3 and exact-match rate over labelled questions; writes the retrieval report as JSON."""
+def _report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(results per question, their means in one row); also written as one JSON report."""
     res = checkpoint(_results(spark, data_dir, _docs(spark, data_dir), _queries(spark, data_dir)))
     summary = materialize_small(res.agg(
         F.avg("recall_at_3").alias("recall_at_3"), F.avg("exact_match").cast("double").alias("exact_match"),
         F.count("recall_at_3").alias("n_queries")))
-    out = job_dir(spark, "rag_retrieval", data_dir)
-    write_json_map_lines(res, "q_id", "top3_doc_ids", out + "/top3_doc_ids_by_qid")
-    write_json(summary, out + "/summary.json")
-    return summary
+    figures = summary.select("recall_at_3", "exact_match").first().asDict()
+    write_json_object(res, "q_id", "top3_doc_ids", "top3_doc_ids_by_qid", figures,
+                      job_dir(spark, "rag_retrieval", data_dir) + "/rag_results.json")
+    return res, summary
+
+
+def rag_retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Recall@3 and exact-match rate over labelled questions; writes the retrieval report as JSON."""
+    return _report(spark, data_dir)[1]
+
+
+def retrieval_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question's top-3 list beside the overall Recall@3 and exact-match rate, as in the JSON report it writes."""
+    res, summary = _report(spark, data_dir)
+    return attach(res.select("q_id", "top3_doc_ids"), summary.select("recall_at_3", "exact_match"), [])
 
 
 def cosine_retrieval_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,13 +164,31 @@ def unweighted_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def smoker_fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive and true-positive rates of the balanced model's test predictions by smoking status."""
-    rows, _, preds, out = _model_job(spark, data_dir, balanced=True)
+def _fairness_row(rows: DataFrame, preds: DataFrame) -> DataFrame:
     joined = preds.join(rows.select("patient_id", "smoker"), "patient_id")
     rates = fairness.group_rates(joined, [], "smoker", groups=[0, 1], label="y_true")
-    report = materialize_small(fairness.two_group_report(rates, [], "smoker").select(
+    return fairness.two_group_report(rates, [], "smoker").select(
         "demographic_parity_diff", "equal_opportunity_diff", "positive_rate_smoker_0", "positive_rate_smoker_1",
-        "tpr_smoker_0", "tpr_smoker_1"))
+        "tpr_smoker_0", "tpr_smoker_1")
+
+
+def smoker_fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and true-positive rates of the balanced model's test predictions by smoking status."""
+    rows, _, preds, out = _model_job(spark, data_dir, balanced=True)
+    report = materialize_small(_fairness_row(rows, preds))
     write_json(report, out + "/fairness.json")
     return report
+
+
+def training_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The metrics and the fairness report of one fit of the balanced model.
+
+    Writes both as JSON, the test predictions as CSV ordered by patient_id, and the parameter table.
+    """
+    rows, params, preds, out = _model_job(spark, data_dir, balanced=True)
+    preds = checkpoint(preds)
+    write_csv(preds.orderBy("patient_id"), out + "/predictions.csv")
+    reports = materialize_small(_metrics_row(rows, params, preds)), materialize_small(_fairness_row(rows, preds))
+    for report, name in zip(reports, ("metrics", "fairness")):
+        write_json(report, f"{out}/{name}.json")
+    return reports

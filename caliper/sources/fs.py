@@ -7,6 +7,10 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
+UNFINISHED = ".inprogress"
+"""Added to the name of a file that is still being written."""
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -27,15 +31,39 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or pointer file atomically (write to a side name, then rename)."""
     hpath, fs = _path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
-    out = fs.create(tmp, True)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path + UNFINISHED), True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    hadoop = jvm.org.apache.hadoop.fs
+    _finish(spark, path)
+
+
+def join_parts(spark: SparkSession, before: str, folder: str, after: str, path: str) -> None:
+    """Write one file: a text, the part files of ``folder`` in order of their names, and another text.
+
+    The parts are streamed, one after another; the file takes its name when it is whole.
+    """
+    hpath, fs = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    parts = sorted(str(f.getPath()) for f in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)) if f.getPath().getName().startswith("part-"))
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path + UNFINISHED), True)
+    out.write(bytearray(before.encode("utf-8")))
+    for part in parts:
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 16, False)
+        stream.close()
+    out.write(bytearray(after.encode("utf-8")))
+    out.close()
+    _finish(spark, path)
+
+
+def _finish(spark: SparkSession, path: str) -> None:
+    """Give a file that was written under a side name its own name, replacing what is there."""
+    hpath, fs = _path(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
     overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
     hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
-        fs.makeQualified(tmp), fs.makeQualified(hpath), overwrite)
+        fs.makeQualified(hadoop.Path(path + UNFINISHED)), fs.makeQualified(hpath), overwrite)
 
 
 def content_tag(spark: SparkSession, folder: str) -> str:

@@ -1,8 +1,9 @@
 """Typed access to the project's tables.
 
 Each table is stored as Parquet under ``<data_dir>/<name>.parquet`` (a file or a folder of part
-files). Tables are always read under the explicit schemas below, so a producer that changes a type
-fails the read instead of silently changing results.
+files), or as it was received: ``<name>.csv`` with a header line, embeddings as a float32 matrix
+``<name>.npy`` with the ids of its rows in ``<name>_ids.csv``. Tables are always read under the explicit
+schemas below, so a producer that changes a type fails the read instead of silently changing results.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from caliper.sources import fs
+from caliper.sources import fs, npy_shards
+from caliper.sources.reports import read_csv
 
 FEATURES = [
     "age", "bmi", "systolic_bp", "diastolic_bp", "hba1c",
@@ -58,6 +60,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES = list(SCHEMAS)
 
+FREE_TEXT = ["rag_docs", "rag_qa"]
+"""Tables whose fields may hold line breaks, so that their CSV files can't be cut at any line."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -70,8 +75,17 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table under its declared schema (and pin the session to UTC, see ``use_utc``)."""
+    """Read one table under its declared schema (and pin the session to UTC, see ``use_utc``).
+
+    A Parquet table is preferred to received files of the same name.
+    """
     use_utc(spark)
+    received = f"{data_dir.rstrip('/')}/{name}"
+    if not fs.exists(spark, table_path(data_dir, name)):
+        if fs.exists(spark, received + ".csv"):
+            return read_csv(spark, received + ".csv", SCHEMAS[name], multi_line=name in FREE_TEXT)
+        if fs.exists(spark, received + ".npy"):
+            return npy_shards.read_matrix(spark, received + ".npy", received + "_ids.csv", SCHEMAS[name].fieldNames()[0])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
