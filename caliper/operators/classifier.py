@@ -98,20 +98,43 @@ def parameter_table(preproc: DataFrame, features: list[str], coefs: list[float],
     return coef_df.join(preproc, "term", "left").select("term", "fill", "mean", "scale", "coef")
 
 
-def score(rows: DataFrame, params: DataFrame, features: list[str], score_col: str = "y_score") -> DataFrame:
-    """Add the model's probability of class 1: ``1 / (1 + exp(-(intercept + sum coef * z)))``.
+def _weighed(rows: DataFrame, params: DataFrame, features: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """``rows`` beside the parameters, and what each feature adds to the logit, ``coef * z``.
 
     The parameter table (one row per term) is pivoted to one row and broadcast to every row.
     """
     terms = features + ["intercept"]
     wide = params.groupBy().pivot("term", terms).agg(F.first(F.struct("fill", "mean", "scale", "coef")))
     j = attach(rows, wide.select(*[F.col(t).alias(f"_p_{t}") for t in terms]), [])
-    logit: Column = F.col("_p_intercept.coef")
+    parts = {}
     for f in features:
         p = f"_p_{f}"
         z = (F.coalesce(nan_to_null(f), F.col(p + ".fill")) - F.col(p + ".mean")) / F.col(p + ".scale")
-        logit = logit + F.col(p + ".coef") * z
-    return j.select(*rows.columns, (1.0 / (1.0 + F.exp(-logit))).alias(score_col))
+        parts[f] = F.col(p + ".coef") * z
+    return j, parts
+
+
+def _probability(parts: dict[str, Column]) -> Column:
+    logit: Column = F.col("_p_intercept.coef")
+    for part in parts.values():
+        logit = logit + part
+    return 1.0 / (1.0 + F.exp(-logit))
+
+
+def score(rows: DataFrame, params: DataFrame, features: list[str], score_col: str = "y_score") -> DataFrame:
+    """Add the model's probability of class 1: ``1 / (1 + exp(-(intercept + sum coef * z)))``."""
+    j, parts = _weighed(rows, params, features)
+    return j.select(*rows.columns, _probability(parts).alias(score_col))
+
+
+def explain(rows: DataFrame, params: DataFrame, features: list[str], score_col: str = "y_score") -> DataFrame:
+    """Like ``score``, with ``contributions``: what each feature adds to the score's logit, as (feature, contribution).
+
+    Together with the intercept the contributions add up to the logit.
+    """
+    j, parts = _weighed(rows, params, features)
+    each = [F.struct(F.lit(f).alias("feature"), part.alias("contribution")) for f, part in parts.items()]
+    return j.select(*rows.columns, _probability(parts).alias(score_col), F.array(*each).alias("contributions"))
 
 
 def threshold(score_col: Column | str = "y_score", t: float = THRESHOLD) -> Column:

@@ -9,16 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caliper.operators import classifier, drift, fingerprint
+from caliper.operators import classifier, drift, fingerprint, table_digest
 from caliper.operators.cohort import DOUBLE_COLUMNS, nan_as_null, split_valid
 from caliper.operators.retrieval import valid_vectors
 from caliper.operators.util import attach, materialize_small
 from caliper.plans import training_jobs
 from caliper.plans.inputs import baseline, production
 from caliper.session import job_dir
-from caliper.sources import fs, npy_shards, snapshot
+from caliper.sources import fs, inference, npy_shards, snapshot
 from caliper.sources.reports import read_csv, write_csv, write_json
-from caliper.sources.tables import FEATURES, SCHEMAS, TABLES, load, table_path
+from caliper.sources.tables import FEATURES, SCHEMAS, TABLES, load, table_path, use_utc
 
 
 def _validated(spark, data_dir):
@@ -83,11 +83,11 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                 .option("recursiveFileLookup", "true").load(path)
         else:
             files = spark.read.format("binaryFile").load(path)
-        info = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("bytes"),
-                            F.sha2("content", 256).alias("sha256"))
-        counts = spark.read.parquet(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file")) \
-            .groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(info.join(counts, "file", "left").select(F.lit(t).alias("table"), "file", "bytes", "sha256",
+        # whole paths, for partition folders may hold files of the same name
+        info = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
+                            F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+        counts = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(info.join(counts, "path", "left").select(F.lit(t).alias("table"), "file", "bytes", "sha256",
                                                               F.coalesce("rows", F.lit(0)).alias("rows")))
     manifest = parts[0]
     for p in parts[1:]:
@@ -147,3 +147,36 @@ def production_batch_scoring(spark: SparkSession, data_dir: str, batches: int =
         scored.write.mode("overwrite").parquet(f"{out}/predictions/batch={b:05d}")
         fs.write_text(spark, marker, str(batches))
     return spark.read.parquet(f"{out}/predictions").select("patient_id", "y_score", "y_pred")
+
+
+def patient_risk_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
+    """Every current production patient's score and the features that raise it most, the strongest first.
+
+    Features that lower the score are no reasons; equal contributions go by name.
+    """
+    params = materialize_small(training_jobs.readmission_model_parameters(spark, data_dir))
+    explained = classifier.explain(production(spark, data_dir, FEATURES), params, FEATURES)
+    raising = F.filter("contributions", lambda c: c["contribution"] > 0)
+    strongest = F.array_sort(F.transform(raising, lambda c: F.struct((-c["contribution"]).alias("rank"), c["feature"].alias("feature"))))
+    return explained.select("patient_id", "y_score", F.slice(F.transform(strongest, lambda c: c["feature"]), 1, reasons).alias("reasons"))
+
+
+def input_table_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and additive digest of every input table, to compare runs and copies of any size."""
+    found = [(t, *table_digest.additive_digest(load(spark, data_dir, t))) for t in TABLES]
+    return spark.createDataFrame(found, "table_name string, n_rows long, digest string")
+
+
+def infer_csv_tables(spark: SparkSession, folder: str, names: list[str], out: str) -> DataFrame:
+    """Find the column types of CSV tables ``<folder>/<name>.csv`` from all their rows and store the tables under them.
+
+    Returns (table_name, column_name, data_type, n_missing); the tables go to ``<out>/<name>.parquet``.
+    """
+    use_utc(spark)
+    report = []
+    for name in names:
+        fields = inference.read_fields(spark, f"{folder}/{name}.csv")
+        columns = inference.infer_types(fields).collect()  # a row for each column
+        report += [(name, *c) for c in columns]
+        inference.typed(fields, {c.column_name: c.data_type for c in columns}).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return spark.createDataFrame(report, "table_name string, column_name string, data_type string, n_missing long")

@@ -10,7 +10,7 @@ from caliper.operators import classifier, fairness, metrics, preprocess
 from caliper.operators.cohort import feature_projection, labelled
 from caliper.operators.split import stratified_split as split_rows
 from caliper.operators.util import attach, materialize_small
-from caliper.plans.inputs import baseline
+from caliper.plans.inputs import baseline, production
 from caliper.session import checkpoint, job_dir
 from caliper.sources.reports import write_csv, write_json
 from caliper.sources.tables import FEATURES
@@ -192,3 +192,27 @@ def training_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     for report, name in zip(reports, ("metrics", "fairness")):
         write_json(report, f"{out}/{name}.json")
     return reports
+
+
+def retrained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After drift: would a model trained on everything known by now do better on the latest month than the current one?
+
+    The current model is fitted on the baseline cohort's train split, the retrained one on all labelled
+    patients of both cohorts recorded before the month; its parameter table is stored. Both score the
+    month's labelled production patients, which influence neither.
+    """
+    columns = [*FEATURES, LABEL, "recorded_at"]
+    produced = checkpoint(labelled(production(spark, data_dir, columns), LABEL).drop("ingested_at"))
+    month = F.lit(produced.agg(F.date_trunc("month", F.max("recorded_at"))).first()[0]).cast("timestamp")
+    known = labelled(baseline(spark, data_dir, columns), LABEL).unionByName(produced)
+    earlier = checkpoint(known.where(month.isNull() | (F.col("recorded_at") < month)).withColumn("part", F.lit("train")))
+    split_baseline = _prepared_split(spark, data_dir)
+    path = job_dir(spark, "retrained_model", data_dir) + "/parameters"
+    models = {"current": (split_baseline, fit(split_baseline)), "retrained": (earlier, _store_params(spark, fit(earlier), path))}
+    test, scored, sizes = produced.where(F.col("recorded_at") >= month), None, None
+    for name, (rows, params) in models.items():
+        one = classifier.score(test, params, FEATURES).select(F.lit(name).alias("model"), F.col(LABEL).alias("label"), "y_score")
+        size = rows.where("part = 'train'").agg(F.lit(name).alias("model"), F.count("*").alias("n_train"))
+        scored, sizes = (one, size) if scored is None else (scored.unionByName(one), sizes.unionByName(size))
+    found = metrics.classification_metrics(scored.withColumn("y_pred", classifier.threshold("y_score")), ["model"])
+    return sizes.join(found, "model", "left").select("model", "n_train", F.coalesce("n", F.lit(0)).alias("n_test"), "roc_auc", "f1", "brier")
