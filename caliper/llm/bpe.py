@@ -5,7 +5,7 @@ word is encoded once, and its ids return to every place where the word stands. D
 each id's piece and joins the pieces.
 
 Null texts are encoded as empty ones. Rows may repeat or lack ids: texts are told apart by their
-hash, and equal texts share their words. Result columns replace input columns of the same name.
+number in a stored table. Result columns replace input columns of the same name.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", decoded: str | N
     the text that the ids stand for, looked up where the ids are put together.
     """
     small_batches(docs.sparkSession)
-    words, key = split_words(F.col(text), tokenizer), F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    words = split_words(F.col(text), tokenizer)
     table = stored(encoded_words(word_table.distinct_words(words, docs), tokenizer))
     frequent = word_table.frequent(table).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     share = docs.sparkSession.sparkContext.broadcast
@@ -133,14 +133,15 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", decoded: str | N
 
     kept = [c for c in docs.columns if c not in ("ids", text, decoded)]
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
-    placed = stored(docs.select(*kept, key.alias("__key"), words.alias("__words"))
-                    .mapInArrow(places, f"{schema}__key binary, __places binary, __words array<string>"))
-    # equal texts name the same words at the same positions, once in the set
+    placed = stored(docs.select(*kept, F.monotonically_increasing_id().alias("__key"), words.alias("__words"))
+                    .mapInArrow(places, f"{schema}__key long, __places binary, __words array<string>"))
     ids_of_others = stored(placed.select("__key", F.posexplode("__words").alias("at", "word"))
                            .join(table.select("word", "ids"), "word").groupBy("__key")
-                           .agg(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"]).alias("__others")))
-    return (placed.drop("__words").join(ids_of_others, "__key", "left").select(*kept, "__places", "__others")
-            .mapInArrow(join_ids, f"{schema}ids array<int>" + (f", `{decoded}` string" if decoded else "")))
+                           .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "ids"))), lambda x: x["ids"]).alias("__others")))
+    # texts of frequent words alone need no others and stay where they are
+    known_only = placed.where(F.size("__words") == 0).select(*kept, "__places", F.lit(None).cast("array<array<int>>").alias("__others"))
+    return (placed.where(F.size("__words") > 0).drop("__words").join(ids_of_others, "__key").select(*kept, "__places", "__others")
+            .unionByName(known_only).mapInArrow(join_ids, f"{schema}ids array<int>" + (f", `{decoded}` string" if decoded else "")))
 
 
 def _column(table: pa.Table, name: str, kind: pa.DataType) -> pa.Array:
