@@ -215,6 +215,7 @@ def near_words(words: DataFrame) -> DataFrame:
         if (sizes.agg(F.max("size")).first()[0] or 0) <= SUBTRIE:
             break
     parts = sizes.select("subtrie", F.ceil(F.col("size") / SUBTRIE).cast("int").alias("parts")).where("parts > 1")
+    parts = F.broadcast(parts)  # a row for so many thousand words at least
     changes = _reach(depth)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
