@@ -173,7 +173,8 @@ def ranks_of(docs: DataFrame, queries: DataFrame, pairs: DataFrame, doc_id: str
     counted = []
     for b in range(n_batches if n_pairs else 0):
         part = scored if n_batches == 1 else scored.where(F.pmod(F.xxhash64(q_id), F.lit(n_batches)) == b)
-        counted.append(_count_ahead(docs, part, doc_id, q_id))
+        ahead = _count_ahead(docs, part, doc_id, q_id)
+        counted.append(ahead if n_batches == 1 else checkpoint(ahead))  # finish this batch before the next one is collected
     if not counted:
         return pairs.withColumn("rank", F.lit(None).cast("long"))
     ahead = counted[0]
@@ -196,15 +197,17 @@ def _count_ahead(docs: DataFrame, part: DataFrame, doc_id: str, q_id: str) -> Da
     def kernel(batches):
         Qm, t, pd_ids, pq_ids = bq.value
         acc = np.zeros(len(t), dtype=np.int64)
-        for b in batches:
-            if len(b) == 0:
-                continue
-            D = np.array([np.asarray(v, dtype=np.float64) for v in b["embedding"]])
-            ids = b[doc_id].to_numpy(dtype=np.int64)
-            R = np.round(Qm @ D.T, TIE_DECIMALS)
-            ahead = (R > t[:, None]) | ((R == t[:, None]) & (ids[None, :] < pd_ids[:, None]))
-            ahead &= ids[None, :] != pd_ids[:, None]  # its own score may round differently here
-            acc += ahead.sum(axis=1)
+        for pdf in batches:
+            for start in range(0, len(pdf), TILE):
+                part = pdf.iloc[start:start + TILE]
+                D = np.array([np.asarray(v, dtype=np.float64) for v in part["embedding"]])
+                ids = part[doc_id].to_numpy(dtype=np.int64)
+                for first in range(0, len(t), TILE):
+                    pairs = slice(first, first + TILE)
+                    R, own = np.round(Qm[pairs] @ D.T, TIE_DECIMALS), pd_ids[pairs, None]
+                    ahead = (R > t[pairs, None]) | ((R == t[pairs, None]) & (ids[None, :] < own))
+                    ahead &= ids[None, :] != own  # its own score may round differently here
+                    acc[pairs] += ahead.sum(axis=1)
         yield pd.DataFrame({q_id: pq_ids, doc_id: pd_ids, "_ahead": acc})
 
     return docs.select(doc_id, "embedding").mapInPandas(kernel, f"{q_id} long, {doc_id} long, _ahead long")
