@@ -8,7 +8,8 @@ with their depth, which is the order of reply.
 
 A message is known by its id, and a quote can only come from a smaller id. Of identical messages the
 first stands for all. Messages without a quote, or whose quotes are found nowhere, start a
-conversation. Null and blank texts quote nothing and are never quoted. Rows that repeat an id share
+conversation. Lines with ``>`` that are found nowhere and that no line announces may be no quote at
+all, such as code, and stay. Null and blank texts quote nothing and are never quoted. Rows that repeat an id share
 one parent; rows without an id stay by themselves, with null conversation, parent and depth 0.
 Result columns replace input columns of the same name.
 """
@@ -27,8 +28,10 @@ from caliper.llm.storage import small_batches, stored
 
 MARKS = r"^(?:>[ \t]?)*"
 #: Lines that announce a quote, as mail programs write them.
-ANNOUNCES = r"^.*\b(?:wrote|schrieb|a écrit|escribió)\s*:\s*$"
-_MARKS, _ANNOUNCES = re.compile(MARKS), re.compile(ANNOUNCES)
+ANNOUNCES = r"^.*\b(?:wrote|schrieb|a écrit|escribió)[ \t]*:[ \t\r]*"
+ANNOUNCED = rf"(?m){ANNOUNCES}\n(?=\s*(?<=\n)>)"
+"""An announcing line with quoted lines behind it. Elsewhere such a line is the author's own."""
+_MARKS, _ANNOUNCES = re.compile(MARKS), re.compile(f"{ANNOUNCES}$")
 
 CONTEXT = 2
 """Quoted levels that tell apart passages of equal words in quotes that were cut short. One that keeps fewer matches by its own words."""
@@ -36,7 +39,7 @@ CONTEXT = 2
 
 def _own_words(text: Column) -> Column:
     """A text without quoted lines and the lines that announce them."""
-    kept = F.filter(F.split(text, r"\r?\n"), lambda line: ~line.startswith(">") & ~line.rlike(ANNOUNCES))
+    kept = F.filter(F.split(F.regexp_replace(text, ANNOUNCED, ""), r"\r?\n"), lambda line: ~line.startswith(">"))
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
@@ -129,8 +132,13 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     found = stored(roots(links).join(links, "message_id").select(F.col("message_id").alias("__id"), "root", "parent_id", "depth"))
     result = ("conversation_id", "parent_id", "depth")
     kept = [c for c in messages.columns if c not in result]
-    # quotes go before the join, so that only a message's own words are shuffled
-    plain = messages.select(*kept).withColumn(text, _own_words(F.col(text)))
+    may_be_none = F.coalesce(F.col(text).rlike("(?m)^>") & ~F.col(text).rlike(ANNOUNCED), F.lit(False))
+    whole = stored(messages.where(may_be_none & F.col(message_id).isNotNull()).select(F.col(message_id).alias("__whole")).distinct()
+                   .join(found, F.col("__whole") == F.col("__id"), "left_anti"))
+    # quotes go before the join with the threads, so that mostly a message's own words are shuffled
+    stays = may_be_none & (F.col("__whole").isNotNull() | F.col(message_id).isNull())
+    plain = (messages.select(*kept).join(whole, F.col(message_id) == F.col("__whole"), "left")
+             .withColumn(text, F.when(stays, F.col(text)).otherwise(_own_words(F.col(text)))))
     return (plain.join(found, F.col(message_id) == F.col("__id"), "left")
             .select(*kept, F.coalesce("root", message_id).alias("conversation_id"), "parent_id",
                     F.coalesce("depth", F.lit(0)).alias("depth")))

@@ -37,14 +37,36 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), found)
 
 
+def _without_dots(url_path: Column) -> Column:
+    """A path with its steps ``.`` and ``..`` carried out."""
+    steps = F.split(F.regexp_replace(url_path, "^/", ""), "/")
+    step = lambda done, s: (F.when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+                            .when(s == ".", done).otherwise(F.concat(done, F.array(s))))
+    found = F.aggregate(steps, F.array().cast("array<string>"), step)
+    found = F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(found, F.array(F.lit("")))).otherwise(found)
+    return F.concat(F.lit("/"), F.array_join(found, "/"))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to, whether it is absolute or relative."""
+    scheme = F.regexp_extract(url, _PARTS, 1)
+    root, query = F.concat(scheme, host(url)), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    target = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_replace(path(url), r"[^/]*$", "")
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_replace(scheme, "//$", ""), link))
+            .when(target.startswith("/"), F.concat(root, _without_dots(target), query))
+            .when(target != "", F.concat(root, _without_dots(F.concat(folder, target)), query))
+            .when(link.startswith("?"), F.concat(root, path(url), link)).otherwise(url))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """Rows (from_url, to_url) for pages whose HTML names a canonical address, absolute or from the root."""
+    """Rows (from_url, to_url) for pages whose HTML names a canonical address."""
     tag = F.regexp_extract("html", r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     link = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    root = F.concat(F.regexp_extract("url", _PARTS, 1), host(F.col("url")))
-    return (pages.where(F.lower("html").contains("canonical")).select(F.col("url").alias("from_url"), link.alias("link"), root.alias("root"))
-            .select("from_url", F.when(F.col("link").startswith("/") & ~F.col("link").startswith("//"), F.concat("root", "link"))
-                    .otherwise(F.col("link")).alias("to_url")))
+    return (pages.where(F.lower("html").contains("canonical"))
+            .select(F.col("url").alias("from_url"), F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link")).where("link <> ''")
+            .select("from_url", resolved(F.col("link"), F.col("from_url")).alias("to_url")))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,7 +101,7 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame) -> DataFrame
     ruled = stored(matching_rules(known, rules))
     aliases = connected_components(links)
     aliases = stored(aliases.unionByName(aliases.select(F.col("component").alias("node"), "component").distinct()))
-    blocked = (aliases.join(ruled.where("verdict = 'block'"), aliases["node"] == ruled["address"]).select("component").distinct())
+    blocked = stored(aliases.join(ruled.where("verdict = 'block'"), aliases["node"] == ruled["address"]).select("component").distinct())
     by_alias = aliases.join(blocked, "component").select(F.col("node").alias("address"), F.lit("block").alias("alias_verdict"))
     verdicts = stored(ruled.join(by_alias, "address", "full").select(
         "address", "rule", F.coalesce("verdict", "alias_verdict").alias("verdict")))

@@ -1,5 +1,7 @@
 """Graphs, searches and threads against brute force, on rows made up for the tests."""
 
+from urllib.parse import urljoin
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,15 @@ def test_block_decisions_reach_aliases(spark):
     assert url_filter.judge(pages.limit(0), rules, redirects.limit(0)).count() == 0
 
 
+def test_canonical_links_are_resolved_like_a_browser_does(spark):
+    pages = ["http://a.org/b/c/d.html?q=1#f", "https://a.org", "http://a.org/", "http://a.org/b/"]
+    links = ["//x.net/y", "page2.html", "../a", "../../../a/./b/..", "/c/../d?x=1", "?p=2", "http://b.org/x", "./", "e/f?g=../h", "."]
+    rows = [(p, f'<LINK rel="canonical" href="{x}">', urljoin(p, x)) for p in pages for x in links]
+    table = spark.createDataFrame(rows, "url string, html string, expected string")
+    got = {(r.from_url, r.to_url) for r in url_filter.canonical_links(table).collect()}
+    assert got == {(p, expected) for p, _, expected in rows}
+
+
 def test_threads_from_nested_quotes(spark):
     # made-up messages
     messages = spark.createDataFrame([
@@ -87,10 +98,20 @@ def test_threads_from_nested_quotes(spark):
     got = {r.message_id: (r.conversation_id, r.parent_id, r.depth, r.text) for r in quote_threads.conversations(messages).collect()}
     assert got == {
         1: (1, None, 0, "Shall we meet?\nOn Monday."), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Where?"), 4: (1, 2, 2, "I answer below."),
-        5: (5, None, 0, None), 6: (6, None, 0, ""), 7: (7, None, 0, "Shall we meet?\nOn Monday."), None: (None, None, 0, ""),
+        5: (5, None, 0, None), 6: (6, None, 0, ""), 7: (7, None, 0, "Shall we meet?\nOn Monday."), None: (None, None, 0, "> Yes."),
         8: (1, 1, 1, "No.")}
 
 
+def test_text_that_is_no_quote_stays(spark):
+    # made-up messages
+    own = ["As Einstein wrote:\nall is relative.", "Try this:\n>>> print(1)\nIt works.", "Bo wrote:", "> \n\n>x", "x" * 200_000 + "\n" * 50_000 + "> y"]
+    rows = [*enumerate(own), (10, "Hello there"), (11, "Fine.\nAs Bo wrote:\nno.\n\nAnn wrote:\r\n\n> Hello\n> there"), (12, "Gone.\nAnn wrote:\n> lost words")]
+    messages = spark.createDataFrame(rows, "message_id long, text string").withColumns({"depth": F.lit("mine"), "hash": F.lit("mine")})
+    got = {r.message_id: r.text for r in quote_threads.conversations(messages).collect()}
+    assert got == dict(enumerate(own)) | {10: "Hello there", 11: "Fine.\nAs Bo wrote:\nno.", 12: "Gone."}
+    assert quote_threads.conversations(messages.limit(0)).count() == 0
+
+
 def test_whole_quotes_tell_apart_conversations_that_share_turns(spark):
     # made-up messages: two conversations with different openings and the same five turns after them
     shared = ["Thanks.", "Sure.", "When?", "Today.", "Fine."]
