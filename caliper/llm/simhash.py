@@ -74,26 +74,32 @@ def _ball(key: Column, width: int, radius: int) -> Column:
     return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda mask: key.bitwiseXOR(mask))
 
 
-def close_pairs(prints: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits.
+def _radii(max_bits: int, segments: int) -> list[int]:
+    """Bits in which each segment may differ, such that two close fingerprints keep within it in at least one."""
+    return [max(0, max_bits - segments + 1 + i) // segments for i in range(segments)]
 
-    With ``segments`` segments one of them differs in at most ``max_bits // segments`` bits. Fewer
-    segments are more selective but have larger balls: choose them so that ``2 ** (64 / segments)``
-    is well above the number of distinct fingerprints.
+
+def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_bits`` bits; pairs may repeat.
+
+    Each side looks up half of a segment's radius: two keys that differ in two bits meet at a key that is
+    one bit from both, so the balls stay small. Fewer segments are more selective but have larger balls:
+    choose them so that ``2 ** (64 / segments)`` is well above the number of distinct fingerprints.
     """
     value = F.col("fingerprint")
-    radius = max_bits // segments
-    parts = _segments(value, segments)
-    row = lambda i, key: F.struct(F.lit(i).alias("segment"), key.alias("key"))
-    table = prints.select(value.alias("b"), F.explode(F.array(*[row(i, k) for i, (k, _, _) in enumerate(parts)])).alias("at"))
-    probes = prints.select(value.alias("a"), F.explode(F.concat(*[
-        F.transform(_ball(k, width, radius), lambda x, i=i: row(i, x)) for i, (k, _, width) in enumerate(parts)])).alias("at"))
+
+    def keys(side: int) -> Column:
+        """Keys of all segments, with the segment's number in the highest bits."""
+        return F.explode(F.concat(*[
+            _ball(key.bitwiseXOR(F.lit(i << 58)), width, (radius + side) // 2)
+            for i, ((key, _, width), radius) in enumerate(zip(_segments(value, segments), _radii(max_bits, segments)))])).alias("key")
+
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (probes.select("a", "at.*").join(table.select("b", "at.*"), ["segment", "key"])
+    return (prints.select(value.alias("a"), keys(1)).join(prints.select(value.alias("b"), keys(0)), "key")
             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segments: int = 3,
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segments: int = 2,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, fingerprint, component_id): the smallest id linked to each document.
 
