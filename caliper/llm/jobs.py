@@ -39,8 +39,14 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn with, from ``spark.caliper.surrogateKey``."""
-    return spark.conf.get("spark.caliper.surrogateKey", "caliper")
+    """The secret that surrogates are drawn with: ``spark.caliper.surrogateKey``, else the variable ``CALIPER_SURROGATE_KEY``.
+
+    There is no default, for whoever knows the key can repeat the mapping.
+    """
+    key = spark.conf.get("spark.caliper.surrogateKey", None) or os.environ.get("CALIPER_SURROGATE_KEY")
+    if not key:
+        raise ValueError("set spark.caliper.surrogateKey or CALIPER_SURROGATE_KEY to a secret key for surrogates")
+    return key
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +64,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), bpe.default_tokenizer())
 
 
-def digest_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``."""
-    return bpe.encode(docs.select("doc_id", "text"), tokenizer, decoded="decoded").select(
+def digest_tokens(docs: DataFrame, tokenizer: str, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``, and the columns ``kept``."""
+    return bpe.encode(docs.select("doc_id", "text", *kept), tokenizer, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
 
 
 def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

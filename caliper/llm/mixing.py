@@ -132,15 +132,16 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_words: int = 16384) ->
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
                     doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The mixed corpus in schedule order, with the columns of ``docs``.
+    """The mixed corpus: the columns of ``docs``, and ``slot`` and ``place``, by which it is read in the schedule's order.
 
-    A document that is taken again comes again; one cut by the end of a block comes in pieces.
+    A document that is taken again comes again; one cut by the end of a block comes in pieces. Rows are
+    not sorted, for no later shuffle would keep their order. Columns named like the position are replaced.
     """
     sizes = document_sizes(docs, doc_id, source, text)
     pieces = schedule(sizes, source_targets(sizes, weights, max_repeats)).drop("doc_id", "copy").withColumnRenamed("row", "__row")
     cut = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)),
                                (F.col("from_word") + 1).cast("int"), (F.col("to_word") - F.col("from_word")).cast("int")), "")
     whole = F.col("to_word") - F.col("from_word") == F.col("doc_size")
-    return (docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"]).join(pieces, "__row")
-            .withColumn(text, F.when(whole, F.col(text)).otherwise(cut))
-            .orderBy("slot", "place").select(*docs.columns))
+    kept = [c for c in docs.columns if c not in ("slot", "place")]
+    return (docs.withColumn("__row", row_key(docs)).select("__row", *kept).dropDuplicates(["__row"]).join(pieces, "__row")
+            .withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(*kept, "slot", "place"))

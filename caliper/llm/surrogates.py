@@ -3,8 +3,13 @@
 Every detected value gets one replacement in the whole corpus, drawn from a keyed hash, so that
 repeated mentions stay linked while the key holder alone can repeat the mapping. A replacement
 keeps its original's kind and format: digits stay digits, letters keep case and alphabet, a name
-keeps its title, gender and script. No two values share a replacement, apart from spellings of one
-name in other case, and no replacement is a value that occurs in the corpus.
+keeps its title, gender and script, card and account numbers keep valid checksums. No two values share
+a replacement, apart from spellings of one name in other case, and no replacement is a value that
+occurs in the corpus.
+
+Surnames are replaced one to one, and so are the given names of each surname, so that families,
+people and mentions without a given name stay linked. Digits without a card's or an account's
+checksum are no personal data and stay. People whom the corpus never shows with a title stay too.
 
 Null texts stay null; texts without personal data stay as they are. Equal texts are treated once,
 however many rows hold them. All columns of the input are kept; ``n_replaced`` is added (and
@@ -13,6 +18,8 @@ replaces a column of that name).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +49,7 @@ NATIONAL_PHONES = (
     r"\(?0[1-9]\d{1,4}\)?(?: ?/ ?|[ -])\d{3,8}(?:[ -]\d{2,4}){0,3}", r"[6-9]\d{2}(?: \d{2}){3}",
 )
 
+_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
@@ -52,13 +60,13 @@ KINDS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?:(?: (?=[A-Z]{0,3}\d))?[A-Z0-9]{4}){2,6}(?:(?: (?=[A-Z]{0,2}\d))?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: (?!(?:{_TITLE})\P{{L}}){_NAME}){{0,2}}",
 }
 """What counts as personal data, in order of precedence."""
 
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
-POSSESSIVE = "['’]s?$"
+POSSESSIVE = "['’][sS]?$"
 CAPITALISED = rf"(?<!\p{{L}}){_NAME}(?: {_NAME})+"
 """Words in which names without a title are sought."""
 
@@ -92,6 +100,41 @@ def _same_format(value: Column, digest: Column, letters: str = "abcdefghijklmnop
     return F.array_join(F.transform(F.array_remove(F.split(value, ""), ""), of), "")
 
 
+def _characters(text: Column) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
+def _luhn(number: Column) -> Column:
+    """Checksum of a card number: its digits' sum with every second one doubled, modulo ten; 0 if valid."""
+    def value(c: Column, i: Column) -> Column:
+        digit = c.cast("int")
+        return F.when(i % 2 == 0, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
+
+    digits = _characters(F.reverse(F.regexp_replace(number, r"\D", "")))
+    return F.aggregate(F.transform(digits, value), F.lit(0), lambda total, v: total + v) % 10
+
+
+def _card(value: Column, digest: Column) -> Column:
+    """The last digit makes the checksum valid."""
+    most = F.regexp_replace(_same_format(value, digest), r"\d$", "")
+    return F.concat(most, F.pmod(-_luhn(F.concat(most, F.lit("0"))), F.lit(10)).cast("string"))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, letters read as 10 to 35 and the first four characters last; 1 if valid."""
+    plain = F.replace(account, F.lit(" "))
+    numbers = F.transform(_characters(F.concat(F.substr(plain, F.lit(5)), F.substr(plain, F.lit(1), F.lit(4)))),
+                          lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
+
+
+def _iban(value: Column, digest: Column) -> Column:
+    """The country stays, and the two digits behind it make the checksum valid."""
+    country, account = F.substr(value, F.lit(1), F.lit(2)), _same_format(F.substr(value, F.lit(5)), digest)
+    check = F.lit(98) - _remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _email(value: Column, digest: Column, attempt: Column) -> Column:
     """A mailbox of the same form, in a domain reserved for examples so that it reaches nobody.
 
@@ -126,30 +169,26 @@ def _syllables(script: str, digest: Column, last: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: _pick(SYLLABLES[script], _number(digest, i * 3)))
 
 
-def _name(name: Column, female: Column, key: str, attempt: Column) -> Column:
-    """Given names by gender and script; equal surnames become equal surrogates.
+def _by_script(word: Column, draw: Callable[[str], Column]) -> Column:
+    return F.when(word.rlike(r"\p{IsCyrillic}"), draw("cyrillic")).otherwise(draw("latin"))
 
-    Every further attempt draws a longer given name, or a longer surname where it stands alone, so
-    that there are enough for any number of people.
-    """
-    words = F.split(name, " ")
 
-    def given(word: Column, script: str) -> Column:
-        digest = _digest(key, F.lit("given"), word, attempt)
-        n = _number(digest, 0)
-        first = F.when(female, _pick(GIVEN[script, "f"], n)).otherwise(_pick(GIVEN[script, "m"], n))
-        return F.when(attempt == 0, first).otherwise(F.concat(first, F.array_join(_syllables(script, F.reverse(digest), attempt - 1), "")))
+def _surname(key: str) -> Column:
+    """Every further attempt draws a longer name, so that there are enough for any number of families."""
+    digest = _digest(key, F.lit("surname"), F.col("original"), F.col("attempt"))
+    return _by_script(F.col("original"), lambda script: F.array_join(_syllables(script, digest, F.col("attempt") + 3), ""))
 
-    def surname(word: Column, script: str) -> Column:
-        turn = F.when(F.size(words) == 1, attempt).otherwise(0)
-        return F.initcap(F.array_join(_syllables(script, _digest(key, F.lit("surname"), word, turn), F.lit(3) + turn), ""))
 
-    def word(w: Column, i: Column) -> Column:
-        last = i == F.size(words) - 1
-        return (F.when(w.rlike(r"\p{IsCyrillic}"), F.when(last, surname(w, "cyrillic")).otherwise(given(w, "cyrillic")))
-                .when(last, surname(w, "latin")).otherwise(given(w, "latin")))
+def _given_name(key: str) -> Column:
+    """A name of the same gender, made longer by every further attempt."""
+    digest, attempt = _digest(key, F.lit("given"), F.col("original"), F.col("attempt")), F.col("attempt")
 
-    return F.array_join(F.transform(words, word), " ")
+    def draw(script: str) -> Column:
+        first = F.when(F.col("female"), _pick(GIVEN[script, "f"], _number(digest, 0))).otherwise(_pick(GIVEN[script, "m"], _number(digest, 0)))
+        more = F.when(attempt > 0, F.array_join(_syllables(script, F.reverse(digest), attempt - 1), "")).otherwise("")
+        return F.lower(F.concat(first, more))
+
+    return _by_script(F.col("original"), draw)
 
 
 def _in_case_of(name: Column, surrogate: Column) -> Column:
@@ -158,64 +197,91 @@ def _in_case_of(name: Column, surrogate: Column) -> Column:
                                    lambda w, s: F.when(w == F.upper(w), F.upper(s)).otherwise(s)), " ")
 
 
-def surrogate(kind: Column, value: Column, female: Column, attempt: Column, key: str) -> Column:
-    """The replacement that the ``attempt``-th draw gives a value; names are given in small letters, without title."""
+def _value(key: str) -> Column:
+    """The replacement of a value that is no name."""
+    kind, value, attempt = F.col("kind"), F.col("original"), F.col("attempt")
     digest = _digest(key, kind, F.lower(value), attempt)  # spellings in other case stay linked
     return (F.when(kind == "email", _email(value, digest, attempt)).when(kind == "phone", _phone(value, digest))
-            .when(kind == "ipv6", _ipv6(value, digest)).when(kind == "ip", _ip(value, digest)).when(kind == "name", _name(value, female, key, attempt))
+            .when(kind == "ipv6", _ipv6(value, digest)).when(kind == "ip", _ip(value, digest))
+            .when(kind == "card", _card(value, digest)).when(kind == "iban", _iban(value, digest))
             .when(kind == "secret", _same_format(value, digest, "abcdef")).otherwise(_same_format(value, digest)))
 
 
-def _originals(values: DataFrame) -> DataFrame:
-    """Rows (kind, original, female, spelled): what is replaced as one, and the values that stand for it.
+def _draw(originals: DataFrame, surrogate: Column, within: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct rows with a column ``original`` get a ``surrogate`` of their own among rows with equal ``within``.
 
-    A name counts without its title and in small letters, so that "Mr. John Smith" and "Dr JOHN SMITH"
-    stay one person. A surname alone has no gender.
+    Draws again for everything whose surrogate another row holds or that itself is an original; of several
+    with one surrogate the earliest draw, then the smallest keeps it.
     """
-    v = F.col("value")
-    kind = F.coalesce(*[F.when(v.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
-    title, words = F.regexp_extract(v, r"^[^ .]+", 0), F.split(v, " ")
-    female = title.isin(FEMALE_TITLES) | (title.isin(OTHER_TITLES) & F.initcap(words[1]).isin(GIVEN["latin", "f"] + GIVEN["cyrillic", "f"]))
-    is_name = F.col("kind") == "name"
-    return (values.select("value", kind.alias("kind"))
-            .select("value", "kind", F.when(is_name, F.lower(F.regexp_replace(v, r"^[^ ]+ ", ""))).otherwise(v).alias("original"),
-                    (is_name & (F.size(words) > 2) & female).alias("female"))
-            .groupBy("kind", "original", "female").agg(F.collect_set("value").alias("spelled")))
+    columns, place = originals.columns, [*within, "surrogate"]
+    own = F.struct(*columns)
+    drawn = originals.withColumn("attempt", F.lit(0))
+    while True:
+        drawn = stored(drawn.select(*columns, "attempt", surrogate.alias("surrogate")))
+        holders = drawn.groupBy(*place).agg(F.min(F.struct("attempt", own.alias("own")))["own"].alias("holder"))
+        real = drawn.select(*within, F.col("original").alias("surrogate"), F.lit(True).alias("real")).distinct()
+        clash = F.col("real").isNotNull() | (F.col("holder") != own)
+        checked = drawn.join(holders, place).join(real, place, "left").withColumn("clash", clash)
+        if checked.where("clash").isEmpty():
+            return drawn.drop("attempt")
+        drawn = checked.select(*columns, (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+
+
+def _people(values: DataFrame) -> DataFrame:
+    """Rows (value, given, surname, female): names with a title, in small letters.
+
+    A title without gender takes the one that the corpus shows for the full name, else for the given name.
+    """
+    title = F.regexp_extract("value", r"^[^ .]+", 0)
+    name = F.regexp_replace(F.lower(F.regexp_replace("value", r"^[^ ]+ ", "")), POSSESSIVE, "")
+    words = F.split("name", " ")
+    people = stored(values.select("value", name.alias("name"), F.when(title.isin(FEMALE_TITLES), True).when(title.isin(MALE_TITLES), False).alias("shown"))
+                    .select("value", "name", "shown", F.slice(words, 1, F.size(words) - 1).alias("given"), F.element_at(words, -1).alias("surname"))
+                    .withColumn("first", F.get("given", F.lit(0))))
+    shown = people.where("shown is not null and first is not null")
+    by_name = shown.groupBy("name").agg(F.when(F.min("shown") == F.max("shown"), F.min("shown")).alias("by_name"))
+    by_given = shown.groupBy("first").agg((F.avg(F.col("shown").cast("int")) > 0.5).alias("by_given"))
+    listed = F.initcap("first").isin(GIVEN["latin", "f"] + GIVEN["cyrillic", "f"])
+    return (people.join(by_name, "name", "left").join(by_given, "first", "left")
+            .select("value", "given", "surname", F.coalesce("shown", "by_name", "by_given", listed, F.lit(False)).alias("female")))
+
+
+def _name_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """Rows (value, surrogate) for names with a title."""
+    people = stored(_people(values))
+    surnames = _draw(people.select(F.col("surname").alias("original")).distinct(), _surname(key))
+    words = people.select("value", "surname", "female", F.posexplode("given").alias("at", "original"))
+    given = _draw(words.select("surname", "original", "female").distinct(), _given_name(key), ("surname",))
+    by_value = (words.join(given, ["surname", "original", "female"]).groupBy("value")
+                .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda w: w["surrogate"]).alias("new_given")))
+    new = F.initcap(F.array_join(F.concat(F.coalesce("new_given", F.array().cast("array<string>")), F.array("surrogate")), " "))
+    title, ending = F.regexp_extract("value", r"^[^ ]+ ", 0), F.regexp_extract("value", POSSESSIVE, 0)
+    name = F.regexp_replace(F.substr("value", F.length(title) + 1), POSSESSIVE, "")
+    return (people.join(surnames.withColumnRenamed("original", "surname"), "surname").join(by_value, "value", "left")
+            .select("value", F.concat(title, _in_case_of(name, new), ending).alias("surrogate")))
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
     """Distinct values (value) to rows (value, kind, surrogate), one to one but for the case of names.
 
-    Draws again for everything whose surrogate another holds or that itself occurs in the corpus; of
-    several with one surrogate the earliest draw, then the smallest keeps it.
+    Numbers whose checksum is wrong for their kind are left out.
     """
-    columns = ("kind", "original", "female", "spelled")
-    drawn = _originals(values).withColumn("attempt", F.lit(0))
-    while True:
-        drawn = stored(drawn.select(*columns, "attempt", surrogate(
-            F.col("kind"), F.col("original"), F.col("female"), F.col("attempt"), key).alias("surrogate")))
-        own = F.struct("original", "female")
-        holders = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", own.alias("own")))["own"].alias("holder"))
-        real = drawn.select(F.when(F.col("kind") == "name", F.initcap("original")).otherwise(F.col("original")).alias("surrogate"),
-                            F.lit(True).alias("real")).distinct()
-        clash = F.col("real").isNotNull() | (F.col("holder") != own)
-        checked = drawn.join(holders, "surrogate").join(real, "surrogate", "left").withColumn("clash", clash)
-        if checked.where("clash").isEmpty():
-            break
-        drawn = checked.select(*columns, (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
-    value, title = F.col("value"), F.regexp_extract("value", r"^[^ ]+ ", 0)
-    named = F.concat(title, _in_case_of(F.substr(value, F.length(title) + 1), F.col("surrogate")))
-    return (drawn.withColumn("value", F.explode("spelled"))
-            .select("value", "kind", F.when(F.col("kind") == "name", named).otherwise(F.col("surrogate")).alias("surrogate")))
+    value = F.col("value")
+    kind = F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()], F.lit("other"))
+    valid = F.when(F.col("kind") == "card", _luhn(value) == 0).when(F.col("kind") == "iban", _remainder(value) == 1).otherwise(True)
+    known = stored(values.select("value", kind.alias("kind")).where(valid))
+    others = _draw(known.where("kind <> 'name'").select("kind", value.alias("original")), _value(key))
+    names = _name_surrogates(known.where("kind = 'name'").select("value"), key)
+    return (others.select(F.col("original").alias("value"), "kind", "surrogate")
+            .unionByName(names.select("value", F.lit("name").alias("kind"), "surrogate")))
 
 
 def _full_names(chosen: DataFrame) -> DataFrame:
     """Rows (name, new): full names that the corpus shows with a title, in small letters, and their surrogates."""
-    bare = lambda c: F.regexp_replace(c, r"^[^ ]+ ", "")
+    bare = lambda c: F.regexp_replace(F.regexp_replace(c, r"^[^ ]+ ", ""), POSSESSIVE, "")
     name = F.lower(bare(F.col("value")))
-    plain = F.regexp_replace(name, POSSESSIVE, "")
     return (chosen.where(F.col("kind") == "name").where(name.contains(" "))
-            .groupBy(plain.alias("name")).agg(F.min(F.struct(name != plain, F.initcap(bare(F.col("surrogate"))).alias("new")))["new"].alias("new")))
+            .groupBy(name.alias("name")).agg(F.min(F.initcap(bare(F.col("surrogate")))).alias("new")))
 
 
 def _untitled(texts: DataFrame, text: Column, keys: list[str], names: DataFrame) -> DataFrame:
@@ -241,9 +307,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     has = F.coalesce(t.rlike(PATTERN), F.lit(False))
     found = F.regexp_extract_all(t, F.lit(PATTERN), F.lit(0))
     mentions = stored(docs.where(has).select(*same_text, F.posexplode(found).alias("at", "value")).distinct())
-    chosen = assign(mentions.select("value").distinct(), key)
-    by_text = stored(mentions.join(chosen, "value").groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda m: m["surrogate"]).alias("__new")))
+    chosen = stored(assign(mentions.select("value").distinct(), key))
+    by_text = stored(mentions.join(chosen, "value", "left").groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("at", F.coalesce("surrogate", "value").alias("new")))), lambda m: m["new"]).alias("__new"),
+        F.count("surrogate").alias("__n")))
     names = stored(_full_names(chosen))
     keyed = lambda some: docs.where(some).withColumns(dict(zip(keys, same_text)))
     if names.isEmpty():
@@ -261,7 +328,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         return F.struct(F.regexp_replace(done["text"], old, name["new"]).alias("text"),
                         (done["n"] + F.regexp_count(done["text"], old)).alias("n"))
 
-    start = F.struct(F.when(F.col("__new").isNull(), t).otherwise(woven).alias("text"), F.size(new).alias("n"))
+    start = F.struct(F.when(F.col("__new").isNull(), t).otherwise(woven).alias("text"), F.coalesce("__n", F.lit(0)).cast("int").alias("n"))
     changed = (joined.withColumn("__done", F.aggregate(F.coalesce("__names", F.array().cast("array<struct<size:int,old:string,new:string>>")), start, without))
                .withColumn("n_replaced", F.col("__done")["n"].cast("long")).withColumn(text, F.col("__done")["text"]))
     columns = [c for c in docs.columns if c != "n_replaced"] + ["n_replaced"]

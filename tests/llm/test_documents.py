@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -68,6 +69,18 @@ def test_stop_words_are_asked_of_languages_that_have_a_list(spark):
     assert quality.judge(judged.drop("lang")).where("kept").count() == 4
 
 
+@pytest.mark.parametrize("max_bits, segments", [(4, 2), (4, 3), (3, 2), (1, 2), (0, 2)])
+def test_close_pairs_miss_none(spark, max_bits, segments):
+    # made-up fingerprints around a few centres, up to six bits from them
+    rng = random.Random(max_bits)
+    prints = {rng.getrandbits(64) for _ in range(3)}
+    prints |= {p ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3))) for p in list(prints) for _ in range(150)}
+    signed = [p - (p >> 63 << 64) for p in prints]
+    rows = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    got = {(r.a, r.b) for r in simhash.close_pairs(rows, max_bits, segments).collect()}
+    assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2 ** 64).bit_count() <= max_bits}
+
+
 def test_near_duplicates_link_within_four_bits(docs):
     texts = texts_of(docs)
     got = {r.doc_id: (r.fingerprint % 2 ** 64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
@@ -173,6 +186,59 @@ def test_surrogates_stay_distinct(spark):
     assert len({r.surrogate for r in chosen}) == 3000 and not {r.surrogate for r in chosen} & {r.value for r in chosen}
 
 
+def test_people_keep_gender_and_family(spark):
+    # made-up people
+    texts = ["Dr. Mary Jones and Mrs. Mary Jones", "Prof. Mary Baker's dog", "Dr Jones and MR. Tom Jones", "Mr. Kim Lee, Mrs. Kim Lee", "Mr. Tom Jones' car", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r.text for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    doctor, mrs = re.fullmatch(r"Dr\. (\w+ \w+) and Mrs\. (\w+ \w+)", out[0]).groups()
+    assert doctor == mrs and doctor.split()[0] in surrogates.GIVEN["latin", "f"]
+    assert re.fullmatch(r"Prof\. (\w+) \w+'s dog", out[1])[1] in surrogates.GIVEN["latin", "f"]
+    assert re.match(r"Dr (\w+)", out[2])[1] == doctor.split()[1] == re.fullmatch(r"Mr\. \w+ (\w+)' car", out[4])[1]
+    he, she = re.fullmatch(r"Mr\. (\w+ \w+), Mrs\. (\w+ \w+)", out[3]).groups()
+    assert he != she and he.split()[1] == she.split()[1]
+
+
+def test_surnames_are_replaced_one_to_one(spark):
+    # made-up families, each with and without a given name
+    name = lambda i: "Q" + "".join("abcdefghij"[int(c)] for c in str(i))
+    values = [(v,) for i in range(4000) for v in (f"Mr. {name(i)}", f"Mrs. Eva {name(i)}")]
+    chosen = {r.value: r.surrogate.split()[-1] for r in surrogates.assign(spark.createDataFrame(values, "value string"), "key").collect()}
+    assert len(set(chosen.values())) == 4000
+    assert all(chosen[f"Mr. {name(i)}"] == chosen[f"Mrs. Eva {name(i)}"] for i in range(4000))
+
+
+def test_only_numbers_with_a_valid_checksum_are_replaced(spark):
+    # made-up numbers, and account numbers from public examples
+    kept = ["1700000000000", "4465758382889438", "DE89 3704 0044 0532 0130 01", "AB12 CDEF 3456 GH78"]
+    hidden = ["4465758382889437", "4465-7583-8288-9437", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"]
+    rows = spark.createDataFrame(list(enumerate([*kept, *[f"to {h} IN ALL" for h in hidden]])), "doc_id int, text string")
+    out = [(r.text, r.n_replaced) for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    assert out[:4] == [(t, 0) for t in kept]
+    for (text, n), old in zip(out[4:], hidden):
+        new = text[3:-7]
+        assert n == 1 and text == f"to {new} IN ALL" and new != old and re.sub(r"\w", "x", new) == re.sub(r"\w", "x", old)
+        if old[0].isdigit():
+            digits = [int(c) for c in reversed(new) if c.isdigit()]
+            assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        else:
+            plain = new.replace(" ", "")
+            assert new[:2] == old[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_surrogates_need_a_key(spark, monkeypatch):
+    monkeypatch.delenv("CALIPER_SURROGATE_KEY", raising=False)
+    with pytest.raises(ValueError):
+        jobs.surrogate_key(spark)
+
+
+def test_surrogates_of_empty_and_very_long_texts(spark):
+    rows = spark.createDataFrame([(1, "Mr. Smith " * 30_000), (2, None)], "doc_id int, text string")  # a made-up name
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(rows, "key").collect()}
+    assert out[1].n_replaced == 30_000 and "Smith" not in out[1].text and out[2].n_replaced == 0
+    assert surrogates.replace_personal_data(rows.limit(0), "key").count() == 0
+
+
 def test_national_phones_ipv6_and_untitled_names(spark):
     # made-up people, numbers and addresses
     hidden = ["212-555-0143", "212.555.0143", "06 12 34 56 78", "030 1234567", "2001:db9::8a2e:370:7334", "fe80:0:0:0:1:2:3:4"]
@@ -228,7 +294,7 @@ def test_mixture_meets_its_targets(docs):
 def test_mixed_documents_are_whole_or_cut_between_words(sample):
     texts = texts_of(sample)
     mixed = mixing.mixed_documents(sample)
-    assert mixed.columns == sample.columns
+    assert mixed.columns == [*sample.columns, "slot", "place"]
     assert all(r.text in texts[r.doc_id] for r in mixed.collect())
 
 
@@ -245,3 +311,21 @@ def test_rows_without_an_id_or_with_a_repeated_one_stay_apart(spark):
     assert sizes.count() == len(rows) and sizes.agg(F.sum("size")).first()[0] == 40 * len(rows)
     mixed = mixing.mixed_documents(docs, weights=(1,), max_repeats=1).collect()
     assert sum(len(r.text.split()) for r in mixed) == 40 * len(rows) and {r.text for r in mixed} == {r[1] for r in rows}
+
+
+def test_the_pipeline_keeps_the_mixture_in_order(spark, tmp_path, monkeypatch):
+    # made-up documents: two sources, a copy, a text that is too short, a person and a null
+    monkeypatch.setenv("CALIPER_SURROGATE_KEY", "key")
+    text = lambda i: "The report of " + " ".join(f"w{i}x{k} and" for k in range(30)) + " it was signed by Mr. John Smith"
+    rows = [(i, text(i), "ab"[i % 2], "en", 0) for i in range(20)] + [(20, text(0), "a", "en", 0), (21, "short", "a", "en", 0), (22, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in out} <= set(range(20)) and len({(r.slot, r.place) for r in out}) == len(out)
+    stages = dict(corpus_pipeline.STAGES)
+    good = stages["near duplicates"](spark, stages["quality rules"](spark, docs, ""), "")
+    assert {r.doc_id for r in good.collect()} == set(range(20))
+    mixed = {(r.slot, r.place): r for r in stages["source mixture"](spark, stages["personal data"](spark, good, ""), "").collect()}
+    own = Tokenizer.from_str(bpe.default_tokenizer())
+    assert mixed.keys() == {(r.slot, r.place) for r in out} and not any("John Smith" in r.text for r in mixed.values())
+    assert all(len(own.encode(mixed[r.slot, r.place].text, add_special_tokens=False).ids) == r.n_tokens for r in out)
