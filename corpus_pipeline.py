@@ -45,13 +45,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the order of the mixture: repeated, cut or left out as the sources' targets ask."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents as the sources' targets ask: repeated, cut or left out, with their place in the order of training."""
+    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of each document of the mixture."""
-    return jobs.digest_tokens(docs, bpe.default_tokenizer())
+    """Token count and digests of each document of the mixture, with its place: ordered by slot and place it is the schedule."""
+    return jobs.digest_tokens(docs, bpe.default_tokenizer(), kept=("slot", "place"))
 
 
 STAGES = [
