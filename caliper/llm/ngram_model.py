@@ -7,7 +7,8 @@ Probability of word w after word v, with Dirichlet-smoothed counts:
 P keeps one share for all unknown words, so both are true distributions. The logarithm of the upper
 part depends on w and its predecessor only, that of the lower part on v alone. Occurrences
 therefore go to the shard of their own word, where a trie of its predecessors is built from the
-training documents and asked about every document; sums per document come back. Nothing is
+training documents and asked about every document; sums come back for the documents that have words
+there, so that their number is bounded by that of all words, however many shards there are. Nothing is
 broadcast but the most frequent words, a fixed number, whose occurrences are spread over all
 shards. The number of shards follows the number of words.
 
@@ -75,6 +76,32 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+ROW_TOKENS, MOST_TOKENS, MOST_DOCUMENTS = 1000, 2_000_000, 32_000
+"""Documents are gathered until each shard's row holds so many tokens on average, within the bounds of a task's memory."""
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, held-out flags, tokens and tokens per text of many documents at a time. batches: doc_id, text, training."""
+    parts, tokens, documents = [], 0, 0
+    for batch in slices(batches):
+        if parts and documents + batch.num_rows > MOST_DOCUMENTS:
+            yield _together(parts)
+            parts, tokens, documents = [], 0, 0
+        words, counts = _tokens(batch.column(1))
+        parts.append((batch.column(0), ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool), words, counts))
+        tokens, documents = tokens + len(words), documents + len(counts)
+        if tokens >= min(shards * ROW_TOKENS, MOST_TOKENS):
+            yield _together(parts)
+            parts, tokens, documents = [], 0, 0
+    if documents:
+        yield _together(parts)
+
+
+def _together(parts: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    ids, *others = zip(*parts)
+    return pa.concat_arrays(ids), *map(np.concatenate, others)
+
+
 def _occurrences(docs: DataFrame, shards: int, spread: np.ndarray) -> DataFrame:
     """Tokens with predecessor and document, packed into a row per slice of documents and shard.
 
@@ -82,28 +109,26 @@ def _occurrences(docs: DataFrame, shards: int, spread: np.ndarray) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches)):
-            words, counts = _tokens(batch.column(1))
+        for number, (ids, held_out, words, counts) in enumerate(_gathered(batches, shards)):
             before = np.concatenate([[START], words[:-1]]).astype(np.uint64) if len(words) else words
             before[np.cumsum(counts)[:-1]] = START
-            held_out = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             owner = np.repeat(2 * np.arange(len(counts)) + held_out, counts).astype(np.uint16)
             mixed = np.where(np.isin(words, spread), words ^ (before * np.uint64(0x9E3779B97F4A7C15)), words)
             shard = ((mixed >> np.uint64(7)) % np.uint64(shards)).astype(np.int32)
             order = np.lexsort((words, shard))
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+            present = np.union1d([0], shard)
+            cuts = np.searchsorted(shard[order], np.append(present, shards))
             rows = []
-            for s in range(shards):
-                part = order[cuts[s]:cuts[s + 1]]
+            for s, start, stop in zip(present.tolist(), cuts, cuts[1:]):
+                part = order[start:stop]
                 own, n = np.unique(words[part], return_counts=True)
-                if s == 0 or len(part):
-                    rows.append({"shard": s, "slice": (TaskContext.get().partitionId() << 32) + number, "size": len(counts),
-                                 "words": own.tobytes(), "n": n.astype(np.uint32).tobytes(),
-                                 "before": np.ascontiguousarray(before[part].view(np.uint8).reshape(-1, 8)[:, :5]).tobytes(),
-                                 "owner": owner[part].tobytes(),
-                                 "doc_ids": batch.column(0).to_pylist() if s == 0 else None,
-                                 "held_out": held_out.tolist() if s == 0 else None,
-                                 "n_tokens": counts.tolist() if s == 0 else None})
+                rows.append({"shard": s, "slice": (TaskContext.get().partitionId() << 32) + number, "size": len(counts),
+                             "words": own.tobytes(), "n": n.astype(np.uint32).tobytes(),
+                             "before": np.ascontiguousarray(before[part].view(np.uint8).reshape(-1, 8)[:, :5]).tobytes(),
+                             "owner": owner[part].tobytes(),
+                             "doc_ids": ids.to_pylist() if s == 0 else None,
+                             "held_out": held_out.tolist() if s == 0 else None,
+                             "n_tokens": counts.tolist() if s == 0 else None})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     listed = [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64()))]
@@ -199,14 +224,25 @@ def _score_shard(spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct
         lower = np.where(own == END, 0.0, np.log10(count + strength))[by_pair]
 
         pair_of = np.cumsum(new_pair) - 1
-        total = lambda per_pair: np.split(np.bincount(doc, per_pair[pair_of], starts[-1]), starts[1:-1])
-        return pd.DataFrame({"slice": group["slice"], "known": total((count > 0)[by_pair].astype(float)),
+        present = np.flatnonzero(np.bincount(doc, minlength=starts[-1]))
+        cuts = np.searchsorted(present, starts[1:-1])
+        total = lambda per_pair: np.split(np.bincount(doc, per_pair[pair_of], starts[-1])[present], cuts)
+        places = np.split((present - np.repeat(starts[:-1], np.diff([0, *cuts, len(present)]))).astype(np.int16), cuts)
+        return pd.DataFrame({"slice": group["slice"], "places": places, "known": total((count > 0)[by_pair].astype(float)),
                              "base": total(np.log10(share(count))[by_pair]), "score": total(upper - lower),
                              "doc_ids": group["doc_ids"], "held_out": group["held_out"], "n_tokens": group["n_tokens"]})
 
     return score
 
 
+def _partial_sums(docs: DataFrame, shards: int, spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct: int, strength: float) -> DataFrame:
+    """Each shard's share of the scores: a row per slice, with the places of the documents that have tokens in the shard."""
+    return (_occurrences(docs, shards, spread).groupBy("shard")
+            .applyInPandas(_score_shard(spread, spread_n, tokens, distinct, strength),
+                           "slice long, places array<short>, known array<double>, base array<double>, score array<float>, "
+                           "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>"))
+
+
 def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` holds and score all rows.
 
@@ -225,14 +261,12 @@ def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: st
     if starts is None:
         starts = (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0)
     shards = max(1, tokens // SHARD_TOKENS)
-    partial = (_occurrences(docs, shards, spread).groupBy("shard")
-               .applyInPandas(_score_shard(spread, spread_n, tokens, distinct, strength),
-                              "slice long, known array<double>, base array<double>, score array<float>, "
-                              "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>"))
+    partial = _partial_sums(docs, shards, spread, spread_n, tokens, distinct, strength)
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         listed = group[group["doc_ids"].notna()].iloc[0]
-        total = lambda column: np.sum(np.stack(list(group[column])), axis=0, dtype=float)
+        places = np.concatenate(list(group["places"])).astype(np.int64)
+        total = lambda column: np.bincount(places, np.concatenate(list(group[column])).astype(float), len(listed["n_tokens"]))
         return pd.DataFrame({"doc_id": pd.array(listed["doc_ids"], "Int64") if None in listed["doc_ids"] else listed["doc_ids"],
                              "held_out": listed["held_out"], "n_tokens": listed["n_tokens"], "n_known": total("known").astype(int),
                              "train_tokens": tokens, "base_score": total("base"),

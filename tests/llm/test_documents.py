@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -156,6 +157,16 @@ def test_language_model_equals_plain_counts(docs, monkeypatch):
         assert r.score == pytest.approx(exact, abs=0.0006 * len(t) + 1e-3)
 
 
+def test_partial_sums_do_not_grow_with_the_shards(spark):
+    # made-up documents of twenty words
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.encode(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.hex(
+        F.xxhash64("id", i) % 5000)), " "), "utf-8").alias("text"), F.lit(True).alias("training"))
+    none = np.zeros(0, np.int64)
+    sizes = [ngram_model._partial_sums(docs, shards, none.astype(np.uint64), none, 63_000, 10_000, 500.0).agg(F.sum(F.size("places"))).first()[0]
+             for shards in (50, 200)]
+    assert sizes[0] <= sizes[1] <= 1.3 * sizes[0] and sizes[1] <= 21 * 3000
+
+
 def test_bigrams_beat_single_words_on_held_out_texts(sample):
     total = ngram_model.score(sample, F.crc32(F.col("doc_id").cast("string")) % 5 != 1).where("held_out").agg(
         F.sum("score"), F.sum("base_score")).first()
