@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caliper.functions.vectors import l2_norm
-from caliper.operators.retrieval import MAX_BROADCAST_BYTES, TIE_DECIMALS, _collect_matrix, _query_batches
+from caliper.operators.retrieval import MAX_BROADCAST_BYTES, TIE_DECIMALS, TILE, _collect_matrix, _query_batches
+from caliper.session import checkpoint
 
 
 def build_index(docs: DataFrame, path: str, n_lists: int | None = None, seed: int = 42) -> None:
@@ -35,13 +36,32 @@ def build_index(docs: DataFrame, path: str, n_lists: int | None = None, seed: in
                    distanceMeasure="cosine", maxIter=30).fit(data)
     assigned = model.transform(data).select("doc_id", "cluster", "embedding").unionByName(
         docs.where(~nonzero).select("doc_id", F.lit(0).alias("cluster"), "embedding"))
-    # written from wherever the rows are (a large cluster is not funnelled into one task)
-    assigned.sortWithinPartitions("cluster").write.mode("overwrite").partitionBy("cluster").parquet(path + "/lists")
+    # a list's rows go together into few files, but a large list is split over several tasks
+    assigned.hint("rebalance", "cluster").write.mode("overwrite").partitionBy("cluster").parquet(path + "/lists")
     spark = docs.sparkSession
     centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     spark.createDataFrame(centers, "cluster int, centroid array<double>").write.mode("overwrite").parquet(path + "/centroids")
 
 
+def _probing(bq, k: int, q_id: str):
+    """A task's work: score its documents against the queries that probe their lists, in tiles of fixed size."""
+    def kernel(batches):
+        qids, Q, probe = bq.value
+        for pdf in batches:
+            for c, grp in pdf.groupby("cluster"):
+                asking = np.flatnonzero(probe[:, int(c)])
+                D = np.array([np.asarray(v, dtype=np.float64) for v in grp["embedding"]])
+                dids = grp["doc_id"].to_numpy(dtype=np.int64)
+                for start in range(0, len(asking), TILE):
+                    sel = asking[start:start + TILE]
+                    S = Q[sel] @ D.T
+                    R = np.round(S, TIE_DECIMALS)
+                    kth = -np.partition(-R, k - 1, axis=1)[:, k - 1] if len(dids) > k else np.full(len(sel), -np.inf)
+                    qi, di = np.nonzero(R >= (kth - 10.0 ** -TIE_DECIMALS)[:, None])
+                    yield pd.DataFrame({q_id: qids[sel][qi], "doc_id": dids[di], "score": S[qi, di]})
+    return kernel
+
+
 def search(spark: SparkSession, path: str, queries: DataFrame, k: int, n_probe: int,
            q_id: str = "q_id", max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``(q_id, rank, doc_id, score)`` from the persisted index, probing ``n_probe`` lists per query."""
@@ -50,37 +70,23 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int, n_probe:
     C = C / np.maximum(np.linalg.norm(C, axis=1, keepdims=True), 1e-300)
     lists = spark.read.parquet(path + "/lists")
     out = []
-    for batch in _query_batches(queries, q_id, max_broadcast_bytes):
+    batches = _query_batches(queries, q_id, max_broadcast_bytes, row_bytes=len(C))
+    for batch in batches:
         ids, Q = _collect_matrix(batch, q_id)
         if len(ids) == 0:
             continue
-        sims = Q @ C.T
-        probe = np.zeros_like(sims, dtype=bool)
-        top = np.argsort(-sims, axis=1)[:, :min(n_probe, C.shape[0])]
-        np.put_along_axis(probe, top, True, axis=1)
-        bq = spark.sparkContext.broadcast((ids, Q, probe))
-        probed = [int(c) for c in np.unique(top)]
-
-        def kernel(batches):
-            qids, Qm, pr = bq.value
-            for pdf in batches:
-                for c, grp in pdf.groupby("cluster"):
-                    sel = np.nonzero(pr[:, int(c)])[0]
-                    if len(sel) == 0:
-                        continue
-                    D = np.array([np.asarray(v, dtype=np.float64) for v in grp["embedding"]])
-                    dids = grp["doc_id"].to_numpy(dtype=np.int64)
-                    S = Qm[sel] @ D.T
-                    R = np.round(S, TIE_DECIMALS)
-                    if len(dids) > k:
-                        kth = -np.partition(-R, k - 1, axis=1)[:, k - 1]
-                        qi, di = np.nonzero(R >= (kth - 10.0 ** -TIE_DECIMALS)[:, None])
-                    else:
-                        qi, di = np.nonzero(np.ones_like(R, dtype=bool))
-                    yield pd.DataFrame({q_id: qids[sel][qi], "doc_id": dids[di], "score": S[qi, di]})
-
+        probe = np.zeros((len(ids), len(C)), dtype=bool)
+        for start in range(0, len(ids), TILE):
+            top = np.argsort(-(Q[start:start + TILE] @ C.T), axis=1)[:, :n_probe]
+            np.put_along_axis(probe[start:start + TILE], top, True, axis=1)
         # lists nobody in this batch probes are pruned at the scan (the index is partitioned by list)
-        out.append(lists.where(F.col("cluster").isin(probed)).mapInPandas(kernel, f"{q_id} long, doc_id long, score double"))
+        probed = lists.where(F.col("cluster").isin(np.flatnonzero(probe.any(axis=0)).tolist()))
+        bq = spark.sparkContext.broadcast((ids, Q, probe))
+        found = probed.mapInPandas(_probing(bq, k, q_id), f"{q_id} long, doc_id long, score double")
+        if len(batches) > 1:  # finish this batch before the next one is collected
+            found = checkpoint(found)
+            bq.destroy()
+        out.append(found)
     if not out:
         return spark.createDataFrame([], f"{q_id} long, rank int, doc_id long, score double")
     cands = out[0]

@@ -48,13 +48,16 @@ def unit_vectors(df: DataFrame, id_col: str, drop_zero: bool = True) -> DataFram
     return out.drop("_norm")
 
 
-def _query_batches(queries: DataFrame, q_id: str, max_bytes: int):
-    """Split queries into batches that each fit the broadcast budget (only the count reaches the driver)."""
+def _query_batches(queries: DataFrame, q_id: str, max_bytes: int, row_bytes: int = 0):
+    """Split queries into batches that each fit the broadcast budget (only the count reaches the driver).
+
+    ``row_bytes`` is what is sent along with each query's vector.
+    """
     n = queries.count()
     if n == 0:
         return []
     dim = queries.select(F.max(F.size("embedding"))).collect()[0][0] or 1
-    per_batch = max(1, max_bytes // (8 * dim + 64))
+    per_batch = max(1, max_bytes // (8 * dim + 64 + row_bytes))
     n_batches = max(1, math.ceil(n / per_batch))
     if n_batches == 1:
         return [queries]

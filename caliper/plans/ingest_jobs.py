@@ -17,6 +17,7 @@ from caliper.plans import training_jobs
 from caliper.plans.inputs import baseline, production
 from caliper.session import job_dir
 from caliper.sources import fs, inference, npy_shards, snapshot
+from caliper.sources.digests import file_digests
 from caliper.sources.reports import read_csv, write_csv, write_json
 from caliper.sources.tables import FEATURES, SCHEMAS, TABLES, load, table_path, use_utc
 
@@ -78,14 +79,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         path = table_path(data_dir, t)
         if not fs.exists(spark, path):
             continue
-        if fs.is_dir(spark, path):
-            files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-                .option("recursiveFileLookup", "true").load(path)
-        else:
-            files = spark.read.format("binaryFile").load(path)
-        # whole paths, for partition folders may hold files of the same name
-        info = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
-                            F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+        # joined by whole paths, for partition folders may hold files of the same name
+        info = file_digests(spark, path, "*.parquet")
         counts = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(info.join(counts, "path", "left").select(F.lit(t).alias("table"), "file", "bytes", "sha256",
                                                               F.coalesce("rows", F.lit(0)).alias("rows")))

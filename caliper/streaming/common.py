@@ -1,14 +1,8 @@
-"""Shared streaming helpers: run-to-completion, latest-row-per-key state with retractions."""
+"""Shared streaming helpers: run to completion, and take rows in exactly once."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-"""Timestamp text inside the state's JSON rows: microseconds and offset, so nothing is lost."""
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -19,13 +13,13 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def idempotent_batch_writer(path: str, transform):
-    """A ``foreachBatch`` function writing ``transform(batch)`` to ``path/batch_id=N``, overwriting.
+def idempotent_batch_writer(path: str):
+    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``, overwriting.
 
     Re-running batch N after a failure replaces its own output, so results count every row once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id:012d}")
     return write
 
 
@@ -33,51 +27,8 @@ def collected(rows: DataFrame, path: str) -> DataFrame:
     """Take in what is new in the stream ``rows`` and return all rows taken in so far, as a plain table.
 
     For results that depend on other tables or on the whole history (outcomes that arrive late,
-    quantiles, bin edges): these are worked out when the rows are read, not when they arrive.
+    later deliveries of a patient, quantiles, bin edges, a model fitted anew): these are worked out
+    when the rows are read, not when they arrive.
     """
-    run_available(rows.writeStream.foreachBatch(idempotent_batch_writer(path + "/rows", lambda batch: batch)), path + "/seen")
+    run_available(rows.writeStream.foreachBatch(idempotent_batch_writer(path + "/rows")), path + "/seen")
     return rows.sparkSession.read.schema(rows.schema).parquet(path + "/rows/batch_id=*")
-
-
-def latest_changes(stream: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Track the latest row per ``key`` (greatest ``order_col``) in the state store.
-
-    Emits ``(key, _sign, _json)``: when a key's current row is replaced, the old row with sign -1
-    and the new row with sign +1; a key's first row with +1; rows not newer than the current one
-    (late re-deliveries, repeats) emit nothing. Summing signed contributions over all emitted rows
-    therefore equals the aggregate over the current rows only, whatever the arrival order.
-    """
-    packed = stream.select(F.col(key), F.unix_micros(F.col(order_col)).alias("_ts"),
-                           F.to_json(F.struct(*[F.col(c) for c in stream.columns]),
-                                     {"ignoreNullFields": "false", "timestampFormat": TS_FORMAT}).alias("_json"))
-
-    def track(k, batches, state):
-        # keep a running maximum over the chunks, so a key with very many rows needs no more memory
-        ts, js = None, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            i = pdf["_ts"].idxmax()
-            if ts is None or int(pdf.at[i, "_ts"]) > ts:
-                ts, js = int(pdf.at[i, "_ts"]), pdf.at[i, "_json"]
-        if ts is None:
-            return
-        if state.exists:
-            old_ts, old_js = state.get
-            if ts <= old_ts:
-                return
-            yield pd.DataFrame({key: [k[0], k[0]], "_sign": [-1, 1], "_json": [old_js, js]})
-        else:
-            yield pd.DataFrame({key: [k[0]], "_sign": [1], "_json": [js]})
-        state.update((ts, js))
-
-    key_type = dict(stream.dtypes)[key]
-    return packed.groupBy(key).applyInPandasWithState(
-        track, f"{key} {key_type}, _sign int, _json string", "_ts long, _json string", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def unpack(changes: DataFrame, schema) -> DataFrame:
-    """Expand ``_json`` back into the table's columns, keeping ``_sign``."""
-    return changes.select("_sign", F.from_json("_json", schema, {"timestampFormat": TS_FORMAT}).alias("r")) \
-        .select("_sign", "r.*")

@@ -6,97 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caliper.functions.clean import model_version, nan_to_null
-from caliper.functions.stats import PSI_EPS, kl_bernoulli
+from caliper.functions.stats import kl_bernoulli
 from caliper.operators import classifier, drift
-from caliper.operators.cohort import latest_per_key
-from caliper.operators.util import attach
+from caliper.operators.cohort import intake_current
+from caliper.operators.util import attach, materialize_small
 from caliper.plans import training_jobs
 from caliper.plans.drift_reports import psi_against_first_month
 from caliper.plans.inputs import baseline, production
-from caliper.plans.latency_reports import usable
+from caliper.plans.latency_reports import latency_summary, usable
 from caliper.session import checkpoint, job_dir
-from caliper.sources import fs
-from caliper.sources.tables import DRIFT_REPORT_FEATURES, FEATURES, SCHEMAS, load_stream
-from caliper.streaming.common import collected, idempotent_batch_writer, latest_changes, run_available, unpack
+from caliper.sources.tables import DRIFT_REPORT_FEATURES, FEATURES, load_stream
+from caliper.streaming.common import collected
 
 
-def _intake_changes(spark, data_dir):
-    return latest_changes(load_stream(spark, data_dir, "patients_shifted"), "patient_id", "ingested_at")
+def _intake(spark: SparkSession, data_dir: str, job: str, columns: list[str]) -> DataFrame:
+    """The current intake, each patient's latest delivery, from all deliveries that ``job`` has streamed so far."""
+    feed = load_stream(spark, data_dir, "patients_shifted").select("patient_id", "ingested_at", *columns)
+    return intake_current(collected(feed, job_dir(spark, job, data_dir)))
 
 
 def streaming_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily production readmission rate (by discharge day) and its KL from the baseline rate,
-    maintained from the intake stream where each patient's latest delivery replaces earlier ones."""
-    out = job_dir(spark, "streaming_label_rate", data_dir)
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        rows = unpack(batch, SCHEMAS["patients_shifted"]).where(F.col("readmitted_30d").isin(0, 1))
-        return rows.groupBy(F.to_date("recorded_at").alias("day")).agg(
-            F.sum("_sign").alias("n"), F.sum(F.col("_sign") * F.col("readmitted_30d")).alias("positives"))
-
-    run_available(_intake_changes(spark, data_dir).writeStream.foreachBatch(
-        idempotent_batch_writer(out + "/deltas", per_batch)), out + "/checkpoint")
-    totals = spark.read.parquet(out + "/deltas").groupBy("day").agg(
-        F.sum("n").cast("long").alias("n"), F.sum("positives").cast("long").alias("positives")).where(F.col("n") > 0)
+    from the intake stream, where each patient's latest delivery replaces earlier ones."""
+    rows = _intake(spark, data_dir, "streaming_label_rate", ["recorded_at", "readmitted_30d"])
+    daily = drift.label_rate(rows.withColumn("day", F.to_date("recorded_at")), keys=["day"])
     base = drift.label_rate(baseline(spark, data_dir, ["readmitted_30d"])).select(F.col("rate").alias("_b"))
-    return attach(totals, base, []).select("day", "n", "positives", (F.col("positives") / F.col("n")).alias("rate"),
-                                           kl_bernoulli(F.col("positives") / F.col("n"), F.col("_b")).alias("kl_label"))
+    return attach(daily, base, []).select("day", "n", "positives", "rate", kl_bernoulli(F.col("rate"), F.col("_b")).alias("kl_label"))
 
 
 def streaming_intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily PSI of age, bmi, systolic_bp and hba1c against fixed baseline decile edges, maintained
-    from the intake stream (latest delivery per patient counts, late rows count in their day)."""
-    out = job_dir(spark, "streaming_intake_drift", data_dir)
+    """Daily PSI of age, bmi, systolic_bp and hba1c against the baseline's decile edges, from the
+    intake stream (latest delivery per patient counts, late rows count in their day)."""
     feats = DRIFT_REPORT_FEATURES
-    base_long = drift.to_long(baseline(spark, data_dir, feats), [], feats)
-    # fixed at the first start: counts of earlier batches stay binned by these edges
-    if not fs.exists(spark, out + "/baseline/_SUCCESS"):
-        drift.quantile_edges(base_long, ["feature"]).write.mode("overwrite").parquet(out + "/edges")
-        drift.bin_counts(base_long, spark.read.parquet(out + "/edges"), ["feature"]).write.mode("overwrite").parquet(out + "/baseline")
-    edges, base_counts = spark.read.parquet(out + "/edges"), spark.read.parquet(out + "/baseline")
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        rows = unpack(batch, SCHEMAS["patients_shifted"]).withColumn("day", F.to_date("recorded_at"))
-        long = drift.to_long(rows, ["_sign", "day"], feats)
-        binned = long.join(F.broadcast(edges.select("feature", "edges")), "feature") \
-            .withColumn("bin", drift.bin_of(F.col("value"), F.col("edges"), drift.N_BINS - 1))
-        cells = binned.groupBy("day", "feature", "bin").agg(F.sum("_sign").alias("c"))
-        # signed row counts per day (bin -1) so days whose values are all NULL still appear
-        days = rows.groupBy("day").agg(F.sum("_sign").alias("c")).select(
-            "day", F.lit(None).cast("string").alias("feature"), F.lit(-1).alias("bin"), "c")
-        return cells.unionByName(days)
-
-    run_available(_intake_changes(spark, data_dir).writeStream.foreachBatch(
-        idempotent_batch_writer(out + "/deltas", per_batch)), out + "/checkpoint")
-    deltas = spark.read.parquet(out + "/deltas")
-    days = deltas.where(F.col("bin") == -1).groupBy("day").agg(F.sum("c").alias("_rows")).where(F.col("_rows") > 0)
-    scaffold = days.select("day", F.explode(F.array(*[F.lit(f) for f in feats])).alias("feature"))
-    cells = deltas.where(F.col("bin") >= 0).groupBy("day", "feature", "bin").agg(F.sum("c").alias("c"))
-    counts = cells.groupBy("day", "feature").agg(
-        F.sum("c").cast("long").alias("n"),
-        F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, F.col("c"))), F.lit(0)) for b in range(drift.N_BINS)]).alias("counts"))
-    full = scaffold.join(counts, ["day", "feature"], "left").select(
-        "day", "feature", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "counts")
-    psi = drift.psi_from_counts(base_counts, full, ["feature"], ["day", "feature"], PSI_EPS)
-    return psi.select("day", "feature", F.col("n_production").alias("n"), "psi")
+    rows = checkpoint(_intake(spark, data_dir, "streaming_intake_drift", ["recorded_at", *feats]).withColumn("day", F.to_date("recorded_at")))
+    psi = drift.psi_long(drift.to_long(baseline(spark, data_dir, feats), [], feats), drift.to_long(rows, ["day"], feats),
+                         ["feature"], ["day", "feature"])
+    # days whose values are all NULL appear too
+    scaffold = rows.select("day").distinct().select(F.col("day").alias("_d"), F.explode(F.array(*map(F.lit, feats))).alias("_f"))
+    return scaffold.join(psi, F.col("_d").eqNullSafe(F.col("day")) & (F.col("_f") == F.col("feature")), "left").select(
+        F.col("_d").alias("day"), F.col("_f").alias("feature"), F.coalesce("n_production", F.lit(0)).cast("long").alias("n"), "psi")
 
 
 def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the intake stream with the stored balanced model; a later delivery replaces a patient's
-    prediction. Returns the current prediction per patient."""
-    out = job_dir(spark, "streaming_scoring", data_dir)
-    training_jobs.readmission_model_parameters(spark, data_dir)
-    params = spark.read.parquet(job_dir(spark, "balanced_model", data_dir) + "/parameters")
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        rows = unpack(batch.where(F.col("_sign") == 1), SCHEMAS["patients_shifted"])
-        scored = classifier.score(rows, params, FEATURES)
-        return scored.select("patient_id", "ingested_at", "y_score", classifier.threshold("y_score").alias("y_pred"))
+    """The current prediction of every patient in the intake stream, by the stored balanced model.
 
-    run_available(_intake_changes(spark, data_dir).writeStream.foreachBatch(
-        idempotent_batch_writer(out + "/updates", per_batch)), out + "/checkpoint")
-    updates = spark.read.parquet(out + "/updates").drop("batch_id")
-    return latest_per_key(updates, "patient_id", ["ingested_at"]).select("patient_id", "ingested_at", "y_score", "y_pred")
+    Scores are worked out when the result is read, so that all come from the same, latest model.
+    """
+    rows = _intake(spark, data_dir, "streaming_scoring", FEATURES)
+    training_jobs.readmission_model_parameters(spark, data_dir)
+    # a row for each feature; held, for the next fit replaces the stored table
+    params = materialize_small(spark.read.parquet(job_dir(spark, "balanced_model", data_dir) + "/parameters"))
+    return classifier.score(rows, params, FEATURES).select(
+        "patient_id", "ingested_at", "y_score", classifier.threshold("y_score").alias("y_pred"))
 
 
 def streaming_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +88,8 @@ def streaming_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stream = usable(load_stream(spark, data_dir, "latency_log").dropDuplicates(["sample_id"]))
     timed = collected(stream.select("op", "started_at", "ms_per_query"), job_dir(spark, "streaming_latency_windows", data_dir))
-    return timed.groupBy("op", F.window("started_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_samples"), F.avg("ms_per_query").alias("avg_ms_per_query"),
-        F.percentile("ms_per_query", F.lit(0.95)).alias("p95_ms_per_query")).select(
-        "op", F.col("w.start").alias("window_start"), "n_samples", "avg_ms_per_query", "p95_ms_per_query")
+    hourly = timed.where(F.col("started_at").isNotNull()).withColumn("window_start", F.date_trunc("hour", "started_at"))
+    return latency_summary(hourly, ["op", "window_start"])
 
 
 def streaming_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ import os
 import pandas as pd
 
 from caliper.plans import ingest_jobs
+from caliper.sources.digests import file_digests
 from caliper.sources.tables import TABLES
 
 
-
-
 def test_table_fingerprint_matches_python(spark, sf001):
     path = os.path.join(sf001, "patients.parquet")
     import pyarrow.parquet as pq
@@ -48,3 +47,15 @@ def test_dataset_manifest_matches_hashlib(spark, sf001):
         r = got[(t, f"{t}.parquet")]
         assert r["bytes"] == len(data) and r["sha256"] == hashlib.sha256(data).hexdigest()
         assert r["rows"] == pq.ParquetFile(path).metadata.num_rows
+
+
+def test_files_are_hashed_alike_at_once_and_in_blocks(spark, tmp_path):
+    # made-up files; two share a name, and one name needs escaping
+    contents = {"a=1/part 1%.bin": b"one" * 5000, "a=2/part 1%.bin": b"two" * 5000, "small.bin": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    expected = sorted((os.path.basename(n), len(c), hashlib.sha256(c).hexdigest()) for n, c in contents.items())
+    for whole_bytes in (0, 10, 1 << 20):
+        rows = file_digests(spark, str(tmp_path), "*.bin", whole_bytes).collect()
+        assert sorted((r.file, r.bytes, r.sha256) for r in rows) == expected and len({r.path for r in rows}) == 3

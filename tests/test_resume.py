@@ -67,6 +67,17 @@ def test_streams_take_late_files_and_redeliveries_once(spark, data_root, tmp_pat
             load(spark, d, "patients_shifted").select("patient_id").distinct().count()
 
 
+def test_all_streamed_patients_are_scored_by_the_latest_model(spark, data_root, tmp_path):
+    d = str(tmp_path / "data")
+    small = os.path.join(data_root, "sf0.001")
+    for t in ("patients", "patients_shifted"):
+        _copy_table(spark, small, d, t)
+    before = streaming.streaming_scoring(spark, d).select("patient_id", "y_score", "y_pred").collect()
+    _copy_table(spark, small, d, "patients", F.col("age") < 60)  # another cohort to learn from
+    after = streaming.streaming_scoring(spark, d).select("patient_id", "y_score", "y_pred")
+    assert _same(after, ingest_jobs.production_batch_scoring(spark, d)) and sorted(after.collect()) != sorted(before)
+
+
 def test_audit_resumes_with_unfinished_tasks_only(spark, data_root, tmp_path):
     from caliper.plans import audit
 
