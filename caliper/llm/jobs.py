@@ -86,7 +86,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bigram log probability of every document; one document in five is held out from training."""
+    """Trigram log probability of every document; one document in five is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return ngram_model.score(_table(spark, data_dir, "documents"), ~held_out)
 

@@ -1,19 +1,21 @@
-"""Bigram language-model scores from a sharded Elias-Fano trie.
+"""Trigram language-model scores from a sharded Elias-Fano trie.
 
-Probability of word w after word v, with Dirichlet-smoothed counts:
+Probability of word w after word v, with Dirichlet-smoothed counts, and of w after the words u v:
 
-    (count(v w) + S * P(w)) / (count(v) + S),    P(w) = (count(w) + 0.5) / (N + 0.5 * (V + 1))
+    P(w | v)   = (count(v w) + S * P(w)) / (count(v) + S),    P(w) = (count(w) + 0.5) / (N + 0.5 * (V + 1))
+    P(w | u v) = (count(u v w) + R * (count(v w) + S * P(w))) / (count(u v) + R * (count(v) + S))
 
-P keeps one share for all unknown words, so both are true distributions. The logarithm of the upper
-part depends on w and its predecessor only, that of the lower part on v alone. Occurrences
-therefore go to the shard of their own word, where a trie of its predecessors is built from the
-training documents and asked about every document; sums come back for the documents that have words
-there, so that their number is bounded by that of all words, however many shards there are. Nothing is
-broadcast but the most frequent words, a fixed number, whose occurrences are spread over all
-shards. The number of shards follows the number of words.
+P keeps one share for all unknown words, so all three are true distributions. What is seen after v counts
+towards what follows u v with the weight R: the more often u stands before v, the more the longer context
+decides. The logarithm of the upper part depends on w and the words before it, that of the lower part on v
+and the word before it. Occurrences therefore go to the shard of their own word, where a trie of the words
+before it is built from the training documents and asked about every document; sums come back for the
+documents that have words there, so that their number is bounded by that of all words, however many shards
+there are. Nothing is broadcast but the most frequent words, a fixed number, whose occurrences are spread
+over all shards. The number of shards follows the number of words.
 
 Words are runs of anything but ASCII white space, A-Z lower-cased; each text ends with an end token.
-Null texts count as empty. Words are known by 64-bit hashes, predecessors by 40 bits of them.
+Null texts count as empty. Words are known by 64-bit hashes, those before them by 40 and 32 bits of theirs.
 The documents are read three times and must come in the same order each time: pass a stored table.
 """
 
@@ -41,7 +43,7 @@ SPREAD_SHARE = 1000
 """Words that make up more than one in so many tokens are spread over the shards."""
 
 SHARD_TOKENS = 3_000_000
-PREDECESSOR_BITS = 40
+PREDECESSOR_BITS, SECOND_BITS = 40, 32
 STEP, LOWEST = 0.0005, -15.0
 """Logarithms are kept as 16-bit multiples of STEP above LOWEST."""
 
@@ -113,6 +115,8 @@ def _occurrences(docs: DataFrame, shards: int, spread: np.ndarray) -> DataFrame:
             before = np.concatenate([[START], words[:-1]]).astype(np.uint64) if len(words) else words
             before[np.cumsum(counts)[:-1]] = START
             owner = np.repeat(2 * np.arange(len(counts)) + held_out, counts).astype(np.uint16)
+            second = np.concatenate([[START], before[:-1]]).astype(np.uint64) if len(words) else words
+            second[np.cumsum(counts)[:-1]] = START
             mixed = np.where(np.isin(words, spread), words ^ (before * np.uint64(0x9E3779B97F4A7C15)), words)
             shard = ((mixed >> np.uint64(7)) % np.uint64(shards)).astype(np.int32)
             order = np.lexsort((words, shard))
@@ -125,6 +129,7 @@ def _occurrences(docs: DataFrame, shards: int, spread: np.ndarray) -> DataFrame:
                 rows.append({"shard": s, "slice": (TaskContext.get().partitionId() << 32) + number, "size": len(counts),
                              "words": own.tobytes(), "n": n.astype(np.uint32).tobytes(),
                              "before": np.ascontiguousarray(before[part].view(np.uint8).reshape(-1, 8)[:, :5]).tobytes(),
+                             "second": second[part].astype("<u4").tobytes(),
                              "owner": owner[part].tobytes(),
                              "doc_ids": ids.to_pylist() if s == 0 else None,
                              "held_out": held_out.tolist() if s == 0 else None,
@@ -133,28 +138,37 @@ def _occurrences(docs: DataFrame, shards: int, spread: np.ndarray) -> DataFrame:
 
     listed = [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64()))]
     schema = pa.schema([("shard", pa.int32()), ("slice", pa.int64()), ("size", pa.int32()),
-                        *((c, pa.binary()) for c in ("words", "n", "before", "owner")), *listed])
+                        *((c, pa.binary()) for c in ("words", "n", "before", "second", "owner")), *listed])
     return docs.select("doc_id", "text", "training").mapInArrow(
-        pack, "shard int, slice long, size int, words binary, n binary, before binary, owner binary, "
+        pack, "shard int, slice long, size int, words binary, n binary, before binary, second binary, owner binary, "
               "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>")
 
 
 class Trie:
-    """A shard's model in a memory-mapped file: words, and below each word its predecessors.
+    """A shard's model in a memory-mapped file: words, below each word its predecessors, below each of these theirs.
 
-    words: sorted hashes; n: their training counts; pairs: (place of the word, predecessor), sorted;
-    value: log10 of each pair's smoothed count.
+    words: sorted hashes; n: their training counts. pairs: (place of the word, predecessor), sorted, with
+    the logarithms of the upper part where nothing longer was seen, and of the lower part for what follows.
+    triples: (place of the pair, second predecessor), sorted, with the logarithm of the upper part.
     """
 
-    def __init__(self, words: np.ndarray, n: np.ndarray, place: np.ndarray, before: np.ndarray, value: np.ndarray):
+    def __init__(self, words: np.ndarray, n: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], upper: np.ndarray, lower: np.ndarray,
+                 triples: tuple[np.ndarray, np.ndarray], longest: np.ndarray):
         self.file = tempfile.TemporaryFile()  # has no name, so nothing is left behind
         self.words = EliasFano(words >> np.uint64(1), self._keep)
         self.n = self._keep(n)
-        # predecessors start anew under each word; counting on from the last word keeps them sorted
-        self.children = EliasFano(np.searchsorted(place, np.arange(len(words) + 1)), self._keep)
-        self.bits = np.uint64(PREDECESSOR_BITS)
-        self.before = EliasFano((place.astype(np.uint64) << self.bits) | before, self._keep)
-        self.value = self._keep(np.clip(np.round((value - LOWEST) / STEP), 0, 65535).astype(np.uint16))
+        self.pairs = self._level(len(words), *pairs, PREDECESSOR_BITS)
+        self.upper, self.lower = self._logarithms(upper), self._logarithms(lower)
+        self.triples = self._level(len(pairs[0]), *triples, SECOND_BITS)
+        self.longest = self._logarithms(longest)
+
+    def _level(self, parents: int, place: np.ndarray, key: np.ndarray, bits: int) -> tuple[EliasFano, EliasFano, np.uint64]:
+        """Where each parent's children start, and all children; keys start anew under each parent, and its place keeps them sorted."""
+        return (EliasFano(np.searchsorted(place, np.arange(parents + 1)), self._keep),
+                EliasFano((place.astype(np.uint64) << np.uint64(bits)) | key, self._keep), np.uint64(bits))
+
+    def _logarithms(self, value: np.ndarray) -> np.ndarray:
+        return self._keep(np.clip(np.round((value - LOWEST) / STEP), 0, 65535).astype(np.uint16))
 
     def _keep(self, array: np.ndarray) -> np.ndarray:
         if not array.size:
@@ -173,19 +187,30 @@ class Trie:
         known[known] = self.words[place[known]] == wanted[known]
         return np.where(known, place, -1)
 
-    def log_counts(self, place: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Kept logarithms for predecessors of known words; NaN where the pair was never seen."""
-        wanted = (place.astype(np.uint64) << self.bits) | before
-        at = self.before.successor(wanted)
-        seen = at < self.children[place + 1].astype(np.int64)
-        seen[seen] = self.before[at[seen]] == wanted[seen]
-        out = np.full(len(place), np.nan)
-        out[seen] = self.value[at[seen]] * STEP + LOWEST
+    @staticmethod
+    def child(level: tuple[EliasFano, EliasFano, np.uint64], parent: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Places of keys below their parents; -1 where the parent is -1 or has no such child."""
+        starts, children, bits = level
+        out = np.full(len(parent), -1)
+        known = np.flatnonzero(parent >= 0)
+        wanted = (parent[known].astype(np.uint64) << bits) | key[known]
+        at = children.successor(wanted)
+        seen = at < starts[parent[known] + 1].astype(np.int64)
+        seen[seen] = children[at[seen]] == wanted[seen]
+        out[known[seen]] = at[seen]
         return out
 
 
-def _score_shard(spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct: int, strength: float):
+def _kept(values: np.ndarray, place: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """Logarithms kept at the places, or the other ones where the place is -1."""
+    out = otherwise.copy()
+    out[place >= 0] = values[place[place >= 0]] * STEP + LOWEST
+    return out
+
+
+def _score_shard(spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct: int, strength: float, share_of_shorter: float):
     share = lambda n: (n + 0.5) / (tokens + 0.5 * (distinct + 1))
+    R = share_of_shorter
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
         group = group.reset_index(drop=True)
@@ -193,62 +218,71 @@ def _score_shard(spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct
         words = np.repeat(read("words", "<u8"), read("n", "<u4"))
         before = np.zeros((len(words), 8), np.uint8)
         before[:, :5] = read("before", np.uint8).reshape(-1, 5)
-        before, owner = before.view("<u8").ravel(), read("owner", "<u2")
+        before, second, owner = before.view("<u8").ravel(), read("second", "<u4"), read("owner", "<u2")
         sizes = group["size"].to_numpy()
         starts = np.concatenate([[0], np.cumsum(sizes)])
         doc = np.repeat(starts[:-1], [len(b) // 2 for b in group["owner"]]) + owner // 2
 
-        order = np.lexsort((before, words))
-        words, before, training, doc = words[order], before[order], owner[order] % 2 == 0, doc[order]
+        order = np.lexsort((second, before, words))
+        words, before, second, training, doc = words[order], before[order], second[order], owner[order] % 2 == 0, doc[order]
         new_word = np.diff(words, prepend=words[:1] + np.uint64(1)) != 0
         new_pair = new_word | (np.diff(before, prepend=before[:1]) != 0)
-        heads, word_heads = np.flatnonzero(new_pair), np.flatnonzero(new_word)
-        seen = np.add.reduceat(training, heads, dtype=np.int64) if len(heads) else heads
-        own, n = words[word_heads], np.add.reduceat(training, word_heads, dtype=np.int64) if len(heads) else heads
+        new_triple = new_pair | (np.diff(second, prepend=second[:1]) != 0)
+        word_heads, pair_heads, heads = map(np.flatnonzero, (new_word, new_pair, new_triple))
+        trained_in = lambda first: np.add.reduceat(training, first, dtype=np.int64) if len(first) else first
+        word_of_pair, pair_of = np.cumsum(new_word)[pair_heads] - 1, np.cumsum(new_pair)[heads] - 1
+        own, n, n_pair, n_triple = words[word_heads], *map(trained_in, (word_heads, pair_heads, heads))
         if len(spread):  # these words' other occurrences lie in other shards
             at = np.minimum(np.searchsorted(spread, own), len(spread) - 1)
             n = np.where(spread[at] == own, spread_n[at], n)
-        trained = n > 0
-        place = (np.cumsum(trained) - 1)[np.cumsum(new_word)[heads] - 1]
-        pair = seen > 0
-        trie = Trie(own[trained], n[trained], place[pair], before[heads][pair],
-                    np.log10(seen[pair] + strength * share(n[trained][place[pair]])))
+
+        known_word, known_pair, known_triple = n > 0, n_pair > 0, n_triple > 0
+        place = lambda known, parent: (np.cumsum(known) - 1)[parent]
+        shorter = n_pair + strength * share(n)[word_of_pair]
+        trie = Trie(own[known_word], n[known_word],
+                    (place(known_word, word_of_pair[known_pair]), before[pair_heads][known_pair]), np.log10(R * shorter[known_pair]),
+                    np.log10(n_pair + R * (n[word_of_pair] + strength))[known_pair],
+                    (place(known_pair, pair_of[known_triple]), second[heads][known_triple].astype(np.uint64)),
+                    np.log10(n_triple + R * shorter[pair_of])[known_triple])
 
         asked = trie.find(own)
         count = np.where(asked >= 0, trie.n[np.maximum(asked, 0)] if trie.words.size else 0, 0)
-        by_pair = np.cumsum(new_word)[heads] - 1
-        upper = np.log10(strength * share(count))[by_pair]
-        known = asked[by_pair] >= 0
-        found = trie.log_counts(asked[by_pair][known], before[heads][known])
-        upper[known] = np.where(np.isnan(found), upper[known], found)
-        lower = np.where(own == END, 0.0, np.log10(count + strength))[by_pair]
-
-        pair_of = np.cumsum(new_pair) - 1
+        pair = trie.child(trie.pairs, asked[word_of_pair], before[pair_heads])
+        triple = trie.child(trie.triples, pair[pair_of], second[heads].astype(np.uint64))
+        upper = _kept(trie.upper, pair, np.log10(R * strength * share(count))[word_of_pair])
+        lower = np.where(own[word_of_pair] == END, 0.0, _kept(trie.lower, pair, np.log10(R * (count + strength))[word_of_pair]))
+        scores = _kept(trie.longest, triple, upper[pair_of]) - lower[pair_of]
+
+        of_word, of_triple = np.cumsum(new_word) - 1, np.cumsum(new_triple) - 1
         present = np.flatnonzero(np.bincount(doc, minlength=starts[-1]))
         cuts = np.searchsorted(present, starts[1:-1])
-        total = lambda per_pair: np.split(np.bincount(doc, per_pair[pair_of], starts[-1])[present], cuts)
+        total = lambda each: np.split(np.bincount(doc, each, starts[-1])[present], cuts)
         places = np.split((present - np.repeat(starts[:-1], np.diff([0, *cuts, len(present)]))).astype(np.int16), cuts)
-        return pd.DataFrame({"slice": group["slice"], "places": places, "known": total((count > 0)[by_pair].astype(float)),
-                             "base": total(np.log10(share(count))[by_pair]), "score": total(upper - lower),
+        return pd.DataFrame({"slice": group["slice"], "places": places, "known": total((count > 0)[of_word].astype(float)),
+                             "base": total(np.log10(share(count))[of_word]), "score": total(scores[of_triple]),
                              "doc_ids": group["doc_ids"], "held_out": group["held_out"], "n_tokens": group["n_tokens"]})
 
     return score
 
 
-def _partial_sums(docs: DataFrame, shards: int, spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct: int, strength: float) -> DataFrame:
+def _partial_sums(docs: DataFrame, shards: int, spread: np.ndarray, spread_n: np.ndarray, tokens: int, distinct: int, strength: float,
+                  share_of_shorter: float) -> DataFrame:
     """Each shard's share of the scores: a row per slice, with the places of the documents that have tokens in the shard."""
     return (_occurrences(docs, shards, spread).groupBy("shard")
-            .applyInPandas(_score_shard(spread, spread_n, tokens, distinct, strength),
+            .applyInPandas(_score_shard(spread, spread_n, tokens, distinct, strength, share_of_shorter),
                            "slice long, places array<short>, known array<double>, base array<double>, score array<float>, "
                            "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>"))
 
 
-def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, training: Column, strength: float = 500.0, share_of_shorter: float = 0.005,
+          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` holds and score all rows.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score); both scores are log10
     probabilities of the whole text, the base from single words. ``strength`` is S above: how many
     occurrences of a word it takes until what followed it counts as much as the words' own shares.
+    ``share_of_shorter`` is R: how often a word must stand before another, as a share of the other's
+    occurrences, until what followed both counts as much as what followed the other alone.
     """
     small_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
@@ -261,7 +295,7 @@ def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: st
     if starts is None:
         starts = (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0)
     shards = max(1, tokens // SHARD_TOKENS)
-    partial = _partial_sums(docs, shards, spread, spread_n, tokens, distinct, strength)
+    partial = _partial_sums(docs, shards, spread, spread_n, tokens, distinct, strength, share_of_shorter)
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         listed = group[group["doc_ids"].notna()].iloc[0]
@@ -270,7 +304,7 @@ def score(docs: DataFrame, training: Column, strength: float = 500.0, doc_id: st
         return pd.DataFrame({"doc_id": pd.array(listed["doc_ids"], "Int64") if None in listed["doc_ids"] else listed["doc_ids"],
                              "held_out": listed["held_out"], "n_tokens": listed["n_tokens"], "n_known": total("known").astype(int),
                              "train_tokens": tokens, "base_score": total("base"),
-                             "score": total("score") - np.log10(starts + strength)})
+                             "score": total("score") - np.log10(starts + share_of_shorter * (starts + strength))})
 
     return partial.groupBy("slice").applyInPandas(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

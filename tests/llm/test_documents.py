@@ -141,19 +141,22 @@ def test_language_model_equals_plain_counts(docs, monkeypatch):
     monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 50_000)
     texts = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in texts_of(docs).items()}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
-    one, two, before = Counter(), Counter(), Counter()
+    one, two, three, before, before_two = Counter(), Counter(), Counter(), Counter(), Counter()
+    contexts = lambda t: zip([b" ", b" ", *t], [b" ", *t], t)
     for i, t in texts.items():
         if not held[i]:
             one.update(t), two.update(zip([b" ", *t], t)), before.update([b" ", *t[:-1]])
-    n, strength = sum(one.values()), 500
+            three.update(contexts(t)), before_two.update((u, v) for u, v, _ in contexts(t))
+    n, strength, shorter = sum(one.values()), 500, 0.02
     share = lambda w: (one[w] + 0.5) / (n + 0.5 * (len(one) + 1))
-    rows = ngram_model.score(docs, F.crc32(F.col("doc_id").cast("string")) % 5 != 1, strength).collect()
+    rows = ngram_model.score(docs, F.crc32(F.col("doc_id").cast("string")) % 5 != 1, strength, shorter).collect()
     assert {r.doc_id for r in rows} == set(texts)
     for r in rows:
         t = texts[r.doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[r.doc_id], len(t), sum(one[w] > 0 for w in t), n)
         assert r.base_score == pytest.approx(sum(math.log10(share(w)) for w in t), rel=1e-9)
-        exact = sum(math.log10((two[v, w] + strength * share(w)) / (before[v] + strength)) for v, w in zip([b" ", *t], t))
+        exact = sum(math.log10((three[u, v, w] + shorter * (two[v, w] + strength * share(w))) /
+                               (before_two[u, v] + shorter * (before[v] + strength))) for u, v, w in contexts(t))
         assert r.score == pytest.approx(exact, abs=0.0006 * len(t) + 1e-3)
 
 
@@ -162,15 +165,17 @@ def test_partial_sums_do_not_grow_with_the_shards(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.encode(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.hex(
         F.xxhash64("id", i) % 5000)), " "), "utf-8").alias("text"), F.lit(True).alias("training"))
     none = np.zeros(0, np.int64)
-    sizes = [ngram_model._partial_sums(docs, shards, none.astype(np.uint64), none, 63_000, 10_000, 500.0).agg(F.sum(F.size("places"))).first()[0]
+    sizes = [ngram_model._partial_sums(docs, shards, none.astype(np.uint64), none, 63_000, 10_000, 500.0, 0.01).agg(F.sum(F.size("places"))).first()[0]
              for shards in (50, 200)]
     assert sizes[0] <= sizes[1] <= 1.3 * sizes[0] and sizes[1] <= 21 * 3000
 
 
-def test_bigrams_beat_single_words_on_held_out_texts(sample):
-    total = ngram_model.score(sample, F.crc32(F.col("doc_id").cast("string")) % 5 != 1).where("held_out").agg(
-        F.sum("score"), F.sum("base_score")).first()
-    assert total[0] > total[1]
+def test_longer_contexts_foretell_held_out_texts_better(sample):
+    training = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    total = lambda **weights: ngram_model.score(sample, training, **weights).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    three_words, one_word = total()
+    two_words, _ = total(share_of_shorter=1e4)  # the longest context hardly counts
+    assert three_words > two_words > one_word
 
 
 def test_surrogates(spark):
