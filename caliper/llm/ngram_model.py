@@ -42,7 +42,7 @@ END, START = 1, 2
 SPREAD_SHARE = 1000
 """Words that make up more than one in so many tokens are spread over the shards."""
 
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
 PREDECESSOR_BITS, SECOND_BITS = 40, 32
 STEP, LOWEST = 0.0005, -15.0
 """Logarithms are kept as 16-bit multiples of STEP above LOWEST."""
