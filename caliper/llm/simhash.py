@@ -85,6 +85,9 @@ def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFram
     Each side looks up half of a segment's radius: two keys that differ in two bits meet at a key that is
     one bit from both, so the balls stay small. Fewer segments are more selective but have larger balls:
     choose them so that ``2 ** (64 / segments)`` is well above the number of distinct fingerprints.
+
+    Both sides are sorted and merged: Spark judges a side by the fingerprints' file, many times smaller than
+    the keys made from it, and would send all keys through the driver.
     """
     value = F.col("fingerprint")
 
@@ -95,7 +98,7 @@ def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFram
             for i, ((key, _, width), radius) in enumerate(zip(_segments(value, segments), _radii(max_bits, segments)))])).alias("key")
 
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (prints.select(value.alias("a"), keys(1)).join(prints.select(value.alias("b"), keys(0)), "key")
+    return (prints.select(value.alias("a"), keys(1)).join(prints.select(value.alias("b"), keys(0)).hint("merge"), "key")
             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
 
 

@@ -82,6 +82,14 @@ def test_close_pairs_miss_none(spark, max_bits, segments):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2 ** 64).bit_count() <= max_bits}
 
 
+def test_close_pairs_never_sends_its_keys_to_every_task(spark, tmp_path):
+    # made-up fingerprints in a file far below the size up to which Spark broadcasts a table
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.close_pairs(spark.read.parquet(str(tmp_path / "prints")), 4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_link_within_four_bits(docs):
     texts = texts_of(docs)
     got = {r.doc_id: (r.fingerprint % 2 ** 64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
