@@ -43,12 +43,17 @@ def surrogate_key(spark: SparkSession) -> str:
 
     There is no default, for whoever knows the key can repeat the mapping.
     """
-    key = spark.conf.get("spark.caliper.surrogateKey", None) or os.environ.get("CALIPER_SURROGATE_KEY")
+    key = configured_key(spark)
     if not key:
         raise ValueError("set spark.caliper.surrogateKey or CALIPER_SURROGATE_KEY to a secret key for surrogates")
     return key
 
 
+def configured_key(spark: SparkSession) -> str | None:
+    """The secret for surrogates that the session or the environment sets, if any."""
+    return spark.conf.get("spark.caliper.surrogateKey", None) or os.environ.get("CALIPER_SURROGATE_KEY")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mixture takes from every document: weights 5, 2, 1 in turn, no source more than three times."""
     sizes = mixing.document_sizes(_table(spark, data_dir, "documents"))

@@ -8,6 +8,9 @@ the shared folder and reads it back, so that a later stage never repeats an earl
 
 from __future__ import annotations
 
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +41,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Personal data in texts becomes surrogates; the length follows the new text."""
-    replaced = surrogates.replace_personal_data(docs, jobs.surrogate_key(spark))
+    """Personal data in texts becomes surrogates; the length follows the new text.
+
+    Without a key that is set, surrogates agree within this process only.
+    """
+    replaced = surrogates.replace_personal_data(docs, jobs.configured_key(spark) or _own_key())
     length = F.when(F.col("n_replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", length).select(*docs.columns)
 
 
+@cache
+def _own_key() -> str:
+    """A secret drawn once for this process, which nobody can repeat."""
+    return secrets.token_hex(32)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as the sources' targets ask: repeated, cut or left out, with their place in the order of training."""
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))

@@ -256,6 +256,15 @@ def test_surrogates_need_a_key(spark, monkeypatch):
         jobs.surrogate_key(spark)
 
 
+def test_the_pipeline_draws_a_key_where_none_is_set(spark, monkeypatch):
+    monkeypatch.delenv("CALIPER_SURROGATE_KEY", raising=False)
+    # a made-up person
+    docs = spark.createDataFrame([(i, "signed by Mr. John Smith", "en", "a", 24) for i in range(2)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    first, second = ([r.text for r in corpus_pipeline.replace_personal_data(spark, docs, "").collect()] for _ in range(2))
+    assert first == second and len(set(first)) == 1 and "John Smith" not in first[0]
+
+
 def test_surrogates_of_empty_and_very_long_texts(spark):
     rows = spark.createDataFrame([(1, "Mr. Smith " * 30_000), (2, None)], "doc_id int, text string")  # a made-up name
     out = {r.doc_id: r for r in surrogates.replace_personal_data(rows, "key").collect()}
