@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caliper.operators.retrieval import TIE_DECIMALS, TILE, best_per_query
+from caliper.operators.retrieval import TIE_DECIMALS, best_per_query
 from caliper.operators.util import attach
 from caliper.session import checkpoint
 
@@ -25,6 +25,9 @@ K1, B = 1.2, 0.75
 BLOCK = 4096
 """Documents in one block, about."""
 
+QUESTIONS = 256
+"""Questions that are scored against a block at a time."""
+
 MAX_TERMS = 5_000_000
 """Most (question, term) pairs that are sent to every task at once; further questions follow in further batches."""
 
@@ -70,7 +73,7 @@ def search(questions: DataFrame, path: str, k: int, q_id: str = "q_id", text: st
     found = []
     for b in range(batches):
         batch = asked.where(F.pmod(F.xxhash64("q"), F.lit(batches)) == b)
-        shared = spark.sparkContext.broadcast(batch.toPandas())
+        shared = spark.sparkContext.broadcast(batch.toPandas().astype({"term": "category"}))  # each word once
         here = postings.join(batch.select("term").distinct(), "term", "left_semi")
         found.append(checkpoint(here.groupBy("block").applyInPandas(_scorer(shared, k), "q long, doc long, score double")))
         shared.destroy()
@@ -93,12 +96,17 @@ def _scorer(shared, k: int):
         spots = dict(zip(block["term"], np.split(place, ends[:-1])))
         weights = dict(zip(block["term"], block["weights"]))
         out = []
-        for start in range(0, len(questions), TILE):
-            scores = np.zeros((min(TILE, len(questions) - start), len(docs)))
-            here = (number >= start) & (number < start + TILE)
-            for term, rows in asked[here].assign(row=number[here] - start).groupby("term"):
+        for start in range(0, len(questions), QUESTIONS):
+            scores = np.zeros((min(QUESTIONS, len(questions) - start), len(docs)))
+            here = (number >= start) & (number < start + QUESTIONS)
+            for term, rows in asked[here].assign(row=number[here] - start).groupby("term", observed=True):
                 scores[np.ix_(rows["row"], spots[term])] += np.outer(rows["idf"], weights[term])
-            q, d = np.nonzero(scores)
+            if len(docs) > k:
+                # at or above the k-th best score, with a margin so that rounding drops no tie
+                kth = np.partition(scores, len(docs) - k, axis=1)[:, len(docs) - k]
+                q, d = np.nonzero((scores > 0) & (scores >= (kth - 2 * 10.0 ** -TIE_DECIMALS)[:, None]))
+            else:
+                q, d = np.nonzero(scores)
             q, d, s = best_per_query(q, docs[d], scores[q, d], k)
             out.append(pd.DataFrame({"q": questions[start + q], "doc": d, "score": s}))
         return pd.concat(out)

@@ -1,8 +1,12 @@
 import math
 import random
+import tracemalloc
 import unicodedata
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from caliper.operators import keyword
@@ -68,3 +72,17 @@ def test_job_scores_every_question(spark, sf001):
     docs = [(r.doc_id, f"{r.title or ''} {r.text}") for r in load(spark, sf001, "rag_docs").collect()]
     qa = [(r.q_id, r.question) for r in load(spark, sf001, "rag_qa").collect()]
     assert {r.q_id: r.top3_doc_ids for r in keyword_retrieval_results(spark, sf001).collect()} == brute_force(docs, qa, 3)
+
+
+def test_scoring_a_block_takes_little_memory():
+    # made-up block in which every document shares every term with every question
+    found = [f"t{i}" for i in range(20)]
+    asked = pd.DataFrame({"q": np.repeat(np.arange(1024), 20), "term": found * 1024, "idf": 1.0}).astype({"term": "category"})
+    weights = np.random.default_rng(0).random((20, 4096))
+    block = pd.DataFrame({"term": found, "docs": [np.arange(4096)] * 20, "weights": list(weights)})
+    tracemalloc.start()
+    best = keyword._scorer(SimpleNamespace(value=asked), 3)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and len(best) == 3 * 1024
+    assert set(best["doc"]) == set(np.argsort(-weights.sum(axis=0))[:3].tolist())
