@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm import words as word_table
-from caliper.llm.storage import small_batches, stored
+from caliper.llm.storage import stored
+from caliper.session import small_batches
 
 #: How byte-level BPE splits text into words; white space is Unicode's.
 WORD = (r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"

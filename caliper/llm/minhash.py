@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caliper.llm.storage import small_batches
 from caliper.llm.words import slices
+from caliper.session import small_batches
 
 BINS = 512
 """Bins of a fingerprint: an estimated likeness is off by 0.02 on average."""

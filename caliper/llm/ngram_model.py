@@ -33,8 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm.elias_fano import EliasFano
-from caliper.llm.storage import small_batches, stored
+from caliper.llm.storage import stored
 from caliper.llm.words import slices
+from caliper.session import small_batches
 
 END, START = 1, 2
 """Take the place of a word's hash at the end and before the start of a text."""

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caliper.llm.storage import small_batches, stored
+from caliper.llm.storage import stored
+from caliper.session import small_batches
 
 MARKS = r"^(?:>[ \t]?)*"
 #: Lines that announce a quote, as mail programs write them.

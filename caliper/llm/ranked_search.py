@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caliper.llm.storage import small_batches, stored
+from caliper.llm.storage import stored
+from caliper.session import small_batches
 
 STRETCHES = (0.5, 0.8)
 """Shares of the postings that are read after each stretch but the last. Most postings belong to common words of little impact."""

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm.components import connected_components
-from caliper.llm.storage import small_batches, stored
+from caliper.llm.storage import stored
+from caliper.session import small_batches
 
 SEED = 42
 

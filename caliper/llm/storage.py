@@ -43,17 +43,6 @@ def _drop(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
-def small_batches(spark: SparkSession, documents: int = 2000) -> None:
-    """Hand at most so many documents, and 16 MB, at a time to Python, for texts are longer than usual rows.
-
-    Holds for the whole session, since a job runs after it is defined.
-    """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key)) <= 0 or int(spark.conf.get(key)) > documents:
-        spark.conf.set(key, str(documents))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
-
-
 def row_key(docs: DataFrame) -> Column:
     """128 bits that tell rows of ``docs`` apart by all their columns; only identical rows share them."""
     columns = [F.col(c) for c in docs.columns]

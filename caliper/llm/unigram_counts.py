@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caliper.llm import words as word_table
-from caliper.llm.storage import small_batches, stored, words_of
+from caliper.llm.storage import stored, words_of
+from caliper.session import small_batches
 
 SPACE = "▁"
 UNKNOWN = -100.0

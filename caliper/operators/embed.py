@@ -18,12 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caliper.session import checkpoint
+from caliper.session import checkpoint, small_batches
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 SKETCH = 1024
 """Length of a text's sketch; inner products keep a relative error of about 1 / sqrt(SKETCH)."""
 
+ROWS = 500
+"""Sketches that a task makes before it passes them on."""
+
 
 def term_counts(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, term, tf) over the whole text of every row."""
@@ -61,8 +64,10 @@ def _sketch(terms, w) -> np.ndarray:
 def sketch_rows(rows: DataFrame) -> DataFrame:
     """(id, sketch) for every text; texts without terms have a zero sketch."""
     def kernel(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"id": pdf["id"], "sketch": [_sketch(t, w) for t, w in zip(pdf["terms"], pdf["w"])]})
+        for whole in batches:
+            for start in range(0, len(whole), ROWS):
+                pdf = whole.iloc[start:start + ROWS]
+                yield pd.DataFrame({"id": pdf["id"], "sketch": [_sketch(t, w) for t, w in zip(pdf["terms"], pdf["w"])]})
 
     return rows.select("id", "terms", "w").mapInPandas(kernel, "id long, sketch array<double>")
 
@@ -107,6 +112,7 @@ def project(sketches: DataFrame, basis) -> DataFrame:
 def embed_texts(docs: DataFrame, doc_id: str, doc_text: str, queries: DataFrame, q_id: str, q_text: str,
                 dim: int = 384) -> DataFrame:
     """``(kind, id, embedding)`` for documents ('doc') and queries ('query') in one shared space."""
+    small_batches(docs.sparkSession)
     d_terms = checkpoint(term_counts(docs, doc_id, doc_text))
     n_docs = docs.select(doc_id).distinct().count()
     idf = checkpoint(d_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")).select(

@@ -91,6 +91,17 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_dir(spark)}/caliper/{LAYOUT_VERSION}/{job}/{tag}"
 
 
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand at most so many rows, and 16 MB, at a time to Python, for texts and vectors are longer than usual rows.
+
+    Holds for the whole session, since a job runs after it is defined.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) <= 0 or int(spark.conf.get(key)) > rows:
+        spark.conf.set(key, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def checkpoint(df, eager: bool = True):
     """Cut lineage through the shared checkpoint folder (reliable, survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)

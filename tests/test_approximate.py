@@ -1,9 +1,11 @@
 """Approximate jobs stay within their stated error of the exact jobs (sf0.01)."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from caliper.operators import embed
 from caliper.plans import drift_reports, latency_reports, monitoring, retrieval_jobs, training_jobs
 from caliper.plans.latency_reports import samples
 from caliper.sources.tables import load
@@ -69,6 +71,16 @@ def test_approx_top3_recall_floor(spark, sf001):
     assert all(len(v) == len(set(v)) for v in approx.values())
 
 
+def test_text_embedding_hands_python_few_rows_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, "10000")
+    # made-up texts, in one partition
+    texts = spark.range(0, 5000, 1, 1).select("id", F.concat(F.lit("w"), F.col("id") % 50).alias("text"))
+    embed.embed_texts(texts, "id", "text", texts.limit(1), "id", "text", dim=4)
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    assert int(spark.conf.get(key)) <= 2000 and sizes.agg(F.max("n")).first()[0] <= 2000
+
+
 def test_text_embedding_unit_vectors(spark, sf001):
     rows = retrieval_jobs.text_embedding(spark, sf001).collect()
     n_docs = load(spark, sf001, "rag_docs").count()
