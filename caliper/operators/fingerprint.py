@@ -7,13 +7,17 @@ the table is the SHA-256 of all row digests in ascending order, each followed by
 
 Row digests are computed and range-sorted by Spark; the final hash is inherently sequential (it is
 defined over the sorted list), so the sorted digests are streamed to the Spark driver one partition
-at a time and folded into one running hash: memory stays at one partition of 64-character strings.
+at a time and folded into one running hash. They travel many to a row in base64, since binary values
+grow more on their way to Python, and are written out in hex where they are hashed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from base64 import b64decode, b64encode
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,12 +45,23 @@ def row_digests(df: DataFrame) -> DataFrame:
     return df.select(F.sha2(text, 256).alias("digest"))
 
 
+def packed_digests(df: DataFrame) -> DataFrame:
+    """All row digests in ascending order, as base64 texts that hold many of 32 bytes each."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([b64encode(b"".join(batch.column(0).to_pylist())).decode()])], names=["digests"])
+
+    return row_digests(df).select(F.unhex("digest").alias("digest")).orderBy("digest").mapInArrow(pack, "digests string")
+
+
 def table_digest(df: DataFrame) -> tuple[int, str]:
     """(row count, SHA-256 of the sorted row digests). Session time zone must be UTC."""
-    digests = row_digests(df).orderBy("digest")
     h = hashlib.sha256()
     n = 0
-    for row in digests.toLocalIterator(prefetchPartitions=True):
-        h.update((row[0] + "\n").encode("ascii"))
-        n += 1
+    for row in packed_digests(df).toLocalIterator(prefetchPartitions=True):
+        digests = b64decode(row[0])
+        h.update(digests.hex("\n", 32).encode("ascii") + b"\n")
+        n += len(digests) // 32
     return n, h.hexdigest()

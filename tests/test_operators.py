@@ -95,6 +95,11 @@ def test_fingerprint_laws(spark):
     assert base[1] == hashlib.sha256("".join(d + "\n" for d in digests).encode()).hexdigest()
 
 
+def test_fingerprint_sends_few_bytes_a_row(spark):
+    sent = [r[0] for r in fingerprint.packed_digests(spark.range(5000)).collect()]
+    assert len(sent) < 100 and sum(map(len, sent)) < 44 * 5000
+
+
 def test_snapshot_merge_is_idempotent_and_order_free(spark, tmp_path):
     rows = [(1, 10, "a"), (1, 20, "b"), (2, 5, "c"), (2, 5, "c"), (3, 1, "d")]
     df = spark.createDataFrame(rows, "k long, t long, v string")
