@@ -58,11 +58,11 @@ def bin_counts(long_df: DataFrame, edges: DataFrame, edge_keys: list[str], group
 
     ``edge_keys`` select the edges of a value (e.g. feature); ``group_keys`` (a superset, default the
     same) are the output groups (e.g. month and feature). Groups without edges get NULL counts.
-    The edges table holds one small row per edge key and is joined without shuffling the values
-    when it is small enough for Spark's size-checked broadcast.
+    The edges table holds one small row per edge key and goes to every task: shuffled by so few keys,
+    each key's values would gather in one task.
     """
     group_keys = list(group_keys or edge_keys)
-    joined = long_df.join(edges.select(*edge_keys, "edges"), edge_keys, "left")
+    joined = long_df.join(F.broadcast(edges.select(*edge_keys, "edges")), edge_keys, "left")
     b = bin_of(F.col("value"), F.col("edges"), n_bins - 1)
     has_edges = F.col("edges").isNotNull()
     binned = joined.select(*group_keys, "value", F.when(has_edges, b).alias("bin"))

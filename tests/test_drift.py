@@ -14,6 +14,18 @@ def test_bins_count_edges_at_or_below(spark):
     assert row["n"] == 5 and list(row["counts"]) == [1, 0, 3, 1]
 
 
+def test_values_are_binned_where_they_stand(spark):
+    # with few features, values shuffled by feature would gather in few tasks
+    vals = spark.range(100).select((F.col("id") % 2).cast("string").alias("feature"), F.col("id").cast("double").alias("value"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drift.bin_counts(vals, drift.quantile_edges(vals, ["feature"], approx=True), ["feature"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_psi_zero_for_identical_sides_and_null_for_empty(spark):
     rows = [("a", float(i % 17)) for i in range(200)]
     df = spark.createDataFrame(rows, "feature string, value double")
